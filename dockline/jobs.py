@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockline.operators import identity, staging, weather
 from dockline.plans import analyses, audits, dashboard, reports
 from dockline.plans.warehouse import Warehouse
-from dockline.sources import read_raw
+from dockline.sources import archives, read_raw
 
 # ---- staging -------------------------------------------------------------------------------
 
@@ -264,6 +264,67 @@ def area_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.area_flows(Warehouse(spark, raw_dir).fct_trips())
 
 
+# ---- trip ingest ---------------------------------------------------------------------------
+
+
+def select_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trip archives of 2019-2024 in the bucket listing, by name alone."""
+    return archives.select_archives(read_raw(spark, raw_dir, "trip_archives"))
+
+
+def pending_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Archives whose month is not landed yet, one per month."""
+    return archives.pending_archives(
+        archives.select_archives(read_raw(spark, raw_dir, "trip_archives")), read_raw(spark, raw_dir, "landed_files")
+    )
+
+
+def check_archive_members(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether every pending archive holds exactly one trip CSV."""
+    listing = read_raw(spark, raw_dir, "trip_archives")
+    pending = pending_archives(spark, raw_dir)
+    return archives.check_archive_members(pending, listing).drop("__header")
+
+
+def route_by_header(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Layout and destination of each pending archive, from its CSV header."""
+    listing = read_raw(spark, raw_dir, "trip_archives")
+    return archives.route_by_header(archives.check_archive_members(pending_archives(spark, raw_dir), listing))
+
+
+def header_layout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Layout, missing columns and column order of every CSV header in the listing."""
+    return archives.header_layout_audit(read_raw(spark, raw_dir, "trip_archives"))
+
+
+def landing_month_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each month of 2019-2024: landed, pending or missing."""
+    return archives.landing_month_coverage(
+        spark, read_raw(spark, raw_dir, "trip_archives"), read_raw(spark, raw_dir, "landed_files")
+    )
+
+
+def land_trip_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The validated landing of every pending month (fails on a bad archive or header).
+
+    Returns what is landed; :func:`land_trip_archives_into` also copies the bytes.
+    """
+    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), read_raw(spark, raw_dir, "landed_files"))
+    return plan.drop("member")
+
+
+def land_trip_archives_into(spark: SparkSession, raw_dir: str, archive_root: str, landing_root: str) -> DataFrame:
+    """Land pending months from zip objects under ``archive_root`` into ``landing_root``.
+
+    Months recorded as landed - in the listing's landed_files or by an earlier
+    run into the same landing folder - are skipped, so a rerun resumes.
+    """
+    landed = read_raw(spark, raw_dir, "landed_files")
+    landed = landed.unionByName(archives.landed_record(spark, landing_root, landed))
+    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), landed)
+    return archives.land_archives(spark, plan, archive_root, landing_root)
+
+
 # ---- entry points ----------------------------------------------------------------------------
 
 REPORTS = (

@@ -1,0 +1,6 @@
+select count(*)::bigint as migration_links,
+       count(*) filter (where a.station_name = b.station_name)::bigint as same_name,
+       count(*) filter (where a.station_name = b.station_name) / nullif(count(*), 0)::double as share_same
+from dim_station a join dim_station b
+  on a.station_key = b.station_key and b.version_no = a.version_no + 1
+where a.system = 'legacy' and b.system = 'current'

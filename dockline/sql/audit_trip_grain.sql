@@ -1,0 +1,4 @@
+select
+    (select count(*) from stg_trips)::bigint as staged_rows,
+    (select count(*) from fct_trips)::bigint as fact_rows,
+    (select count(*) from (select trip_id from fct_trips group by trip_id having count(*) > 1))::bigint as duplicate_trip_ids

@@ -1,0 +1,4 @@
+select count(*) filter (where start_station_sk is null
+                          and not coalesce(is_dockless, false) and not coalesce(is_unresolved_station, false))::bigint
+       as unflagged_misses
+from fct_trips

@@ -1,0 +1,4 @@
+select a.station_key, a.station_sk as sk_a, b.station_sk as sk_b
+from dim_station a join dim_station b
+  on a.station_key = b.station_key and a.station_sk < b.station_sk
+ and a.valid_from < b.valid_to and b.valid_from < a.valid_to

@@ -1,0 +1,34 @@
+with peak as (
+    select * from valid_trips
+    where year(started_at) in (2023, 2024) and isodow(started_at) between 1 and 5 and hour(started_at) between 7 and 9
+),
+flows as (
+    select station_key, sum(dep)::bigint as departures, sum(arr)::bigint as arrivals from (
+        select start_station_key as station_key, 1 as dep, 0 as arr from peak
+        union all
+        select end_station_key, 0, 1 from peak
+    ) group by station_key
+),
+named as (
+    select f.*, s.station_name, s.area,
+           case when f.arrivals > f.departures then 'fills' else 'drains' end as morning_pattern
+    from flows f
+    join dim_station s on s.station_key = f.station_key
+    where s.is_latest_version and s.is_public and s.area in ('Jersey City', 'Hoboken')
+),
+top as (
+    select * from (
+        select *, row_number() over (partition by morning_pattern
+                                     order by abs(arrivals - departures) desc, station_key) as rk
+        from named
+    ) where rk <= 6
+),
+d as (select count(distinct date_key)::double as d from peak)
+select
+    station_key, station_name, area,
+    round(departures / d, 1) + 0.0 as departures_per_weekday,
+    round(arrivals / d, 1) + 0.0 as arrivals_per_weekday,
+    round((arrivals - departures) / d, 1) + 0.0 as net_per_weekday,
+    morning_pattern
+from top, d
+order by net_per_weekday, station_key

@@ -1,0 +1,5 @@
+select station_key, min(first_seen) as first_seen, max(last_seen) as last_seen
+from dim_station
+where area = 'Jersey City'
+group by station_key
+having min(first_seen) < timestamp '2019-02-01' and max(last_seen) >= timestamp '2024-12-01'

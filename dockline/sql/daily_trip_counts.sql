@@ -1,0 +1,3 @@
+select d.date_key, d.year, d.month, d.is_weekend, d.precip_class, d.temp_max_c, t.trips
+from (select date_key, count(*)::bigint as trips from valid_trips group by date_key) t
+join dim_date d using (date_key)

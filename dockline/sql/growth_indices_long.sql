@@ -1,0 +1,5 @@
+select year, 'All trips in the files' as measure, all_trips_index as "index" from like_for_like_growth
+union all
+select year, 'Jersey City stations', jersey_city_index from like_for_like_growth
+union all
+select year, 'Same ' || n_same_stations || ' stations (like-for-like)', same_stations_index from like_for_like_growth

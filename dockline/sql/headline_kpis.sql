@@ -1,0 +1,6 @@
+select
+    (select sum(all_trips) from like_for_like_growth)::bigint as valid_trips,
+    (select all_trips_index / 100 from like_for_like_growth order by year desc limit 1) as naive_growth,
+    (select same_stations_index / 100 - 1 from like_for_like_growth order by year desc limit 1) as like_for_like_growth,
+    (select count(distinct station_key) from station_totals)::bigint as stations_tracked,
+    (select sum(jersey_city_trips) from monthly_trips)::bigint as jersey_city_trips

@@ -1,0 +1,17 @@
+select
+    year, all_trips, jersey_city, same_stations, n_same_stations,
+    round(100.0 * all_trips / nullif(first(all_trips) over w, 0), 0)::double as all_trips_index,
+    round(100.0 * jersey_city / nullif(first(jersey_city) over w, 0), 0)::double as jersey_city_index,
+    round(100.0 * same_stations / nullif(first(same_stations) over w, 0), 0)::double as same_stations_index
+from (
+    select
+        year(started_at)::bigint as year,
+        count(*)::bigint as all_trips,
+        count(*) filter (where start_area = 'Jersey City')::bigint as jersey_city,
+        count(*) filter (where start_station_key in (select station_key from continuous_cohort))::bigint as same_stations,
+        (select count(*) from continuous_cohort)::bigint as n_same_stations
+    from valid_trips
+    group by 1
+)
+window w as (order by year rows between unbounded preceding and unbounded following)
+order by year

@@ -1,0 +1,11 @@
+select
+    date_trunc('month', t.date_key)::date as month_start,
+    count(*)::bigint as all_trips,
+    count(*) filter (where t.start_area = 'Jersey City')::bigint as jersey_city_trips,
+    round(100.0 * count(*) filter (where t.rider_type = 'casual') / count(*), 1)::double as pct_casual,
+    round(sum(d.temp_max_c::decimal(20, 8)) / count(d.temp_max_c), 1)::double as avg_temp_max_c,
+    round(sum(d.precip_mm::decimal(20, 8)) / count(d.precip_mm), 2)::double as avg_precip_mm
+from valid_trips t
+join dim_date d using (date_key)
+group by 1
+order by 1

@@ -1,0 +1 @@
+select * from station_sources where endpoint_events >= 10 and lat is not null

@@ -1,0 +1,5 @@
+select station_key,
+       list(source_id order by version_no) as source_ids,
+       count(*)::int as n_versions,
+       arg_max_null(station_name, version_no) as latest_name
+from dim_station group by station_key

@@ -1,0 +1,6 @@
+select pred_id, succ_id, distance_m, gap_days from (
+    select *,
+        row_number() over (partition by pred_id order by distance_m, gap_days, succ_id) as rp,
+        row_number() over (partition by succ_id order by distance_m, gap_days, pred_id) as rs
+    from succession_candidates
+) where rp = 1 and rs = 1

@@ -1,0 +1,15 @@
+with active as (
+    select distinct start_station_key as station_key, date_key
+    from valid_trips where start_area in ('Jersey City', 'Hoboken')
+),
+gaps as (
+    select station_key, date_key, lag(date_key) over (partition by station_key order by date_key) as prev
+    from active
+)
+select g.station_key, s.station_name,
+       (g.prev + 1)::date as dark_from, (g.date_key - 1)::date as dark_to,
+       (date_diff('day', g.prev, g.date_key) - 1)::bigint as days_dark
+from gaps g
+join dim_station s on s.station_key = g.station_key and s.is_latest_version and s.is_public
+where date_diff('day', g.prev, g.date_key) - 1 >= 14
+order by days_dark desc, g.station_key, dark_from

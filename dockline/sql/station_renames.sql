@@ -1,0 +1,6 @@
+select b.station_key, b.version_no, a.source_id as old_source_id, b.source_id as new_source_id,
+       a.station_name as old_name, b.station_name as new_name, b.valid_from as renamed_at,
+       b.moved_m_from_previous as moved_m
+from dim_station a join dim_station b
+  on a.station_key = b.station_key and b.version_no = a.version_no + 1
+where a.station_name is distinct from b.station_name

@@ -1,0 +1,3 @@
+select * from stage_legacy_trips
+union all by name
+select * from stage_current_trips

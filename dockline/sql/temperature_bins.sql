@@ -1,0 +1,14 @@
+select
+    bin,
+    case when bin = -5 then 'below 0' else bin::varchar || ' to ' || (bin + 5)::varchar end as label,
+    100 * (exp(avg(rel_log)) - 1) as pct_change,
+    count(*)::bigint as days
+from (
+    select
+        greatest(floor(temp_max_c / 5) * 5, -5)::bigint as bin,
+        ln(trips) - avg(ln(trips)) over (partition by year, month, is_weekend) as rel_log
+    from daily_trip_counts
+    where precip_class = 'dry'
+)
+group by bin
+order by bin

@@ -1,0 +1 @@
+select * from fct_trips where not is_dockless and not is_unresolved_station and not is_bad_duration

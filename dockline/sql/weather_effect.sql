@@ -1,0 +1,13 @@
+select comparison, pct_change_in_trips, cells, days from (
+    select
+        -1000000 as sort_key,
+        'wet day (>= 5 mm) vs dry day' as comparison,
+        round(100 * (exp(sum((wet_log - dry_log) * least(n_wet, n_dry)) / sum(least(n_wet, n_dry))) - 1), 1) as pct_change_in_trips,
+        count(*)::bigint as cells,
+        sum(n_wet)::bigint as days
+    from matched_weather_cells
+    union all
+    select bin, 'dry day, max temp ' || label || ' C, vs its month', round(pct_change, 1), null::bigint, days
+    from temperature_bins
+)
+order by sort_key

@@ -98,7 +98,8 @@ def preferred_copy_key(current_rides: DataFrame) -> Column:
     the kept row itself.
     """
     started = parse_timestamp(F.col("started_at"))
-    start_month = F.format_string("%04d%02d", F.year(started), F.month(started))
+    # format_string renders null as text, so an unknown start must stay null explicitly
+    start_month = F.when(started.isNotNull(), F.format_string("%04d%02d", F.year(started), F.month(started)))
     in_own_month = file_month(F.col("file_name")) == start_month
     rank = F.when(in_own_month, 0).when(~in_own_month, 1).otherwise(2)
     rest = [c for c in current_rides.columns if c not in ("ride_id", "file_name")]

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _blank_to_null(text: Column) -> Column:
     trimmed = F.trim(text)
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
@@ -24,8 +21,13 @@ def parse_double(text: Column) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to ``ts`` (the fraction is cut off)."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), ts)
+    """Whole seconds from 1970-01-01 00:00:00 to the wall-clock time ``ts`` (fraction cut off).
+
+    Built from calendar fields so that no session time zone (and no daylight
+    saving shift) is involved.
+    """
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def whole_second_minutes(start: Column, end: Column) -> Column:

@@ -8,7 +8,7 @@ evening is republished in the next month's file; one copy per ride is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions import parse_double, parse_timestamp, whole_second_minutes
@@ -89,39 +89,41 @@ def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
     )
 
 
-def preferred_copy_key(current_rides: DataFrame) -> Column:
-    """A struct that sorts the preferred copy of a ride first.
-
-    Order: copy whose file month equals the month it started in (true, false,
-    unknown), then the smaller file name, then the text of the remaining columns,
-    nulls last. The struct carries every raw column, so the minimum per ride is
-    the kept row itself.
-    """
+def own_month_rank(current_rides: DataFrame) -> Column:
+    """0 when a copy sits in the file of the month it started in, 1 when not, 2 when unknown."""
     started = parse_timestamp(F.col("started_at"))
-    # format_string renders null as text, so an unknown start must stay null explicitly
-    start_month = F.when(started.isNotNull(), F.format_string("%04d%02d", F.year(started), F.month(started)))
+    start_month = (F.year(started) * 100 + F.month(started)).cast("string")
     in_own_month = file_month(F.col("file_name")) == start_month
-    rank = F.when(in_own_month, 0).when(~in_own_month, 1).otherwise(2)
+    return F.when(in_own_month, 0).when(~in_own_month, 1).otherwise(2)
+
+
+def preferred_copy_order(current_rides: DataFrame) -> list[Column]:
+    """Sort order that puts the preferred copy of a ride first.
+
+    Order: copy in its own month (true, false, unknown), then the smaller file
+    name, then the text of the remaining columns, nulls last.
+    """
     rest = [c for c in current_rides.columns if c not in ("ride_id", "file_name")]
-    fields: list[Column] = [rank.alias("own_month_rank"), F.col("file_name").isNull().alias("file_name__null"),
-                            F.col("file_name")]
-    for c in rest:
-        fields += [F.col(c).isNull().alias(f"{c}__null"), F.col(c)]
-    return F.struct(*fields)
+    return [
+        own_month_rank(current_rides),
+        F.col("file_name").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in rest],
+    ]
 
 
 def keep_preferred_copies(current_rides: DataFrame) -> DataFrame:
     """One raw row per ride_id (all null ride_ids form one group): the preferred copy.
 
-    A grouped minimum is combined map-side before the shuffle, so even a very
-    large group (such as the rows without a ride_id) reaches the reducer as one
-    partial row per map task.
+    A top-1 per ride: Spark plans it with a partial group limit before the
+    shuffle, so even a very large group (such as the rows without a ride_id)
+    leaves each map task as a single row.
     """
-    rest = [c for c in current_rides.columns if c not in ("ride_id", "file_name")]
-    kept = current_rides.groupBy("ride_id").agg(F.min(preferred_copy_key(current_rides)).alias("k"))
-    return kept.select("ride_id", *[F.col(f"k.{c}").alias(c) for c in ("file_name", *rest)], F.col(
-        "k.own_month_rank"
-    ).alias("own_month_rank"))
+    by_ride = Window.partitionBy("ride_id").orderBy(*preferred_copy_order(current_rides))
+    return (
+        current_rides.withColumn("__copy", F.row_number().over(by_ride))
+        .where(F.col("__copy") == 1)
+        .drop("__copy")
+    )
 
 
 def normalize_current(kept: DataFrame) -> DataFrame:
@@ -160,23 +162,22 @@ def stg_trips(legacy_rides: DataFrame, current_rides: DataFrame) -> DataFrame:
 
 def republished_rides(current_rides: DataFrame) -> DataFrame:
     """Rides published more than once, with the file staging keeps for each."""
-    copies = (
+    repeated = (
         current_rides.where(F.col("ride_id").isNotNull())
         .groupBy("ride_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.array_sort(F.collect_set("file_name")).alias("files"),
-            F.min(preferred_copy_key(current_rides)).alias("k"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("file_name")).alias("files"))
         .where(F.col("copies") > 1)
     )
-    return copies.select(
+    kept = keep_preferred_copies(
+        current_rides.where(F.col("ride_id").isNotNull()).join(repeated.select("ride_id"), "ride_id", "left_semi")
+    ).select("ride_id", F.col("file_name").alias("kept_file"), own_month_rank(current_rides).alias("__rank"))
+    return repeated.join(kept, "ride_id", "inner").select(
         "ride_id",
         F.col("copies").cast("long").alias("copies"),
         "files",
-        F.col("k.file_name").alias("kept_file"),
-        F.when(F.col("k.own_month_rank") == 0, True)
-        .when(F.col("k.own_month_rank") == 1, False)
+        "kept_file",
+        F.when(F.col("__rank") == 0, True)
+        .when(F.col("__rank") == 1, False)
         .otherwise(F.lit(None).cast("boolean"))
         .alias("in_own_month"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators import identity, staging, weather
+from dockline.operators import approx, identity, staging, weather
 from dockline.plans import analyses, audits, dashboard, reports
 from dockline.plans.warehouse import Warehouse
 from dockline.sources import archives, read_raw
@@ -264,6 +264,52 @@ def area_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.area_flows(Warehouse(spark, raw_dir).fct_trips())
 
 
+# ---- approximate statistics ----------------------------------------------------------------
+
+
+def approx_dock_positions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dock positions by approximate medians, with exact sighting counts."""
+    return approx.approx_dock_positions(identity.trip_endpoints(Warehouse(spark, raw_dir).stg_trips()))
+
+
+def approx_monthly_bikes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct legacy bikes in use per month."""
+    return approx.approx_monthly_bikes(read_raw(spark, raw_dir, "legacy_rides"))
+
+
+def approx_rider_mix_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly median trip minutes per bike type from quantile sketches."""
+    return approx.approx_rider_mix_medians(Warehouse(spark, raw_dir).fct_trips())
+
+
+# ---- streaming ---------------------------------------------------------------------------
+
+
+def _ride_streams(spark: SparkSession, raw_dir: str) -> "RideStreams":
+    from dockline.plans.warehouse import CODE_VERSION
+    from dockline.session import work_folder
+    from dockline.streaming.rides import RideStreams
+
+    streams = RideStreams(spark, raw_dir, f"{work_folder(spark, raw_dir)}/streams-{CODE_VERSION}")
+    streams.run()
+    return streams
+
+
+def stream_stage_current_rides(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged current rides maintained from the ride files as a stream (resumes from its checkpoint)."""
+    return _ride_streams(spark, raw_dir).staged_current()
+
+
+def stream_daily_trip_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged trips per start date and layout, maintained from the streamed ride files."""
+    return _ride_streams(spark, raw_dir).daily_counts()
+
+
+def stream_station_sightings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Station ID profiles (span, sightings, latest name) maintained from the streamed ride files."""
+    return _ride_streams(spark, raw_dir).profiles()
+
+
 # ---- trip ingest ---------------------------------------------------------------------------
 
 

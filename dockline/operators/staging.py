@@ -52,22 +52,11 @@ def _padded(n: Column, width: int = 6) -> Column:
     return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
 
 
-def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
-    """Legacy-layout rows in the staged shape, one per input row (repeats stay).
-
-    ``trip_id`` is ``L-<file month>-<row number in file>``; rows are numbered by
-    the text of starttime, bikeid and start_station_id, then the remaining
-    columns, nulls last.
-    """
-    rest = [c for c in legacy_rides.columns if c not in ("file_name", *LEGACY_NUMBER_ORDER)]
-    order = [F.col(c).asc_nulls_last() for c in (*LEGACY_NUMBER_ORDER, *rest)]
-    numbered = number_within(legacy_rides, "file_name", order, "row_no")
+def normalize_legacy(rows: DataFrame) -> DataFrame:
+    """Legacy-layout rows in the staged shape, without the synthetic ``trip_id``."""
     started = parse_timestamp(F.col("starttime"))
     ended = parse_timestamp(F.col("stoptime"))
-    return numbered.select(
-        F.concat(F.lit("L-"), file_month(F.col("file_name")), F.lit("-"), _padded(F.col("row_no"))).alias(
-            "trip_id"
-        ),
+    return rows.select(
         F.lit("legacy").alias("system"),
         started.alias("started_at"),
         ended.alias("ended_at"),
@@ -86,9 +75,26 @@ def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
         F.lit("classic").alias("bike_type"),
         F.lit(True).alias("coords_are_dock"),
         whole_second_minutes(started, ended).alias("duration_min"),
+        *[c for c in ("trip_id",) if c in rows.columns],
     )
 
 
+def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
+    """Legacy-layout rows in the staged shape, one per input row (repeats stay).
+
+    ``trip_id`` is ``L-<file month>-<row number in file>``; rows are numbered by
+    the text of starttime, bikeid and start_station_id, then the remaining
+    columns, nulls last.
+    """
+    rest = [c for c in legacy_rides.columns if c not in ("file_name", *LEGACY_NUMBER_ORDER)]
+    order = [F.col(c).asc_nulls_last() for c in (*LEGACY_NUMBER_ORDER, *rest)]
+    numbered = number_within(legacy_rides, "file_name", order, "row_no").withColumn(
+        "trip_id",
+        F.concat(F.lit("L-"), file_month(F.col("file_name")), F.lit("-"), _padded(F.col("row_no"))),
+    )
+    return normalize_legacy(numbered).select(*STAGED_COLUMNS)
+
+
 def own_month_rank(current_rides: DataFrame) -> Column:
     """0 when a copy sits in the file of the month it started in, 1 when not, 2 when unknown."""
     started = parse_timestamp(F.col("started_at"))
@@ -111,6 +117,23 @@ def preferred_copy_order(current_rides: DataFrame) -> list[Column]:
     ]
 
 
+def preferred_copy_struct(current_rides: DataFrame) -> Column:
+    """The preference order as one struct whose minimum per ride is the kept row.
+
+    Every raw column is inside, each behind a null flag so nulls sort last; a
+    grouped ``min`` of it is the form a streaming aggregation keeps in state.
+    """
+    rest = [c for c in current_rides.columns if c not in ("ride_id", "file_name")]
+    fields: list[Column] = [
+        own_month_rank(current_rides).alias("own_month_rank"),
+        F.col("file_name").isNull().alias("file_name__null"),
+        F.col("file_name"),
+    ]
+    for c in rest:
+        fields += [F.col(c).isNull().alias(f"{c}__null"), F.col(c)]
+    return F.struct(*fields)
+
+
 def keep_preferred_copies(current_rides: DataFrame) -> DataFrame:
     """One raw row per ride_id (all null ride_ids form one group): the preferred copy.
 

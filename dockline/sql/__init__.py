@@ -56,6 +56,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "pending_archives": ("select_archives",),
     "check_archive_members": ("pending_archives",),
     "landing_month_coverage": ("select_archives",),
+    "stream_stage_current_rides": ("stage_current_trips",),
+    "stream_daily_trip_counts": ("stg_trips",),
+    "stream_station_sightings": ("station_sources",),
 }
 
 

@@ -1,0 +1,3 @@
+select started_at::date as start_date, system, count(*)::bigint as trips
+from stg_trips
+group by 1, 2

@@ -1,0 +1 @@
+select source_id, system, station_name, first_seen, last_seen, endpoint_events from station_sources

@@ -282,6 +282,20 @@ def approx_rider_mix_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_rider_mix_medians(Warehouse(spark, raw_dir).fct_trips())
 
 
+def upsert_fact_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fact built without the latest file month, with that month merged in."""
+    from dockline.plans import incremental
+    from dockline.plans.warehouse import CODE_VERSION
+    from dockline.session import work_folder
+
+    return incremental.upsert_fact_by_month(
+        spark,
+        read_raw(spark, raw_dir, "legacy_rides"),
+        read_raw(spark, raw_dir, "current_rides"),
+        f"{work_folder(spark, raw_dir)}/incremental-{CODE_VERSION}",
+    )
+
+
 # ---- streaming ---------------------------------------------------------------------------
 
 

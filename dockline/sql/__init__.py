@@ -59,6 +59,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "stream_stage_current_rides": ("stage_current_trips",),
     "stream_daily_trip_counts": ("stg_trips",),
     "stream_station_sightings": ("station_sources",),
+    "upsert_fact_by_month": ("fct_trips",),
 }
 
 

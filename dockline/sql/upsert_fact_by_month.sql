@@ -1,0 +1 @@
+select * from fct_trips

@@ -285,14 +285,14 @@ def approx_rider_mix_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
 def upsert_fact_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fact built without the latest file month, with that month merged in."""
     from dockline.plans import incremental
-    from dockline.plans.warehouse import CODE_VERSION
+    from dockline.plans.warehouse import new_run_id
     from dockline.session import work_folder
 
     return incremental.upsert_fact_by_month(
         spark,
         read_raw(spark, raw_dir, "legacy_rides"),
         read_raw(spark, raw_dir, "current_rides"),
-        f"{work_folder(spark, raw_dir)}/incremental-{CODE_VERSION}",
+        f"{work_folder(spark, raw_dir)}/incremental/{new_run_id()}",
     )
 
 
@@ -304,7 +304,8 @@ def _ride_streams(spark: SparkSession, raw_dir: str) -> "RideStreams":
     from dockline.session import work_folder
     from dockline.streaming.rides import RideStreams
 
-    streams = RideStreams(spark, raw_dir, f"{work_folder(spark, raw_dir)}/streams-{CODE_VERSION}")
+    # one state folder per input and library version: a later call resumes from its checkpoint
+    streams = RideStreams(spark, raw_dir, f"{work_folder(spark, raw_dir)}/streams/{CODE_VERSION}")
     streams.run()
     return streams
 
@@ -433,11 +434,14 @@ def export_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     from dockline.sources import export_csv
 
+    from dockline.plans.warehouse import new_run_id
+
     wh = Warehouse(spark, raw_dir)
+    out = f"{wh.build_dir}/dashboard/{new_run_id()}"
     rows = []
     for file_name, query in DASHBOARD_FILES:
         df = globals()[query](spark, raw_dir)
-        path = f"{wh.folder}/dashboard/{file_name}"
+        path = f"{out}/{file_name}"
         export_csv(df, path)
         rows.append((file_name, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(rows, "file_name string, row_count long")

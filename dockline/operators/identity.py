@@ -88,7 +88,8 @@ def station_sources(endpoints: DataFrame) -> DataFrame:
     dock-reported coordinates (all sightings when there are none), area and
     public flag.
     """
-    summary = sighting_summary(endpoints)
+    # the summary feeds three aggregates; pin it once so the endpoints are scanned once
+    summary = sighting_summary(endpoints).checkpoint(eager=True)
     profile = summary.groupBy("source_id").agg(
         F.min("system").alias("system"),
         F.min("first_seen").alias("first_seen"),

@@ -1,18 +1,23 @@
 """The warehouse build: raw inputs to six stored models, rebuilt in full.
 
 Every report reads the stored models, so the expensive steps (staging with its
-shuffles, station identity, the trip fact) run once per input and build. The
-models are written as Parquet to a folder under the session's shared checkpoint
-folder; a manifest records which inputs and which library code produced them,
-so a later job in any session reuses a build only when both are unchanged.
+shuffles, station identity, the trip fact) run once per input and build. Each
+build writes its models as Parquet into a folder of its own under the
+session's shared checkpoint folder and then appends one row to a build log.
+The current build for an input is the newest logged build whose fingerprint
+(input files and library code) matches, so a rebuild replaces the tables
+readers see without deleting an earlier build's files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockline.operators import fact as fact_ops
 from dockline.operators import identity, staging, weather
@@ -24,19 +29,25 @@ MODELS = ("stg_trips", "stg_weather", "station_sources", "dim_station", "dim_dat
 # Intermediate results of the identity step kept beside the models.
 IDENTITY_PARTS = ("station_links", "station_chains")
 TRIP_INPUTS = ("legacy_rides", "current_rides", "weather_payloads")
+BUILD_LOG_SCHEMA = "build_id string, fingerprint string, finished_at timestamp"
 
 
 def _code_version() -> str:
     root = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
-    for p in sorted(root.rglob("*.py")):
+    for p in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
         digest.update(p.relative_to(root).as_posix().encode())
         digest.update(p.read_bytes())
     return digest.hexdigest()[:16]
 
 
 CODE_VERSION = _code_version()
-_VERIFIED: dict[tuple[int, str], str] = {}
+_CURRENT: dict[tuple[int, str], tuple[str, str]] = {}
+
+
+def new_run_id() -> str:
+    """A unique, time-ordered name for one run's output folder."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 class Warehouse:
@@ -46,13 +57,20 @@ class Warehouse:
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self.folder = (folder or work_folder(spark, raw_dir)).rstrip("/")
+        self._build_dir: str | None = None
 
     # ---- locations -------------------------------------------------------
+    @property
+    def build_dir(self) -> str:
+        if self._build_dir is None:
+            self.ensure_built()
+        return self._build_dir
+
     def path(self, name: str) -> str:
-        return f"{self.folder}/tables/{name}"
+        return f"{self.build_dir}/tables/{name}"
 
     def report_path(self, name: str) -> str:
-        return f"{self.folder}/reports/{name}.csv"
+        return f"{self.build_dir}/reports/{name}.csv"
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_dir, name)
@@ -75,58 +93,64 @@ class Warehouse:
             parts += sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing)
         return hashlib.sha1("\n".join(parts).encode()).hexdigest()
 
-    def _manifest(self) -> str | None:
+    def _logged_build(self, fp: str) -> str | None:
         try:
-            rows = self.spark.read.text(f"{self.folder}/_manifest").collect()
-        except Exception:  # no manifest yet: the folder has never held a finished build
+            log = self.spark.read.parquet(f"{self.folder}/_builds")
+        except Exception:  # no build has finished in this folder yet
             return None
-        return rows[0].value if rows else None
+        row = log.where(F.col("fingerprint") == fp).agg(F.max_by("build_id", "finished_at")).first()
+        return row[0] if row else None
 
     def ensure_built(self) -> None:
-        """Build the models unless this exact input and code already built them."""
+        """Use the newest finished build of these inputs and this code, or build one."""
         key = (id(self.spark), self.folder)
-        fp = _VERIFIED.get(key) or self.fingerprint()
-        if _VERIFIED.get(key) == fp:
-            return
-        if self._manifest() != fp:
+        if key in _CURRENT:
+            fp, build_id = _CURRENT[key]
+        else:
+            fp = self.fingerprint()
+            build_id = self._logged_build(fp)
+        if build_id is None:
             self.build(fp)
-        _VERIFIED[key] = fp
+            return
+        self._build_dir = f"{self.folder}/builds/{build_id}"
+        _CURRENT[key] = (fp, build_id)
 
     # ---- build -------------------------------------------------------------
     def build(self, fp: str | None = None) -> dict[str, int]:
-        """Rebuild every model in order, each replacing its previous version."""
+        """Build every model in order into a new build folder, then log it as current."""
         fp = fp or self.fingerprint()
         spark = self.spark
-        save_table(staging.stg_trips(self.raw("legacy_rides"), self.raw("current_rides")), self.path("stg_trips"))
+        build_id = new_run_id()
+        self._build_dir = f"{self.folder}/builds/{build_id}"
+        p = self.path
+        save_table(staging.stg_trips(self.raw("legacy_rides"), self.raw("current_rides")), p("stg_trips"))
         landed = weather.land_weather(self.raw("weather_payloads"))
-        save_table(weather.stg_weather(landed), self.path("stg_weather"))
-        stg = load_table(spark, self.path("stg_trips"))
-        save_table(identity.station_sources(identity.trip_endpoints(stg)), self.path("station_sources"))
-        sources = load_table(spark, self.path("station_sources"))
+        save_table(weather.stg_weather(landed), p("stg_weather"))
+        stg = load_table(spark, p("stg_trips"))
+        save_table(identity.station_sources(identity.trip_endpoints(stg)), p("station_sources"))
+        sources = load_table(spark, p("station_sources"))
         placeable = identity.placeable_stations(sources)
-        save_table(identity.station_links(identity.succession_candidates(placeable)), self.path("station_links"))
-        links = load_table(spark, self.path("station_links"))
-        save_table(identity.station_chains(placeable, links), self.path("station_chains"))
-        chains = load_table(spark, self.path("station_chains"))
-        save_table(identity.dim_station(chains, sources, links), self.path("dim_station"))
-        save_table(
-            weather.dim_date(spark, load_table(spark, self.path("stg_weather"))), self.path("dim_date")
+        save_table(identity.station_links(identity.succession_candidates(placeable)), p("station_links"))
+        links = load_table(spark, p("station_links"))
+        save_table(identity.station_chains(placeable, links), p("station_chains"))
+        chains = load_table(spark, p("station_chains"))
+        save_table(identity.dim_station(chains, sources, links), p("dim_station"))
+        save_table(weather.dim_date(spark, load_table(spark, p("stg_weather"))), p("dim_date"))
+        dim = load_table(spark, p("dim_station"))
+        save_table(fact_ops.fct_trips(stg, dim), p("fct_trips"))
+        counts = {name: load_table(spark, p(name)).count() for name in MODELS}
+        finished = spark.createDataFrame(
+            [(build_id, fp, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUILD_LOG_SCHEMA
         )
-        dim = load_table(spark, self.path("dim_station"))
-        save_table(fact_ops.fct_trips(stg, dim), self.path("fct_trips"))
-        spark.createDataFrame([(fp,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.folder}/_manifest"
-        )
-        _VERIFIED[(id(spark), self.folder)] = fp
-        return {name: self.table(name, build=False).count() for name in MODELS}
+        finished.coalesce(1).write.mode("append").parquet(f"{self.folder}/_builds")
+        _CURRENT[(id(spark), self.folder)] = (fp, build_id)
+        return counts
 
     # ---- access ------------------------------------------------------------
-    def table(self, name: str, build: bool = True) -> DataFrame:
-        """A stored model or identity part, building the warehouse first if needed."""
+    def table(self, name: str) -> DataFrame:
+        """A stored model or identity part of the current build, building first if needed."""
         if name not in MODELS + IDENTITY_PARTS:
             raise ValueError(f"unknown warehouse table {name!r}")
-        if build:
-            self.ensure_built()
         return load_table(self.spark, self.path(name))
 
     def stg_trips(self) -> DataFrame:

@@ -173,9 +173,18 @@ def landing_plan(archives: DataFrame, landed: DataFrame, years=DEFAULT_YEARS, pr
 
 
 def _copy_members(archive_root: str, landing_root: str):
-    """Executor-side copier: each row's CSV member streamed from its zip to the landing folder."""
+    """Executor-side copier: each row's CSV member streamed from its zip to the landing folder.
+
+    The bytes go to a temporary name unique to this attempt and are then moved
+    into place. A file already at the destination (from an interrupted earlier
+    run) is accepted when it holds exactly the member's bytes and is otherwise
+    an error; it is never replaced.
+    """
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import hashlib
+        import uuid
+
         from pyarrow import fs as pafs
 
         src_fs, src_base = pafs.FileSystem.from_uri(archive_root)
@@ -186,14 +195,30 @@ def _copy_members(archive_root: str, landing_root: str):
                 with src_fs.open_input_file(f"{src_base}/{key}") as raw:
                     payload = raw.read()
                 dst_dir = f"{dst_base}/trips/{layout}"
-                dst_fs.create_dir(dst_dir, recursive=True)
-                tmp = f"{dst_dir}/.{file_name}.part"
-                n = 0
-                with zipfile.ZipFile(io.BytesIO(payload)) as zf, zf.open(member) as src, dst_fs.open_output_stream(tmp) as out:
-                    while chunk := src.read(1 << 20):
-                        out.write(chunk)
-                        n += len(chunk)
-                dst_fs.move(tmp, f"{dst_dir}/{file_name}")
+                final = f"{dst_dir}/{file_name}"
+                with zipfile.ZipFile(io.BytesIO(payload)) as zf:
+                    info = zf.getinfo(member)
+                    if dst_fs.get_file_info(final).type != pafs.FileType.NotFound:
+                        digest = hashlib.sha256()
+                        with zf.open(member) as src:
+                            while chunk := src.read(1 << 20):
+                                digest.update(chunk)
+                        landed = hashlib.sha256()
+                        with dst_fs.open_input_stream(final) as existing:
+                            while chunk := existing.read(1 << 20):
+                                landed.update(chunk)
+                        if digest.digest() != landed.digest():
+                            raise FileExistsError(f"{final} exists with other contents than {key}:{member}")
+                        sizes.append(info.file_size)
+                        continue
+                    dst_fs.create_dir(dst_dir, recursive=True)
+                    tmp = f"{dst_dir}/.{file_name}.{uuid.uuid4().hex}.part"
+                    n = 0
+                    with zf.open(member) as src, dst_fs.open_output_stream(tmp) as out:
+                        while chunk := src.read(1 << 20):
+                            out.write(chunk)
+                            n += len(chunk)
+                dst_fs.move(tmp, final)
                 sizes.append(n)
             yield batch.assign(size_bytes=sizes)
 

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path``; fails if the path already holds one.
+
+    Jobs write every table into a folder of their own run, so nothing written
+    by an earlier run is ever replaced or deleted.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -26,7 +30,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")

@@ -9,12 +9,14 @@ touched). A ``foreachBatch`` sink then writes, per micro-batch:
   newest row per ride), and
 * signed deltas - +1 for the new kept copy, -1 for the copy it replaces - of the
   daily counts and of the station sightings, so a replaced copy's contribution
-  is withdrawn exactly.
-
-Every write goes to a folder named by the batch id and replaces it, so a batch
-that is run again after a failure or restart lands once; the streaming
-checkpoint records which batches committed. Legacy rows are never replaced,
-so their stream only adds +1 deltas.
+  is withdrawn exactly, and upserts of the station profiles those deltas touch.
+
+Every attempt at a batch writes into a folder of its own and, when complete,
+appends a commit marker. Readers take, per batch, the attempt of the newest
+marker, so a batch that runs again after a failure or restart counts once and
+nothing written earlier is ever deleted. The streaming checkpoint records which
+batches are done. Legacy rows are never replaced, so their stream only adds
++1 deltas.
 """
 
 from __future__ import annotations
@@ -26,11 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import identity, staging
+from dockline.plans.warehouse import new_run_id
 
 STAGED_LOG = "staged_current_log"
 DAILY_LOG = "daily_count_deltas"
 SIGHTING_LOG = "sighting_deltas"
 PROFILE_LOG = "profile_log"
+COMMITS = "_commits"
+COMMIT_SCHEMA = "stream string, batch long, attempt string, written_ns long"
 
 
 def stream_table(spark: SparkSession, raw_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,20 +50,15 @@ def stream_table(spark: SparkSession, raw_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
-def _batch_path(root: str, batch_id: int, source: str | None = None) -> str:
-    part = f"/source={source}" if source else ""
-    return f"{root}{part}/batch={batch_id}"
-
-
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.option("basePath", path).parquet(path)
-    except Exception:  # the log has no batches yet
-        return spark.createDataFrame([], schema + ", batch long")
+    except Exception:  # nothing written there yet
+        return spark.createDataFrame([], schema)
 
 
 class RideStreams:
-    """Streaming maintenance of staged current rides and their derived counts under ``folder``."""
+    """Streaming upkeep of staged current rides and their derived counts under ``folder``."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int | None = None):
         self.spark = spark
@@ -72,21 +72,44 @@ class RideStreams:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    # ---- the staged current table ----------------------------------------------------------
-    def _staged_log(self, before: int | None = None) -> DataFrame:
-        log = _read_log(self.spark, self.path(STAGED_LOG), self._current_schema)
-        return log if before is None else log.where(F.col("batch") < before)
-
+    # ---- commit bookkeeping ------------------------------------------------------------------
+    def _attempts(self, pending: tuple[str, int, str] | None = None) -> DataFrame:
+        """(source, batch, attempt) of every committed batch, plus an uncommitted one being written."""
+        commits = _read_parquet_or_empty(self.spark, self.path(COMMITS), COMMIT_SCHEMA)
+        if pending is not None:
+            commits = commits.unionByName(
+                self.spark.createDataFrame([(pending[0], pending[1], pending[2], time.time_ns())], COMMIT_SCHEMA)
+            )
+        newest = commits.groupBy("stream", "batch").agg(F.max_by("attempt", "written_ns").alias("attempt"))
+        return newest.select(F.col("stream").alias("source"), F.col("batch").cast("long").alias("batch"), "attempt")
+
+    def _log(self, name: str, schema: str, pending=None, before: tuple[str, int] | None = None) -> DataFrame:
+        log = _read_parquet_or_empty(
+            self.spark, self.path(name), schema + ", source string, batch long, attempt string"
+        ).withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
+        ok = self._attempts(pending)
+        if before is not None:
+            ok = ok.where(~((F.col("source") == before[0]) & (F.col("batch") >= before[1])))
+        return log.join(ok, ["source", "batch", "attempt"], "left_semi")
+
+    def _write(self, df: DataFrame, name: str, source: str, batch_id: int, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/source={source}/batch={batch_id}/attempt={attempt}")
+
+    def _commit(self, source: str, batch_id: int, attempt: str) -> None:
+        marker = self.spark.createDataFrame([(source, batch_id, attempt, time.time_ns())], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+
+    # ---- the staged current table ------------------------------------------------------------
     def kept_rows(self, before: int | None = None) -> DataFrame:
         """The kept raw row of every ride: its newest entry in the change log."""
-        log = self._staged_log(before)
+        log = self._log(STAGED_LOG, self._current_schema, before=None if before is None else ("current", before))
         newest = log.groupBy("ride_id").agg(F.max_by(F.struct(*self._current_columns), "batch").alias("r"))
         return newest.select("r.*")
 
     def staged_current(self) -> DataFrame:
         return staging.normalize_current(self.kept_rows())
 
-    # ---- per-batch sinks -------------------------------------------------------------------
+    # ---- per-batch sinks -----------------------------------------------------------------
     def _deltas(self, rows: DataFrame, normalize, sign: int) -> tuple[DataFrame, DataFrame]:
         staged = normalize(rows)
         daily = staged.groupBy(F.col("started_at").cast("date").alias("start_date"), "system").agg(
@@ -98,40 +121,41 @@ class RideStreams:
         )
         return daily, sightings
 
-    def _write(self, df: DataFrame, root: str, batch_id: int, source: str | None = None) -> None:
-        df.write.mode("overwrite").parquet(_batch_path(self.path(root), batch_id, source))
-
     def _merge_current(self, best: DataFrame, batch_id: int) -> None:
+        attempt = new_run_id()
         changed = best.select("ride_id", *[F.col(f"k.{c}").alias(c) for c in self._current_columns if c != "ride_id"])
         # the batch's rows are used several times; a reliable checkpoint pins them once
         changed = changed.select(*self._current_columns).checkpoint(eager=True)
-        before = self.kept_rows(before=batch_id)
-        replaced = before.join(
+        replaced = self.kept_rows(before=batch_id).join(
             changed.select(F.col("ride_id").alias("__rid")), F.col("ride_id").eqNullSafe(F.col("__rid")), "left_semi"
         )
         new_daily, new_sight = self._deltas(changed, staging.normalize_current, 1)
         old_daily, old_sight = self._deltas(replaced, staging.normalize_current, -1)
-        self._write(changed, STAGED_LOG, batch_id)
-        self._write(new_daily.unionByName(old_daily), DAILY_LOG, batch_id, "current")
-        self._write(new_sight.unionByName(old_sight), SIGHTING_LOG, batch_id, "current")
-        self._upsert_profiles(new_sight.select("source_id").unionByName(old_sight.select("source_id")), batch_id, "current")
+        self._write(changed, STAGED_LOG, "current", batch_id, attempt)
+        self._write(new_daily.unionByName(old_daily), DAILY_LOG, "current", batch_id, attempt)
+        self._write(new_sight.unionByName(old_sight), SIGHTING_LOG, "current", batch_id, attempt)
+        touched = new_sight.select("source_id").unionByName(old_sight.select("source_id"))
+        self._upsert_profiles(touched, "current", batch_id, attempt)
+        self._commit("current", batch_id, attempt)
 
     def _merge_legacy(self, rows: DataFrame, batch_id: int) -> None:
+        attempt = new_run_id()
         daily, sight = self._deltas(rows, staging.normalize_legacy, 1)
-        self._write(daily, DAILY_LOG, batch_id, "legacy")
-        self._write(sight, SIGHTING_LOG, batch_id, "legacy")
-        self._upsert_profiles(sight.select("source_id"), batch_id, "legacy")
+        self._write(daily, DAILY_LOG, "legacy", batch_id, attempt)
+        self._write(sight, SIGHTING_LOG, "legacy", batch_id, attempt)
+        self._upsert_profiles(sight.select("source_id"), "legacy", batch_id, attempt)
+        self._commit("legacy", batch_id, attempt)
 
-    def _upsert_profiles(self, touched: DataFrame, batch_id: int, source: str) -> None:
+    def _upsert_profiles(self, touched: DataFrame, source: str, batch_id: int, attempt: str) -> None:
         """Recompute the profiles of the station IDs a batch touched and write them as upserts."""
         ids = touched.distinct()
-        net = self.sighting_net().join(ids, "source_id", "left_semi")
+        net = self.sighting_net(pending=(source, batch_id, attempt)).join(ids, "source_id", "left_semi")
         profiles = profiles_from_sightings(net)
         gone = ids.join(profiles.select("source_id"), "source_id", "left_anti")
         rows = profiles.withColumn("deleted", F.lit(False)).unionByName(
             gone.select("source_id").withColumn("deleted", F.lit(True)), allowMissingColumns=True
         ).withColumn("written_ns", F.lit(time.time_ns()))
-        self._write(rows, PROFILE_LOG, batch_id, source)
+        self._write(rows, PROFILE_LOG, source, batch_id, attempt)
 
     # ---- running -------------------------------------------------------------------------
     def run(self) -> None:
@@ -158,18 +182,18 @@ class RideStreams:
 
     # ---- results -------------------------------------------------------------------------
     def daily_counts(self) -> DataFrame:
-        log = _read_log(self.spark, self.path(DAILY_LOG), "start_date date, system string, delta long, source string")
+        log = self._log(DAILY_LOG, "start_date date, system string, delta long")
         return (
             log.groupBy("start_date", "system")
             .agg(F.sum("delta").cast("long").alias("trips"))
             .where(F.col("trips") > 0)
         )
 
-    def sighting_net(self) -> DataFrame:
-        log = _read_log(
-            self.spark,
-            self.path(SIGHTING_LOG),
-            "source_id string, system string, station_name string, seen_at timestamp_ntz, delta long, source string",
+    def sighting_net(self, pending=None) -> DataFrame:
+        log = self._log(
+            SIGHTING_LOG,
+            "source_id string, system string, station_name string, seen_at timestamp_ntz, delta long",
+            pending=pending,
         )
         return (
             log.groupBy("source_id", "system", "station_name", "seen_at")
@@ -179,11 +203,10 @@ class RideStreams:
 
     def profiles(self) -> DataFrame:
         """The profile table: the newest upsert per station ID, deletions dropped."""
-        log = _read_log(
-            self.spark,
-            self.path(PROFILE_LOG),
+        log = self._log(
+            PROFILE_LOG,
             "source_id string, system string, station_name string, first_seen timestamp_ntz, "
-            "last_seen timestamp_ntz, endpoint_events long, deleted boolean, written_ns long, source string",
+            "last_seen timestamp_ntz, endpoint_events long, deleted boolean, written_ns long",
         )
         cols = ["system", "station_name", "first_seen", "last_seen", "endpoint_events", "deleted"]
         newest = log.groupBy("source_id").agg(F.max_by(F.struct(*cols), "written_ns").alias("p"))

@@ -119,3 +119,24 @@ def test_landing_copies_bytes_once_and_resumes(spark, tmp_path):
     assert again.count() == 0
     assert not any(p.name.startswith(".") for p in (landing / "trips" / "legacy").iterdir())
     assert os.path.getsize(landing / "trips" / "current" / "JC-202102.csv") == len(current_csv)
+
+
+def test_landing_accepts_identical_existing_file_and_refuses_a_different_one(spark, tmp_path):
+    bucket = tmp_path / "bucket"
+    landing = tmp_path / "landing"
+    bucket.mkdir()
+    # made-up trip rows for the test
+    csv = (CURRENT + "\nR1,classic_bike,2021-02-01 00:00:00,2021-02-01 00:05:00,a,JC1,b,JC2,40,-74,40,-74,member\n").encode()
+    (bucket / "JC-202102-a.zip").write_bytes(_zip_bytes([("JC-202102.csv", csv)]))
+    df = listing(spark, [("JC-202102-a.zip", [("JC-202102.csv", CURRENT)])])
+    landed = spark.createDataFrame([], LANDED_SCHEMA)
+    target = landing / "trips" / "current"
+    target.mkdir(parents=True)
+    (target / "JC-202102.csv").write_bytes(csv)
+    plan = archives.landing_plan(df, landed)
+    assert archives.land_archives(spark, plan, f"file://{bucket}", f"file://{landing}").count() == 1
+    assert (target / "JC-202102.csv").read_bytes() == csv
+    (target / "JC-202102.csv").write_bytes(b"something else")
+    with pytest.raises(Exception):
+        archives.land_archives(spark, plan, f"file://{bucket}", f"file://{landing}/")
+    assert (target / "JC-202102.csv").read_bytes() == b"something else"

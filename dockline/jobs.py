@@ -407,7 +407,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     from dockline.sources import export_csv
 
     wh = Warehouse(spark, raw_dir)
-    counts = wh.build()
+    counts = wh.build(count=True)
     rows = [(name, "table", int(n)) for name, n in counts.items()]
     for name in REPORTS:
         df = globals()[name](spark, raw_dir)

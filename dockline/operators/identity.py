@@ -9,8 +9,6 @@ such links are walked into versions of one durable station.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,60 +65,66 @@ def flag_public(name: Column) -> Column:
 
 
 def sighting_summary(endpoints: DataFrame) -> DataFrame:
-    """Endpoints pre-aggregated per (ID, system, name, dock flag, position).
-
-    Sightings of one dock repeat the same few coordinates, so this is far smaller
-    than the endpoints and every station profile statistic - including exact
-    medians - can be read from it.
-    """
-    return endpoints.groupBy("source_id", "system", "station_name", "coords_are_dock", "lat", "lng").agg(
+    """Sightings per (ID, system, name): count, first and last time. A few rows per ID."""
+    return endpoints.groupBy("source_id", "system", "station_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
     )
 
 
+def position_counts(endpoints: DataFrame) -> DataFrame:
+    """Histogram of reported coordinates per (ID, axis, scope): scope 'dock' holds dock-reported
+    values only, 'all' every sighting's.
+
+    Latitude and longitude are counted separately: a drifting GPS repeats each
+    axis's few hundred values, while (lat, lng) pairs would multiply them.
+    """
+    per_axis = (
+        endpoints.select(
+            "source_id",
+            F.coalesce(F.col("coords_are_dock"), F.lit(False)).alias("dock"),
+            F.inline(F.array(
+                F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("v")),
+                F.struct(F.lit("lng").alias("axis"), F.col("lng").alias("v")),
+            )),
+        )
+        .where(F.col("v").isNotNull())
+        .groupBy("source_id", "axis", "dock", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    scoped = per_axis.select(
+        "source_id", "axis", "v", "c",
+        F.explode(F.when(F.col("dock"), F.array(F.lit("dock"), F.lit("all"))).otherwise(F.array(F.lit("all")))).alias(
+            "scope"
+        ),
+    )
+    return scoped.groupBy("source_id", "axis", "scope", F.col("v").alias("__v")).agg(F.sum("c").alias("__c"))
+
+
 def station_sources(endpoints: DataFrame) -> DataFrame:
     """Profile of every source ID ever sighted.
 
     Latest non-null name (at the latest sighting, ties to the greatest name),
     span, sighting count, dock position as the interpolated median of
     dock-reported coordinates (all sightings when there are none), area and
-    public flag.
+    public flag. Both inputs of the profile are pre-aggregated map-side, so a
+    hub dock with a large share of all trips is no larger than any other ID.
     """
-    # the summary feeds three aggregates; pin it once so the endpoints are scanned once
-    summary = sighting_summary(endpoints).checkpoint(eager=True)
+    summary = sighting_summary(endpoints)
     profile = summary.groupBy("source_id").agg(
         F.min("system").alias("system"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("n").alias("endpoint_events"),
-    )
-    named = (
-        summary.where(F.col("station_name").isNotNull() & F.col("last_seen").isNotNull())
-        .groupBy("source_id", "station_name")
-        .agg(F.max("last_seen").alias("at"))
-        .groupBy("source_id")
-        .agg(F.max(F.struct("at", "station_name")).alias("latest"))
-        .select("source_id", F.col("latest.station_name").alias("station_name"))
-    )
-    # one histogram for both axes and both scopes (dock-reported only, all sightings)
-    scoped = summary.select(
-        "source_id",
-        "n",
-        F.inline(
-            F.array(
-                F.struct(F.lit("lat").alias("axis"), F.lit("dock").alias("scope"),
-                         F.when(F.col("coords_are_dock"), F.col("lat")).alias("v")),
-                F.struct(F.lit("lat").alias("axis"), F.lit("all").alias("scope"), F.col("lat").alias("v")),
-                F.struct(F.lit("lng").alias("axis"), F.lit("dock").alias("scope"),
-                         F.when(F.col("coords_are_dock"), F.col("lng")).alias("v")),
-                F.struct(F.lit("lng").alias("axis"), F.lit("all").alias("scope"), F.col("lng").alias("v")),
+        F.max(
+            F.when(
+                F.col("station_name").isNotNull() & F.col("last_seen").isNotNull(),
+                F.struct("last_seen", "station_name"),
             )
-        ),
-    ).where(F.col("v").isNotNull())
-    hist = scoped.groupBy("source_id", "axis", "scope", F.col("v").alias("__v")).agg(F.sum("n").alias("__c"))
-    med = median_from_counts(hist, ["source_id", "axis", "scope"], "m")
+        ).alias("latest"),
+    )
+    med = median_from_counts(position_counts(endpoints), ["source_id", "axis", "scope"], "m")
 
     def pick(axis: str, scope: str) -> Column:
         return F.max(F.when((F.col("axis") == axis) & (F.col("scope") == scope), F.col("m")))
@@ -129,18 +133,18 @@ def station_sources(endpoints: DataFrame) -> DataFrame:
         F.coalesce(pick("lat", "dock"), pick("lat", "all")).alias("lat"),
         F.coalesce(pick("lng", "dock"), pick("lng", "all")).alias("lng"),
     )
-    out = profile.join(named, "source_id", "left").join(position, "source_id", "left")
+    out = profile.join(position, "source_id", "left")
     return out.select(
         "source_id",
         "system",
-        "station_name",
+        F.col("latest.station_name").alias("station_name"),
         "first_seen",
         "last_seen",
         F.col("endpoint_events").cast("long").alias("endpoint_events"),
         "lat",
         "lng",
         classify_area(F.col("source_id"), F.col("system"), F.col("lng")).alias("area"),
-        flag_public(F.col("station_name")).alias("is_public"),
+        flag_public(F.col("latest.station_name")).alias("is_public"),
     )
 
 
@@ -234,38 +238,45 @@ def station_chains(placeable: DataFrame, links: DataFrame) -> DataFrame:
 
     Each ID points at its predecessor; every round replaces the pointer by the
     pointer's pointer and adds up the hops, so a chain of any length is resolved
-    in about log2(length) rounds of small self-joins. Each round is checkpointed
-    to keep the plan short. Links run forward in time, so there are no cycles;
-    more rounds than log2(#IDs) + 2 would prove a cycle and raise.
+    in about log2(length) rounds of small self-joins, each checkpointed to keep
+    the plan short. ``done`` marks IDs whose pointer already reached their root.
+    Links run forward in time, so there are no cycles; as n IDs need at most
+    log2(n) + 1 rounds, more than 64 rounds would prove a cycle and raise.
     """
-    ids = placeable.select("source_id")
     parent = links.select(F.col("succ_id").alias("source_id"), F.col("pred_id").alias("anc"))
+    successors = parent.select(F.col("source_id").alias("__succ"))
     nodes = (
-        ids.join(parent, "source_id", "left")
+        placeable.select("source_id")
+        .join(parent, "source_id", "left")
         .select(
             "source_id",
             F.coalesce(F.col("anc"), F.col("source_id")).alias("anc"),
             F.when(F.col("anc").isNull(), 0).otherwise(1).cast("long").alias("hops"),
         )
-        .checkpoint(eager=True)
     )
-    n_ids = nodes.count()
-    max_rounds = int(math.ceil(math.log2(max(n_ids, 2)))) + 2
-    for _ in range(max_rounds + 1):
-        up = nodes.select(
-            F.col("source_id").alias("p_id"), F.col("anc").alias("p_anc"), F.col("hops").alias("p_hops")
-        )
-        stepped = nodes.join(up, F.col("anc") == F.col("p_id"), "left")
-        pending = stepped.where(F.col("p_hops") > 0).limit(1).count()
-        if pending == 0:
+    # an ID is done once its pointer is a root: an ID that succeeds nothing
+    nodes = nodes.join(successors, F.col("anc") == F.col("__succ"), "left").select(
+        "source_id", "anc", "hops", F.col("__succ").isNull().alias("done")
+    ).checkpoint(eager=True)
+    for _ in range(65):
+        if nodes.where(~F.col("done")).limit(1).count() == 0:
             return nodes.select(
                 F.col("anc").alias("root_id"), "source_id", (F.col("hops") + 1).cast("int").alias("version_no")
             )
-        nodes = stepped.select(
-            "source_id",
-            F.when(F.col("p_hops") > 0, F.col("p_anc")).otherwise(F.col("anc")).alias("anc"),
-            (F.col("hops") + F.coalesce(F.col("p_hops"), F.lit(0))).alias("hops"),
-        ).checkpoint(eager=True)
+        up = nodes.select(
+            F.col("source_id").alias("p_id"), F.col("anc").alias("p_anc"), F.col("hops").alias("p_hops"),
+            F.col("done").alias("p_done"),
+        )
+        nodes = (
+            nodes.join(up, F.col("anc") == F.col("p_id"), "left")
+            .select(
+                "source_id",
+                F.when(F.col("done"), F.col("anc")).otherwise(F.col("p_anc")).alias("anc"),
+                F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("p_hops")).alias("hops"),
+                (F.col("done") | F.col("p_done")).alias("done"),
+            )
+            .checkpoint(eager=True)
+        )
     raise ValueError("station links form a cycle; succession must run forward in time")
 
 

@@ -81,16 +81,14 @@ class Warehouse:
 
         Only file listings are read, never file contents.
         """
-        parts = [CODE_VERSION]
-        for name in TRIP_INPUTS:
-            listing = (
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .load(f"{self.raw_dir}/{name}.parquet")
-                .select("path", "length", "modificationTime")
-                .collect()
-            )
-            parts += sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing)
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load([f"{self.raw_dir}/{name}.parquet" for name in TRIP_INPUTS])
+            .select("path", "length", "modificationTime")
+            .collect()
+        )
+        parts = [CODE_VERSION] + sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing)
         return hashlib.sha1("\n".join(parts).encode()).hexdigest()
 
     def _logged_build(self, fp: str) -> str | None:
@@ -116,8 +114,11 @@ class Warehouse:
         _CURRENT[key] = (fp, build_id)
 
     # ---- build -------------------------------------------------------------
-    def build(self, fp: str | None = None) -> dict[str, int]:
-        """Build every model in order into a new build folder, then log it as current."""
+    def build(self, fp: str | None = None, count: bool = False) -> dict[str, int]:
+        """Build every model in order into a new build folder, then log it as current.
+
+        With ``count``, returns each model's row count (read from the stored tables).
+        """
         fp = fp or self.fingerprint()
         spark = self.spark
         build_id = new_run_id()
@@ -138,7 +139,7 @@ class Warehouse:
         save_table(weather.dim_date(spark, load_table(spark, p("stg_weather"))), p("dim_date"))
         dim = load_table(spark, p("dim_station"))
         save_table(fact_ops.fct_trips(stg, dim), p("fct_trips"))
-        counts = {name: load_table(spark, p(name)).count() for name in MODELS}
+        counts = {name: load_table(spark, p(name)).count() for name in MODELS} if count else {}
         finished = spark.createDataFrame(
             [(build_id, fp, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUILD_LOG_SCHEMA
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockline.functions import EARTH_RADIUS_M, haversine, round_half_away
+from dockline.functions import EARTH_RADIUS_M, epoch_seconds, haversine, round_half_away
 from dockline.operators.medians import median_from_counts
 
 # Area rules, first match wins (case matters): ID prefixes, then legacy docks west of the line.
@@ -153,6 +153,10 @@ def placeable_stations(sources: DataFrame, min_events: int = 10) -> DataFrame:
     return sources.where((F.col("endpoint_events") >= min_events) & F.col("lat").isNotNull())
 
 
+def _seconds(ts: Column) -> Column:
+    return epoch_seconds(ts)
+
+
 def succession_candidates(
     placeable: DataFrame,
     max_gap_days: int = 60,
@@ -164,11 +168,14 @@ def succession_candidates(
 
     succ first appears after pred was last seen and within ``max_gap_days`` of it
     (exact timestamps), inside the ``box_lat`` x ``box_lng`` degree box and within
-    ``max_m`` metres. The band condition is turned into an equi-join on grid
-    cells the size of the box: any qualifying pair lies in the same or an
-    adjacent cell, so only the successor side is replicated to its 3 x 3
-    neighbourhood and no pair is produced twice.
+    ``max_m`` metres. The band conditions become one equi-join: on grid cells the
+    size of the box (a qualifying pair lies in the same or an adjacent cell) and
+    on time buckets ``max_gap_days`` long (succ's first sighting falls in pred's
+    last-sighting bucket or the next). Only the successor is replicated to its
+    3 x 3 cells and only the predecessor to its two buckets, so IDs meet only
+    when near in space and in time, and no pair is produced twice.
     """
+    window_s = max_gap_days * 86400
     cell_lat = F.floor(F.col("lat") / box_lat)
     cell_lng = F.floor(F.col("lng") / box_lng)
     pred = placeable.select(
@@ -178,7 +185,8 @@ def succession_candidates(
         F.col("last_seen").alias("a_last"),
         cell_lat.alias("cell_lat"),
         cell_lng.alias("cell_lng"),
-    )
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("__dt"),
+    ).select("*", (F.floor(_seconds(F.col("a_last")) / window_s) + F.col("__dt")).alias("t_bucket"))
     shifts = F.array(F.lit(-1), F.lit(0), F.lit(1))
     succ = (
         placeable.select(
@@ -195,9 +203,10 @@ def succession_candidates(
             "succ_id", "b_lat", "b_lng", "b_first",
             (F.col("b_cell_lat") + F.col("dy")).alias("cell_lat"),
             (F.col("b_cell_lng") + F.col("dx")).alias("cell_lng"),
+            F.floor(_seconds(F.col("b_first")) / window_s).alias("t_bucket"),
         )
     )
-    pairs = pred.join(succ, ["cell_lat", "cell_lng"], "inner")
+    pairs = pred.join(succ, ["cell_lat", "cell_lng", "t_bucket"], "inner")
     distance = haversine(F.col("a_lat"), F.col("a_lng"), F.col("b_lat"), F.col("b_lng"), EARTH_RADIUS_M)
     within = (
         (F.col("b_first") > F.col("a_last"))

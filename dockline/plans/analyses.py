@@ -22,15 +22,15 @@ from dockline.plans.reports import (
 def station_hourly_net_flow(fact: DataFrame) -> DataFrame:
     """Weekday departures, arrivals and net flow per average weekday, per station and start hour."""
     weekday = valid_trips(fact).where(F.weekday("started_at") <= 4)
-    days = weekday.agg(F.count_distinct("date_key").cast("double").alias("d"))
+    days = weekday.agg(F.count_distinct("date_key").cast("double")).scalar()
     flows = (
         station_roles(weekday.select(F.hour("started_at").cast("long").alias("hour"), "start_station_key", "end_station_key"))
         .groupBy("station_key", "hour")
         .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
     )
-    return flows.crossJoin(days).select(
+    return flows.select(
         "station_key", "hour", "departures", "arrivals",
-        ((F.col("arrivals") - F.col("departures")) / F.col("d")).alias("net_per_weekday"),
+        ((F.col("arrivals") - F.col("departures")) / days).alias("net_per_weekday"),
     )
 
 

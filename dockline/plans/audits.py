@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 def audit_trip_grain(stg: DataFrame, fact: DataFrame) -> DataFrame:
     """Staged rows, fact rows and trip IDs that repeat in the fact (null counted as a value)."""
-    staged = stg.agg(F.count(F.lit(1)).cast("long").alias("staged_rows"))
-    facts = fact.agg(F.count(F.lit(1)).cast("long").alias("fact_rows"))
-    dups = (
-        fact.groupBy("trip_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).cast("long").alias("duplicate_trip_ids"))
+    staged = stg.agg(F.count(F.lit(1)).cast("long")).scalar()
+    dups = fact.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1).cast("long")).scalar()
+    return fact.agg(
+        staged.alias("staged_rows"), F.count(F.lit(1)).cast("long").alias("fact_rows"), dups.alias("duplicate_trip_ids")
     )
-    return staged.crossJoin(facts).crossJoin(dups)
 
 
 def audit_unflagged_misses(fact: DataFrame) -> DataFrame:
@@ -29,11 +26,23 @@ def audit_unflagged_misses(fact: DataFrame) -> DataFrame:
 
 
 def audit_version_overlap(dim: DataFrame) -> DataFrame:
-    """Pairs of versions of one station whose half-open validity intervals overlap."""
-    a = dim.select("station_key", F.col("station_sk").alias("sk_a"), F.col("valid_from").alias("a_from"),
-                   F.col("valid_to").alias("a_to"))
-    b = dim.select(F.col("station_key").alias("b_key"), F.col("station_sk").alias("sk_b"),
-                   F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"))
+    """Pairs of versions of one station whose half-open validity intervals overlap.
+
+    Stations are first screened in one pass: sorted by start, a version overlaps
+    an earlier one exactly when it starts before the latest end seen so far.
+    Only stations that fail the screen are paired up, so a correct dimension
+    produces no pairs at all.
+    """
+    earlier = Window.partitionBy("station_key").orderBy("valid_from", "station_sk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    screened = dim.withColumn("__latest_end", F.max("valid_to").over(earlier))
+    flagged = screened.where(F.col("valid_from") < F.col("__latest_end")).select("station_key").distinct()
+    suspects = dim.join(flagged, "station_key", "left_semi")
+    a = suspects.select("station_key", F.col("station_sk").alias("sk_a"), F.col("valid_from").alias("a_from"),
+                        F.col("valid_to").alias("a_to"))
+    b = suspects.select(F.col("station_key").alias("b_key"), F.col("station_sk").alias("sk_b"),
+                        F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"))
     return a.join(
         b,
         (F.col("station_key") == F.col("b_key"))

@@ -127,8 +127,10 @@ def like_for_like_growth(fact: DataFrame, dim: DataFrame) -> DataFrame:
             F.count_if(F.col("in_cohort")).alias("same_stations"),
         )
     )
-    n_cohort = cohort.agg(F.count(F.lit(1)).cast("long").alias("n_same_stations"))
-    indexed = index_to_first(yearly.crossJoin(n_cohort), "year", ["all_trips", "jersey_city", "same_stations"])
+    n_cohort = cohort.agg(F.count(F.lit(1)).cast("long")).scalar()
+    indexed = index_to_first(
+        yearly.withColumn("n_same_stations", n_cohort), "year", ["all_trips", "jersey_city", "same_stations"]
+    )
     return indexed.select(
         "year",
         F.col("all_trips").cast("long"),
@@ -262,7 +264,7 @@ def latest_public_stations(dim: DataFrame, areas: tuple[str, ...] | None = None)
 def commuter_flows(fact: DataFrame, dim: DataFrame, k: int = 6) -> DataFrame:
     """Stations that fill or drain most on an average weekday morning (top ``k`` each way)."""
     peak = peak_trips(fact)
-    days = peak.agg(F.count_distinct("date_key").cast("double").alias("d"))
+    days = peak.agg(F.count_distinct("date_key").cast("double")).scalar()
     flows = (
         station_roles(peak.select("date_key", "start_station_key", "end_station_key"))
         .groupBy("station_key")
@@ -278,10 +280,10 @@ def commuter_flows(fact: DataFrame, dim: DataFrame, k: int = 6) -> DataFrame:
             )
         ),
     )
-    top = ranked.where(F.col("__rank") <= k).crossJoin(days)
+    top = ranked.where(F.col("__rank") <= k)
 
     def per_day(c: Column) -> Column:
-        return clear_negative_zero(round_half_away(c / F.col("d"), 1))
+        return clear_negative_zero(round_half_away(c / days, 1))
 
     return top.select(
         "station_key",

@@ -264,6 +264,17 @@ def area_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.area_flows(Warehouse(spark, raw_dir).fct_trips())
 
 
+def station_version_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid departures and arrivals per station version."""
+    wh = Warehouse(spark, raw_dir)
+    return analyses.station_version_trips(wh.fct_trips(), wh.dim_station())
+
+
+def dockless_share_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly share of current-layout trips without a dock at one end, per bike type."""
+    return analyses.dockless_share_by_month(Warehouse(spark, raw_dir).stg_trips())
+
+
 # ---- approximate statistics ----------------------------------------------------------------
 
 

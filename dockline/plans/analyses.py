@@ -205,6 +205,45 @@ def area_flows(fact: DataFrame) -> DataFrame:
     return flows.select("year", "start_area", "end_area", "trips", (F.col("trips") / year_total).alias("share"))
 
 
+def station_version_trips(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Valid departures and arrivals per station version, beside its validity window.
+
+    Shows traffic handing over from one ID to the next when a dock is
+    renumbered or moved; versions without trips count 0.
+    """
+    ends = fact.where(is_valid_trip()).select(
+        F.inline(
+            F.array(
+                F.struct(F.col("start_station_sk").alias("station_sk"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+                F.struct(F.col("end_station_sk").alias("station_sk"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            )
+        )
+    )
+    counts = ends.groupBy("station_sk").agg(F.sum("dep").alias("dep"), F.sum("arr").alias("arr"))
+    return dim.join(counts, "station_sk", "left").select(
+        "station_sk", "station_key", "version_no", "source_id", "valid_from", "valid_to",
+        F.coalesce(F.col("dep"), F.lit(0)).cast("long").alias("departures"),
+        F.coalesce(F.col("arr"), F.lit(0)).cast("long").alias("arrivals"),
+    )
+
+
+def dockless_share_by_month(stg: DataFrame) -> DataFrame:
+    """Current-layout trips per start month and bike type with a start or finish away from any dock."""
+    current = stg.where(F.col("system") == "current")
+    no_start = F.col("start_station_source_id").isNull()
+    no_end = F.col("end_station_source_id").isNull()
+    monthly = current.groupBy(month_start(F.col("started_at")).alias("month_start"), "bike_type").agg(
+        F.count(F.lit(1)).cast("long").alias("trips"),
+        F.count_if(no_start).cast("long").alias("dockless_starts"),
+        F.count_if(no_end).cast("long").alias("dockless_ends"),
+        F.count_if(no_start | no_end).alias("__either"),
+    )
+    return monthly.select(
+        "month_start", "bike_type", "trips", "dockless_starts", "dockless_ends",
+        _pct(F.col("__either"), F.col("trips"), 1).alias("pct_dockless"),
+    )
+
+
 __all__ = [
     "station_hourly_net_flow",
     "weather_effect_by_area",

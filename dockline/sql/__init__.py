@@ -60,6 +60,26 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "stream_daily_trip_counts": ("stg_trips",),
     "stream_station_sightings": ("station_sources",),
     "upsert_fact_by_month": ("fct_trips",),
+    "station_version_trips": ("valid_trips", "dim_station"),
+    "dockless_share_by_month": ("stg_trips",),
+    "station_daily_flows": ("valid_trips",),
+    "od_matrix": ("valid_trips",),
+    "area_flows": ("valid_trips",),
+    "monthly_quality_flags": ("fct_trips",),
+    "duration_quality": ("stg_trips",),
+    "station_activity_span": ("valid_trips",),
+    "monthly_rider_mix": ("valid_trips",),
+    "unresolved_station_ids": ("stg_trips", "dim_station"),
+    "weather_effect_by_area": ("valid_trips", "dim_date"),
+    "republished_rides": (),
+    "merge_weather_fetches": (),
+    "flatten_weather_payloads": (),
+    "route_by_header": ("pending_archives",),
+    "land_trip_archives": ("route_by_header",),
+    "header_layout_audit": (),
+    "raw_cast_audit": (),
+    "rain_effect_regression": ("daily_trip_counts",),
+    "station_hourly_net_flow": ("valid_trips",),
 }
 
 

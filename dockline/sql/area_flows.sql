@@ -1,0 +1,4 @@
+select year, start_area, end_area, trips, trips / sum(trips) over (partition by year) as share from (
+    select year(started_at)::bigint as year, start_area, end_area, count(*)::bigint as trips
+    from valid_trips group by 1, 2, 3
+)

@@ -1,0 +1,9 @@
+select date_trunc('month', started_at)::date as month_start, bike_type,
+       count(*)::bigint as trips,
+       count(*) filter (where start_station_source_id is null)::bigint as dockless_starts,
+       count(*) filter (where end_station_source_id is null)::bigint as dockless_ends,
+       round(100.0 * count(*) filter (where start_station_source_id is null or end_station_source_id is null)
+             / count(*), 1)::double as pct_dockless
+from stg_trips
+where system = 'current'
+group by 1, 2

@@ -1,0 +1,8 @@
+select year(started_at)::bigint as year, system,
+       count(*)::bigint as trips,
+       count(*) filter (where duration_min is null)::bigint as null_duration,
+       count(*) filter (where duration_min < 0)::bigint as negative,
+       count(*) filter (where duration_min >= 0 and duration_min < 1)::bigint as under_1_min,
+       count(*) filter (where duration_min > 1440)::bigint as over_24_h
+from stg_trips
+group by 1, 2

@@ -1,0 +1,10 @@
+select date_trunc('month', date_key)::date as month_start, system,
+       count(*)::bigint as trips,
+       count(*) filter (where is_dockless)::bigint as dockless,
+       count(*) filter (where is_unresolved_station)::bigint as unresolved_station,
+       count(*) filter (where is_bad_duration)::bigint as bad_duration,
+       count(*) filter (where is_out_of_window)::bigint as out_of_window,
+       count(*) filter (where duration_min is null)::bigint as null_duration,
+       count(*) filter (where not is_dockless and not is_unresolved_station and not is_bad_duration)::bigint as valid
+from fct_trips
+group by 1, 2

@@ -1,0 +1,8 @@
+select date_trunc('month', date_key)::date as month_start,
+       count(*)::bigint as trips,
+       round(100.0 * count(*) filter (where rider_type = 'casual') / count(*), 1)::double as pct_casual,
+       round(100.0 * count(*) filter (where bike_type = 'electric') / count(*), 1)::double as pct_electric,
+       round(median(duration_min) filter (where bike_type = 'classic'), 1) as median_min_classic,
+       round(median(duration_min) filter (where bike_type = 'electric'), 1) as median_min_electric
+from valid_trips
+group by 1

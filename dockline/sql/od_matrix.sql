@@ -1,0 +1,4 @@
+select year(started_at)::bigint as year, start_station_key, end_station_key,
+       count(*)::bigint as trips, avg(duration_min) as avg_duration_min
+from valid_trips
+group by 1, 2, 3

@@ -1,0 +1,19 @@
+with used as (
+    select year, month, is_weekend, ln(trips) as y, case when precip_class = 'wet' then 1.0 else 0.0 end as x
+    from daily_trip_counts where precip_class in ('wet', 'dry')
+),
+centred as (
+    select year, month, is_weekend,
+           y - avg(y) over (partition by year, month, is_weekend) as dy,
+           x - avg(x) over (partition by year, month, is_weekend) as dx,
+           min(x) over (partition by year, month, is_weekend) < max(x) over (partition by year, month, is_weekend) as both_classes
+    from used
+),
+fit as (
+    select sum(dx * dy) / sum(dx * dx) filter (where both_classes) as b,
+           count(*)::bigint as days,
+           count(distinct (year, month, is_weekend)) filter (where both_classes)::bigint as cells
+    from centred
+)
+select case when cells > 0 then b end as b, case when cells > 0 then 100 * (exp(b) - 1) end as pct_change, days, cells
+from fit

@@ -1,0 +1,10 @@
+with days as (select distinct start_station_key as station_key, date_key from valid_trips),
+gaps as (
+    select station_key, date_key,
+           date_diff('day', lag(date_key) over (partition by station_key order by date_key), date_key) - 1 as gap
+    from days
+)
+select station_key, min(date_key) as first_active, max(date_key) as last_active, count(*)::bigint as active_days,
+       coalesce(max(gap), 0)::bigint as longest_dark
+from gaps
+group by station_key

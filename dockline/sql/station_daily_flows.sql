@@ -1,0 +1,6 @@
+select station_key, date_key, sum(dep)::bigint as departures, sum(arr)::bigint as arrivals from (
+    select start_station_key as station_key, date_key, 1 as dep, 0 as arr from valid_trips
+    union all
+    select end_station_key, date_key, 0, 1 from valid_trips
+) where station_key is not null
+group by 1, 2

@@ -1,0 +1,11 @@
+with weekday as (select * from valid_trips where isodow(started_at) <= 5),
+flows as (
+    select station_key, hour, sum(dep)::bigint as departures, sum(arr)::bigint as arrivals from (
+        select start_station_key as station_key, hour(started_at)::bigint as hour, 1 as dep, 0 as arr from weekday
+        union all
+        select end_station_key, hour(started_at)::bigint, 0, 1 from weekday
+    ) where station_key is not null group by 1, 2
+)
+select station_key, hour, departures, arrivals,
+       (arrivals - departures) / (select count(distinct date_key) from weekday)::double as net_per_weekday
+from flows

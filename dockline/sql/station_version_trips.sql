@@ -1,0 +1,5 @@
+select s.station_sk, s.station_key, s.version_no, s.source_id, s.valid_from, s.valid_to,
+       coalesce(d.n, 0)::bigint as departures, coalesce(a.n, 0)::bigint as arrivals
+from dim_station s
+left join (select start_station_sk as sk, count(*) as n from valid_trips group by 1) d on d.sk = s.station_sk
+left join (select end_station_sk as sk, count(*) as n from valid_trips group by 1) a on a.sk = s.station_sk

@@ -1,0 +1,16 @@
+with ends as (
+    select started_at, start_station_source_id as source_id from stg_trips where start_station_source_id is not null
+    union all
+    select started_at, end_station_source_id from stg_trips where end_station_source_id is not null
+),
+missed as (
+    select e.source_id from ends e
+    where not exists (select 1 from dim_station d
+                      where d.source_id = e.source_id and d.valid_from <= e.started_at and e.started_at < d.valid_to)
+)
+select m.source_id, count(*)::bigint as unresolved_ends,
+       m.source_id in (select source_id from dim_station) as in_dimension,
+       case when m.source_id in (select source_id from dim_station) then 'outside validity'
+            else 'too rare or unplaced' end as reason
+from missed m
+group by m.source_id

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockline.functions import month_start, round_half_away
 from dockline.operators.fact import is_valid_trip, valid_trips
 from dockline.plans.reports import (
-    _bike_medians,
+    bike_type_medians,
     _pct,
     activity_gaps,
     active_days,
@@ -89,7 +89,7 @@ def monthly_rider_mix(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("rider_type") == "casual").alias("__casual"),
         F.count_if(F.col("bike_type") == "electric").alias("__electric"),
     )
-    minutes = _bike_medians(trips, ["month_start"], "duration_min", None, "median_min", 1)
+    minutes = bike_type_medians(trips, ["month_start"], {"median_min": (F.col("duration_min"), 1)})
     return mix.join(minutes, "month_start", "left").select(
         "month_start",
         "trips",

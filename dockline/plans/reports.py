@@ -332,12 +332,26 @@ def station_outages(fact: DataFrame, dim: DataFrame, min_days: int = 14) -> Data
 # ---- rider mix -------------------------------------------------------------------------------
 
 
-def _bike_medians(trips: DataFrame, keys: list[str], value: str, cond: Column | None, name: str, places: int) -> DataFrame:
-    src = trips if cond is None else trips.where(cond)
-    med = exact_median(src, [*keys, "bike_type"], F.col(value), "m")
+def bike_type_medians(trips: DataFrame, keys: list[str], measures: dict[str, tuple[Column, int]]) -> DataFrame:
+    """Interpolated medians per ``keys`` and bike type for several measures in one histogram pass.
+
+    ``measures`` maps an output prefix to (value column, decimals); a null value
+    is left out of its measure, so a filter is expressed as a null. Output
+    columns are ``<prefix>_classic`` and ``<prefix>_electric``.
+    """
+    tagged = trips.select(
+        *keys,
+        "bike_type",
+        F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("v")) for name, (value, _) in measures.items()])),
+    )
+    med = exact_median(tagged, [*keys, "bike_type", "measure"], F.col("v"), "m")
+
+    def pick(name: str, bike: str, places: int) -> Column:
+        hit = (F.col("measure") == name) & (F.col("bike_type") == bike)
+        return round_half_away(F.max(F.when(hit, F.col("m"))), places).alias(f"{name}_{bike}")
+
     return med.groupBy(*keys).agg(
-        round_half_away(F.max(F.when(F.col("bike_type") == "classic", F.col("m"))), places).alias(f"{name}_classic"),
-        round_half_away(F.max(F.when(F.col("bike_type") == "electric", F.col("m"))), places).alias(f"{name}_electric"),
+        *[pick(name, bike, places) for name, (_, places) in measures.items() for bike in ("classic", "electric")]
     )
 
 
@@ -356,11 +370,16 @@ def rider_mix(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("rider_type") == "casual").alias("__casual"),
         F.count_if(F.col("bike_type") == "electric").alias("__electric"),
     )
-    minutes = _bike_medians(trips, ["year"], "duration_min", None, "median_min", 1)
-    km = _bike_medians(trips, ["year"], "dock_distance_km", ~F.col("is_round_trip"), "median_km", 2)
+    medians = bike_type_medians(
+        trips,
+        ["year"],
+        {
+            "median_min": (F.col("duration_min"), 1),
+            "median_km": (F.when(~F.col("is_round_trip"), F.col("dock_distance_km")), 2),
+        },
+    )
     return (
-        mix.join(minutes, "year", "left")
-        .join(km, "year", "left")
+        mix.join(medians, "year", "left")
         .select(
             "year",
             "trips",

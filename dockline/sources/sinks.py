@@ -36,3 +36,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", "")
         .csv(path)
     )
+
+
+def ordered_head(df: DataFrame, order: list, n: int = 15) -> DataFrame:
+    """The first ``n`` rows of a report in the given order, as a preview."""
+    return df.orderBy(*order).limit(n)

@@ -53,8 +53,3 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}")
     return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
-
-
-def legacy_column(header_field: str) -> str:
-    """Column name of a legacy CSV field in the landed table (spaces become underscores)."""
-    return header_field.replace(" ", "_")

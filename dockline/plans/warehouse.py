@@ -138,7 +138,8 @@ class Warehouse:
         save_table(identity.dim_station(chains, sources, links), p("dim_station"))
         save_table(weather.dim_date(spark, load_table(spark, p("stg_weather"))), p("dim_date"))
         dim = load_table(spark, p("dim_station"))
-        save_table(fact_ops.fct_trips(stg, dim), p("fct_trips"))
+        # files sorted by start date keep row-group statistics tight, so date-bounded reports skip row groups
+        save_table(fact_ops.fct_trips(stg, dim).sortWithinPartitions("date_key"), p("fct_trips"))
         counts = {name: load_table(spark, p(name)).count() for name in MODELS} if count else {}
         finished = spark.createDataFrame(
             [(build_id, fp, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUILD_LOG_SCHEMA

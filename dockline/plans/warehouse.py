@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,10 +125,25 @@ class Warehouse:
         build_id = new_run_id()
         self._build_dir = f"{self.folder}/builds/{build_id}"
         p = self.path
-        save_table(staging.stg_trips(self.raw("legacy_rides"), self.raw("current_rides")), p("stg_trips"))
-        landed = weather.land_weather(self.raw("weather_payloads"))
-        save_table(weather.stg_weather(landed), p("stg_weather"))
-        stg = load_table(spark, p("stg_trips"))
+
+        # independent first steps run as concurrent jobs, so small stages share the cores
+        def legacy() -> None:
+            staged = staging.stage_legacy_trips(self.raw("legacy_rides"))
+            save_table(staged.drop("system"), f"{p('stg_trips')}/system=legacy")
+
+        def current() -> None:
+            staged = staging.stage_current_trips(self.raw("current_rides"))
+            save_table(staged.drop("system"), f"{p('stg_trips')}/system=current")
+
+        def calendar() -> None:
+            landed = weather.land_weather(self.raw("weather_payloads"))
+            save_table(weather.stg_weather(landed), p("stg_weather"))
+            save_table(weather.dim_date(spark, load_table(spark, p("stg_weather"))), p("dim_date"))
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for done in [pool.submit(legacy), pool.submit(current), pool.submit(calendar)]:
+                done.result()
+        stg = self.table("stg_trips")
         save_table(identity.station_sources(identity.trip_endpoints(stg)), p("station_sources"))
         sources = load_table(spark, p("station_sources"))
         placeable = identity.placeable_stations(sources)
@@ -136,11 +152,10 @@ class Warehouse:
         save_table(identity.station_chains(placeable, links), p("station_chains"))
         chains = load_table(spark, p("station_chains"))
         save_table(identity.dim_station(chains, sources, links), p("dim_station"))
-        save_table(weather.dim_date(spark, load_table(spark, p("stg_weather"))), p("dim_date"))
         dim = load_table(spark, p("dim_station"))
         # files sorted by start date keep row-group statistics tight, so date-bounded reports skip row groups
         save_table(fact_ops.fct_trips(stg, dim).sortWithinPartitions("date_key"), p("fct_trips"))
-        counts = {name: load_table(spark, p(name)).count() for name in MODELS} if count else {}
+        counts = {name: self.table(name).count() for name in MODELS} if count else {}
         finished = spark.createDataFrame(
             [(build_id, fp, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUILD_LOG_SCHEMA
         )
@@ -153,7 +168,11 @@ class Warehouse:
         """A stored model or identity part of the current build, building first if needed."""
         if name not in MODELS + IDENTITY_PARTS:
             raise ValueError(f"unknown warehouse table {name!r}")
-        return load_table(self.spark, self.path(name))
+        table = load_table(self.spark, self.path(name))
+        if name == "stg_trips":
+            # stored in one folder per layout; the layout comes back as the partition column
+            return table.select(*staging.STAGED_COLUMNS)
+        return table
 
     def stg_trips(self) -> DataFrame:
         return self.table("stg_trips")

@@ -112,26 +112,32 @@ def dim_station(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def station_lineage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each physical station's source IDs in version order and its latest name."""
     return audits.station_lineage(Warehouse(spark, raw_dir).dim_station())
 
 
 def station_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of the New Jersey stations whose identity changed."""
     return reports.station_history(Warehouse(spark, raw_dir).dim_station())
 
 
 def station_renames(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each change of name between consecutive versions of a station."""
     return audits.station_renames(Warehouse(spark, raw_dir).dim_station())
 
 
 def audit_version_overlap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Versions of one station whose validity intervals overlap (none in a correct build)."""
     return audits.audit_version_overlap(Warehouse(spark, raw_dir).dim_station())
 
 
 def audit_name_agreement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many legacy-to-current successions kept their station name."""
     return audits.audit_name_agreement(Warehouse(spark, raw_dir).dim_station())
 
 
 def continuous_cohort(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Jersey City stations open by January 2019 and still running in December 2024."""
     return reports.continuous_cohort(Warehouse(spark, raw_dir).dim_station())
 
 
@@ -144,123 +150,150 @@ def fct_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per source layout: staged and fact rows and what each quality flag marks."""
     wh = Warehouse(spark, raw_dir)
     return reports.reconciliation(wh.stg_trips(), wh.fct_trips())
 
 
 def audit_trip_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged and fact row counts and repeated trip IDs."""
     wh = Warehouse(spark, raw_dir)
     return audits.audit_trip_grain(wh.stg_trips(), wh.fct_trips())
 
 
 def audit_unflagged_misses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trips without a start version and without a flag explaining it."""
     return audits.audit_unflagged_misses(Warehouse(spark, raw_dir).fct_trips())
 
 
 def like_for_like_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly valid trips three ways, with indices on the first year."""
     wh = Warehouse(spark, raw_dir)
     return reports.like_for_like_growth(wh.fct_trips(), wh.dim_station())
 
 
 def growth_indices_long(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The growth indices in long form with chart labels."""
     return dashboard.growth_indices_long(like_for_like_growth(spark, raw_dir))
 
 
 def daily_trip_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid trips per calendar day with the day's weather."""
     wh = Warehouse(spark, raw_dir)
     return reports.daily_trip_counts(wh.fct_trips(), wh.dim_date())
 
 
 def matched_weather_cells(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Wet and dry days matched within year, month and weekday class."""
     return reports.matched_weather_cells(daily_trip_counts(spark, raw_dir))
 
 
 def temperature_bins(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dry-day ridership against its month, by 5 degree band of maximum temperature."""
     return reports.temperature_bins(daily_trip_counts(spark, raw_dir))
 
 
 def weather_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rain effect, then one row per temperature band."""
     return reports.weather_effect(daily_trip_counts(spark, raw_dir))
 
 
 def weather_effect_by_area(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The matched rain effect per start area."""
     wh = Warehouse(spark, raw_dir)
     return analyses.weather_effect_by_area(wh.fct_trips(), wh.dim_date())
 
 
 def rain_effect_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rain effect as a fixed-effects regression slope."""
     return analyses.rain_effect_regression(daily_trip_counts(spark, raw_dir))
 
 
 def commuter_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New Jersey stations that fill or drain most on weekday mornings."""
     wh = Warehouse(spark, raw_dir)
     return reports.commuter_flows(wh.fct_trips(), wh.dim_station())
 
 
 def station_outages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gaps of 14 or more days without departures at New Jersey stations."""
     wh = Warehouse(spark, raw_dir)
     return reports.station_outages(wh.fct_trips(), wh.dim_station())
 
 
 def rider_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly rider and bike mix with median minutes and km per bike type."""
     return reports.rider_mix(Warehouse(spark, raw_dir).fct_trips())
 
 
 def monthly_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly valid trips, Jersey City trips, casual share and trip-weighted weather."""
     wh = Warehouse(spark, raw_dir)
     return dashboard.monthly_trips(wh.fct_trips(), wh.dim_date())
 
 
 def hourly_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trips by year, day type and start hour, with trips per observed day."""
     wh = Warehouse(spark, raw_dir)
     return dashboard.hourly_profile(wh.fct_trips(), wh.dim_date())
 
 
 def station_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest version of every placed station with all-time and 2024 departures."""
     wh = Warehouse(spark, raw_dir)
     return dashboard.station_totals(wh.fct_trips(), wh.dim_station())
 
 
 def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The dashboard's headline figures in one row."""
     return dashboard.headline_kpis(
         like_for_like_growth(spark, raw_dir), station_totals(spark, raw_dir), monthly_trips(spark, raw_dir)
     )
 
 
 def station_hourly_net_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekday net flow per station and start hour, per average weekday."""
     return analyses.station_hourly_net_flow(Warehouse(spark, raw_dir).fct_trips())
 
 
 def monthly_rider_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly rider and bike mix with median minutes per bike type."""
     return analyses.monthly_rider_mix(Warehouse(spark, raw_dir).fct_trips())
 
 
 def station_activity_span(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each station's first and last active day, active days and longest gap."""
     return analyses.station_activity_span(Warehouse(spark, raw_dir).fct_trips())
 
 
 def duration_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bad durations by start year and layout."""
     return analyses.duration_quality(Warehouse(spark, raw_dir).stg_trips())
 
 
 def monthly_quality_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quality flag counts per start month and layout."""
     return analyses.monthly_quality_flags(Warehouse(spark, raw_dir).fct_trips())
 
 
 def unresolved_station_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Station IDs that trips carry but no version matched, with the reason."""
     wh = Warehouse(spark, raw_dir)
     return analyses.unresolved_station_ids(wh.stg_trips(), wh.dim_station())
 
 
 def station_daily_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid departures and arrivals per station and day."""
     return analyses.station_daily_flows(Warehouse(spark, raw_dir).fct_trips())
 
 
 def od_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly trips and mean duration per origin and destination station."""
     return analyses.od_matrix(Warehouse(spark, raw_dir).fct_trips())
 
 
 def area_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly trips between areas and each flow's share of the year."""
     return analyses.area_flows(Warehouse(spark, raw_dir).fct_trips())
 
 

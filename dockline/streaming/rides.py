@@ -45,11 +45,21 @@ def stream_table(spark: SparkSession, raw_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if "://" not in path and os.path.isfile(path):
+    if _is_file(path):
+        # a file stream reads folders: stream the input folder, restricted to this table's file
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(raw_dir)
     return reader.parquet(path)
 
 
+def _is_file(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    if "://" not in path:
+        return os.path.isfile(path)
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.get_file_info(inner).type == pafs.FileType.File
+
+
 def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.option("basePath", path).parquet(path)

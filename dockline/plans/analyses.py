@@ -190,7 +190,13 @@ def od_matrix(fact: DataFrame) -> DataFrame:
     return (
         valid_trips(fact)
         .groupBy(F.year("started_at").cast("long").alias("year"), "start_station_key", "end_station_key")
-        .agg(F.count(F.lit(1)).cast("long").alias("trips"), F.avg("duration_min").alias("avg_duration_min"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("trips"),
+            # durations carry two decimals: an exact decimal sum makes the mean independent of summation order
+            (F.sum(F.col("duration_min").cast("decimal(20,2)")).cast("double") / F.count("duration_min")).alias(
+                "avg_duration_min"
+            ),
+        )
     )
 
 

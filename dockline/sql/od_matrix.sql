@@ -1,4 +1,5 @@
 select year(started_at)::bigint as year, start_station_key, end_station_key,
-       count(*)::bigint as trips, avg(duration_min) as avg_duration_min
+       count(*)::bigint as trips,
+       sum(duration_min::decimal(20, 2))::double / count(duration_min) as avg_duration_min
 from valid_trips
 group by 1, 2, 3

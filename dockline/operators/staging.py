@@ -117,23 +117,6 @@ def preferred_copy_order(current_rides: DataFrame) -> list[Column]:
     ]
 
 
-def preferred_copy_struct(current_rides: DataFrame) -> Column:
-    """The preference order as one struct whose minimum per ride is the kept row.
-
-    Every raw column is inside, each behind a null flag so nulls sort last; a
-    grouped ``min`` of it is the form a streaming aggregation keeps in state.
-    """
-    rest = [c for c in current_rides.columns if c not in ("ride_id", "file_name")]
-    fields: list[Column] = [
-        own_month_rank(current_rides).alias("own_month_rank"),
-        F.col("file_name").isNull().alias("file_name__null"),
-        F.col("file_name"),
-    ]
-    for c in rest:
-        fields += [F.col(c).isNull().alias(f"{c}__null"), F.col(c)]
-    return F.struct(*fields)
-
-
 def keep_preferred_copies(current_rides: DataFrame) -> DataFrame:
     """One raw row per ride_id (all null ride_ids form one group): the preferred copy.
 

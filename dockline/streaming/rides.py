@@ -1,9 +1,10 @@
 """Staged rides, daily trip counts and station sighting profiles kept current from streamed ride files.
 
 The current layout republishes rides, so the kept copy of a ride can change
-when a later file arrives. A streaming aggregation keeps each ride's preferred
-copy in the state store (update mode emits the rides whose best copy was
-touched). A ``foreachBatch`` sink then writes, per micro-batch:
+when a later file arrives. A stateful operator keeps each ride's preferred
+copy in the state store and, per micro-batch, emits only the rides whose kept
+copy changed: the new row with sign +1 and the row it replaces with sign -1.
+A ``foreachBatch`` sink then writes, per micro-batch:
 
 * the changed kept rows to the staged change log (the staged table is the
   newest row per ride), and
@@ -24,6 +25,8 @@ from __future__ import annotations
 import os
 import time
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +96,11 @@ class RideStreams:
         newest = commits.groupBy("stream", "batch").agg(F.max_by("attempt", "written_ns").alias("attempt"))
         return newest.select(F.col("stream").alias("source"), F.col("batch").cast("long").alias("batch"), "attempt")
 
-    def _log(self, name: str, schema: str, pending=None, before: tuple[str, int] | None = None) -> DataFrame:
+    def _log(self, name: str, schema: str, pending=None) -> DataFrame:
         log = _read_parquet_or_empty(
             self.spark, self.path(name), schema + ", source string, batch long, attempt string"
         ).withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
         ok = self._attempts(pending)
-        if before is not None:
-            ok = ok.where(~((F.col("source") == before[0]) & (F.col("batch") >= before[1])))
         return log.join(ok, ["source", "batch", "attempt"], "left_semi")
 
     def _write(self, df: DataFrame, name: str, source: str, batch_id: int, attempt: str) -> None:
@@ -110,9 +111,9 @@ class RideStreams:
         marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
 
     # ---- the staged current table ------------------------------------------------------------
-    def kept_rows(self, before: int | None = None) -> DataFrame:
+    def kept_rows(self) -> DataFrame:
         """The kept raw row of every ride: its newest entry in the change log."""
-        log = self._log(STAGED_LOG, self._current_schema, before=None if before is None else ("current", before))
+        log = self._log(STAGED_LOG, self._current_schema)
         newest = log.groupBy("ride_id").agg(F.max_by(F.struct(*self._current_columns), "batch").alias("r"))
         return newest.select("r.*")
 
@@ -131,17 +132,15 @@ class RideStreams:
         )
         return daily, sightings
 
-    def _merge_current(self, best: DataFrame, batch_id: int) -> None:
+    def _merge_current(self, signed: DataFrame, batch_id: int) -> None:
         attempt = new_run_id()
-        changed = best.select("ride_id", *[F.col(f"k.{c}").alias(c) for c in self._current_columns if c != "ride_id"])
         # the batch's rows are used several times; a reliable checkpoint pins them once
-        changed = changed.select(*self._current_columns).checkpoint(eager=True)
-        replaced = self.kept_rows(before=batch_id).join(
-            changed.select(F.col("ride_id").alias("__rid")), F.col("ride_id").eqNullSafe(F.col("__rid")), "left_semi"
-        )
-        new_daily, new_sight = self._deltas(changed, staging.normalize_current, 1)
+        signed = signed.checkpoint(eager=True)
+        kept = signed.where(F.col("sign") == 1).select(*self._current_columns)
+        replaced = signed.where(F.col("sign") == -1).select(*self._current_columns)
+        new_daily, new_sight = self._deltas(kept, staging.normalize_current, 1)
         old_daily, old_sight = self._deltas(replaced, staging.normalize_current, -1)
-        self._write(changed, STAGED_LOG, "current", batch_id, attempt)
+        self._write(kept, STAGED_LOG, "current", batch_id, attempt)
         self._write(new_daily.unionByName(old_daily), DAILY_LOG, "current", batch_id, attempt)
         self._write(new_sight.unionByName(old_sight), SIGHTING_LOG, "current", batch_id, attempt)
         touched = new_sight.select("source_id").unionByName(old_sight.select("source_id"))
@@ -180,9 +179,9 @@ class RideStreams:
         )
         q1.awaitTermination()
         current = stream_table(spark, self.raw_dir, "current_rides", self.files_per_batch)
-        best = current.groupBy("ride_id").agg(F.min(staging.preferred_copy_struct(current)).alias("k"))
+        signed = kept_copy_changes(current)
         q2 = (
-            best.writeStream.outputMode("update")
+            signed.writeStream.outputMode("update")
             .foreachBatch(self._merge_current)
             .option("checkpointLocation", self.path("_checkpoints/current"))
             .trigger(availableNow=True)
@@ -223,6 +222,57 @@ class RideStreams:
         return newest.where(~F.col("p.deleted")).select("source_id", *[F.col(f"p.{c}").alias(c) for c in cols[:-1]])
 
 
+def kept_copy_changes(current: DataFrame) -> DataFrame:
+    """Per micro-batch, the rides whose kept copy changed: +1 for the new kept row, -1 for the old.
+
+    Each ride's kept raw row lives in the streaming state store, so finding the
+    copy a better one replaces needs no lookup in earlier output. The
+    preference order is the staging order: copy in its own start month (true,
+    false, unknown), then the smaller file name, then the text of the remaining
+    columns, nulls last. A copy that changes nothing (such as a verbatim repeat)
+    emits nothing.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    columns = current.columns
+    rest = [c for c in columns if c not in ("ride_id", "file_name")]
+    fields = [*columns, "__rank"]
+    state_schema = ", ".join(f"`{c}` string" for c in columns) + ", `__rank` int"
+    out_schema = "sign int, " + ", ".join(f"`{c}` string" for c in columns)
+
+    def text(v):
+        return None if v is None or (isinstance(v, float) and v != v) else v
+
+    def preference(row: dict) -> tuple:
+        key = [int(row["__rank"]), text(row["file_name"]) is None, text(row["file_name"]) or ""]
+        for c in rest:
+            v = text(row[c])
+            key += [v is None, v or ""]
+        return tuple(key)
+
+    def keep_best(key, batches, state):
+        previous = dict(zip(fields, state.get)) if state.exists else None
+        best = previous
+        best_key = preference(previous) if previous is not None else None
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                candidate = preference(row)
+                if best_key is None or candidate < best_key:
+                    best, best_key = row, candidate
+        if previous is not None and best_key == preference(previous):
+            return
+        state.update(tuple(text(best[f]) if f != "__rank" else int(best[f]) for f in fields))
+        out = [{"sign": 1, **{c: text(best[c]) for c in columns}}]
+        if previous is not None:
+            out.append({"sign": -1, **{c: previous[c] for c in columns}})
+        yield pd.DataFrame(out, columns=["sign", *columns])
+
+    ranked = current.withColumn("__rank", staging.own_month_rank(current).cast("int"))
+    return ranked.groupBy("ride_id").applyInPandasWithState(
+        keep_best, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def profiles_from_sightings(net: DataFrame) -> DataFrame:
     """Span, sighting count and latest name per station ID from net sighting counts."""
     profile = net.groupBy("source_id").agg(

@@ -10,14 +10,22 @@ def _blank_to_null(text: Column) -> Column:
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 
+def _strict(text: Column, type_name: str) -> Column:
+    # fails the job on a non-blank value that does not parse, whatever the session's ANSI setting
+    value = _blank_to_null(text)
+    parsed = value.try_cast(type_name)
+    failure = F.raise_error(F.concat(F.lit(f"not a valid {type_name}: '"), value, F.lit("'"))).cast(type_name)
+    return F.when(value.isNull(), F.lit(None).cast(type_name)).otherwise(F.coalesce(parsed, failure))
+
+
 def parse_timestamp(text: Column) -> Column:
     """Text to ``timestamp_ntz``; blank is null, anything else that does not parse fails the job."""
-    return _blank_to_null(text).cast("timestamp_ntz")
+    return _strict(text, "timestamp_ntz")
 
 
 def parse_double(text: Column) -> Column:
     """Text to double; blank is null, anything else that does not parse fails the job."""
-    return _blank_to_null(text).cast("double")
+    return _strict(text, "double")
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -83,3 +83,17 @@ def test_cast_audit_counts_blank_and_bad_values(spark):
     assert got["start_station_latitude"] == (2, 0, 0, 0)
     assert got["start_station_longitude"] == (2, 0, 0, 1)
     assert got["end_station_latitude"] == (2, 1, 0, 0)
+
+
+def test_malformed_values_fail_even_without_ansi_mode(spark):
+    rows = [legacy_trip("3", "S", A, "4", "T", B, "2019-02-30 08:00:00", "2019-01-02 08:10:00")]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            staging.stage_legacy_trips(legacy_df(spark, rows)).collect()
+        ok = [legacy_trip("3", "S", A, "4", "T", B, " 2019-01-02 08:00:00 ", "", bike="1")]
+        row = staging.stage_legacy_trips(legacy_df(spark, ok)).first()
+        assert row.started_at == dt.datetime(2019, 1, 2, 8, 0) and row.ended_at is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

@@ -101,7 +101,11 @@ class Warehouse:
         return row[0] if row else None
 
     def ensure_built(self) -> None:
-        """Use the newest finished build of these inputs and this code, or build one."""
+        """Use the newest finished build of these inputs and this code, or build one.
+
+        The input listing is checked once per session and folder; a session that
+        replaces input files while it runs should call :meth:`build` itself.
+        """
         key = (id(self.spark), self.folder)
         if key in _CURRENT:
             fp, build_id = _CURRENT[key]

@@ -87,7 +87,11 @@ def merge_actions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_merge(spark: SparkSession, fact_path: str, new_fact: DataFrame, actions: DataFrame) -> dict[str, int]:
-    """Rewrite only the start-month partitions of ``fact_path`` that hold a changed row."""
+    """Rewrite only the start-month partitions of ``fact_path`` that hold a changed row.
+
+    ``fact_path`` must be a table written earlier in the same run: months left
+    without rows are removed from it.
+    """
     changed = actions.where(F.col("action") != "same")
     months = [
         r[0]
@@ -105,12 +109,15 @@ def apply_merge(spark: SparkSession, fact_path: str, new_fact: DataFrame, action
         staged_write.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(fact_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    # months that lost every row are not rewritten by a dynamic overwrite; empty them explicitly
+    # A dynamic overwrite cannot empty a month that lost every row; that month's folder
+    # belongs to the table this run wrote, so it is removed directly.
     emptied = set(months) - {r[0] for r in staged_write.select(MONTH_PARTITION).distinct().collect()}
     if emptied:
-        keep = load_fact(spark, fact_path).where(~F.col(MONTH_PARTITION).isin(list(emptied)))
-        keep = keep.checkpoint(eager=True)
-        keep.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(fact_path)
+        from pyarrow import fs as pafs
+
+        filesystem, root = pafs.FileSystem.from_uri(fact_path if "://" in fact_path else f"file://{fact_path}")
+        for month in sorted(emptied):
+            filesystem.delete_dir(f"{root}/{MONTH_PARTITION}={month}")
     summary["partitions_rewritten"] = len(months)
     return summary
 

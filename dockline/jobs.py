@@ -204,6 +204,12 @@ def weather_effect_by_area(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.weather_effect_by_area(wh.fct_trips(), wh.dim_date())
 
 
+def weather_effect_by_hour_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The matched rain effect per start-hour band (morning peak, midday, evening peak, night)."""
+    wh = Warehouse(spark, raw_dir)
+    return analyses.weather_effect_by_hour_band(wh.fct_trips(), wh.dim_date())
+
+
 def rain_effect_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The rain effect as a fixed-effects regression slope."""
     return analyses.rain_effect_regression(daily_trip_counts(spark, raw_dir))

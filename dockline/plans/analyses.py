@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions import month_start, round_half_away
@@ -47,6 +47,37 @@ def weather_effect_by_area(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+# Start-hour bands of the day, as (label, first hour, last hour); other hours are 'night'.
+HOUR_BANDS = (("morning peak", 7, 9), ("midday", 10, 15), ("evening peak", 16, 19))
+
+
+def hour_band(hour: Column) -> Column:
+    band = F.lit("night")
+    for label, first, last in reversed(HOUR_BANDS):
+        band = F.when(hour.between(first, last), label).otherwise(band)
+    return band
+
+
+def weather_effect_by_hour_band(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The matched rain effect computed from each start-hour band's own daily counts.
+
+    Commuting peaks and leisure hours react to rain differently; each band's
+    daily valid trips are matched wet against dry within year, month and
+    weekday class, as for the whole day.
+    """
+    per_day = valid_trips(fact).groupBy(hour_band(F.hour("started_at")).alias("hour_band"), "date_key").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    daily = per_day.join(dim_date, "date_key", "inner").select(
+        "hour_band", "year", "month", "is_weekend", "precip_class", "trips"
+    )
+    cells = matched_weather_cells(daily, ("hour_band", "year", "month", "is_weekend"))
+    effect = matched_effect(cells, ("hour_band",))
+    return effect.select(
+        "hour_band", round_half_away(F.col("pct_change"), 1).alias("pct_change_in_trips"), "cells", "wet_days"
+    )
+
+
 def rain_effect_regression(daily: DataFrame) -> DataFrame:
     """OLS of ln(trips) on a wet-day dummy with one intercept per (year, month, weekday class).
 

@@ -80,6 +80,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "raw_cast_audit": (),
     "rain_effect_regression": ("daily_trip_counts",),
     "station_hourly_net_flow": ("valid_trips",),
+    "weather_effect_by_hour_band": ("valid_trips", "dim_date"),
 }
 
 

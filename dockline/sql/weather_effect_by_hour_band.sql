@@ -1,0 +1,22 @@
+with daily as (
+    select case when hour(t.started_at) between 7 and 9 then 'morning peak'
+                when hour(t.started_at) between 10 and 15 then 'midday'
+                when hour(t.started_at) between 16 and 19 then 'evening peak'
+                else 'night' end as hour_band,
+           d.year, d.month, d.is_weekend, d.precip_class, count(*) as trips
+    from valid_trips t join dim_date d using (date_key)
+    group by 1, t.date_key, d.year, d.month, d.is_weekend, d.precip_class
+),
+cells as (
+    select hour_band, year, month, is_weekend,
+           avg(ln(trips)) filter (where precip_class = 'wet') as wet_log,
+           avg(ln(trips)) filter (where precip_class = 'dry') as dry_log,
+           count(*) filter (where precip_class = 'wet') as n_wet,
+           count(*) filter (where precip_class = 'dry') as n_dry
+    from daily group by 1, 2, 3, 4
+    having count(*) filter (where precip_class = 'wet') > 0 and count(*) filter (where precip_class = 'dry') > 0
+)
+select hour_band,
+       round(100 * (exp(sum((wet_log - dry_log) * least(n_wet, n_dry)) / sum(least(n_wet, n_dry))) - 1), 1) as pct_change_in_trips,
+       count(*)::bigint as cells, sum(n_wet)::bigint as wet_days
+from cells group by hour_band

@@ -125,3 +125,11 @@ def test_rider_mix_medians_and_shares(spark):
     assert (r.trips, r.pct_casual, r.pct_electric) == (4, 25.0, 25.0)
     assert (r.median_min_classic, r.median_min_electric) == (6.0, 20.0)
     assert (r.median_km_classic, r.median_km_electric) == (2.0, 1.0)
+
+
+def test_hour_band_boundaries(spark):
+    hours = spark.createDataFrame([(h,) for h in range(24)], "h int")
+    got = {r.h: r.band for r in hours.select("h", analyses.hour_band(F.col("h")).alias("band")).collect()}
+    assert [got[h] for h in (6, 7, 9, 10, 15, 16, 19, 20, 0)] == [
+        "night", "morning peak", "morning peak", "midday", "midday", "evening peak", "evening peak", "night", "night"
+    ]

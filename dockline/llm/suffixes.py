@@ -116,9 +116,9 @@ def _sorted_groups(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
         if len(members):
             split(members, word[starts[order[members]] + depth].astype(np.uint64))
     # Blind tries: each round finds, for every open node, the first byte at which its strings differ.
-    members = tied()
+    members, strings = tied(), np.lib.stride_tricks.sliding_window_view(data, length)
     while len(members):
-        tails = data[starts[order[members]][:, None] + np.arange(shallow, length)]
+        tails = strings[starts[order[members]], shallow:]
         node = np.flatnonzero(np.r_[True, group[members][1:] != group[members][:-1]])
         of = np.repeat(np.arange(len(node)), np.diff(np.r_[node, len(members)]))
         differs = tails != tails[node][of]

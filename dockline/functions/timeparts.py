@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 def _blank_to_null(text: Column) -> Column:
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(" \t\n\r\f\v"))
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 

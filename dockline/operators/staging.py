@@ -226,7 +226,7 @@ def raw_cast_audit(table_name: str, raw: DataFrame) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for col_name, kind in CAST_CHECKS[table_name]:
-        text = F.trim(F.col(col_name))
+        text = F.trim(F.col(col_name), F.lit(" \t\n\r\f\v"))
         blank = F.col(col_name).isNotNull() & (text == "")
         bad = F.col(col_name).isNotNull() & (text != "") & ~_parses(text, kind)
         aggs += [

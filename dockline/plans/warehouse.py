@@ -17,6 +17,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def _code_version() -> str:
 
 
 CODE_VERSION = _code_version()
-_CURRENT: dict[tuple[int, str], tuple[str, str]] = {}
+_CURRENT: dict[str, tuple[str, str]] = {}
 
 
 def new_run_id() -> str:
@@ -95,28 +96,28 @@ class Warehouse:
     def _logged_build(self, fp: str) -> str | None:
         try:
             log = self.spark.read.parquet(f"{self.folder}/_builds")
-        except Exception:  # no build has finished in this folder yet
-            return None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no build has finished in this folder yet
         row = log.where(F.col("fingerprint") == fp).agg(F.max_by("build_id", "finished_at")).first()
         return row[0] if row else None
 
     def ensure_built(self) -> None:
         """Use the newest finished build of these inputs and this code, or build one.
 
-        The input listing is checked once per session and folder; a session that
-        replaces input files while it runs should call :meth:`build` itself.
+        The input files are listed on every call, so a changed input is never answered from
+        an old build.
         """
-        key = (id(self.spark), self.folder)
-        if key in _CURRENT:
-            fp, build_id = _CURRENT[key]
-        else:
-            fp = self.fingerprint()
+        fp = self.fingerprint()
+        known, build_id = _CURRENT.get(self.folder, (None, None))
+        if known != fp:
             build_id = self._logged_build(fp)
         if build_id is None:
             self.build(fp)
             return
         self._build_dir = f"{self.folder}/builds/{build_id}"
-        _CURRENT[key] = (fp, build_id)
+        _CURRENT[self.folder] = (fp, build_id)
 
     # ---- build -------------------------------------------------------------
     def build(self, fp: str | None = None, count: bool = False) -> dict[str, int]:
@@ -164,7 +165,7 @@ class Warehouse:
             [(build_id, fp, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUILD_LOG_SCHEMA
         )
         finished.coalesce(1).write.mode("append").parquet(f"{self.folder}/_builds")
-        _CURRENT[(id(spark), self.folder)] = (fp, build_id)
+        _CURRENT[self.folder] = (fp, build_id)
         return counts
 
     # ---- access ------------------------------------------------------------

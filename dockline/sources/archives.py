@@ -163,7 +163,7 @@ def landing_plan(archives: DataFrame, landed: DataFrame, years=DEFAULT_YEARS, pr
         "layout", layout_of(header_fields(F.col("__header")))
     )
     problems = checked.where(~F.col("ok") | F.col("layout").isNull()).select("month", "key", "n_csv_members", "layout")
-    bad = problems.limit(20).collect()
+    bad = problems.collect()  # at most one row per month to land
     if bad:
         detail = "; ".join(f"{r.key} ({r.n_csv_members} CSV members, layout {r.layout})" for r in bad)
         raise LandingError(f"refusing to land: {detail}")

@@ -25,7 +25,7 @@ def _column_name(field: str) -> str:
 
 def read_text_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Header CSV files as all-text columns plus the landed ``file_name``."""
-    df = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(paths)
+    df = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).option("escape", '"').csv(paths)
     renamed = df.select(*[F.col(f"`{c}`").alias(_column_name(c)) for c in df.columns])
     return renamed.withColumn("file_name", F.col("_metadata.file_name"))
 
@@ -35,13 +35,15 @@ def _csv_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(r.path for r in listing.collect())
 
 
-def _header_line(path: str, limit: int = 1 << 16) -> str:
-    """The first line of a file, read through Arrow's file systems (only the header bytes)."""
+def _header_line(path: str) -> str:
+    """The first line of a file, read through Arrow's file systems up to its end."""
     from pyarrow import fs as pafs
 
     filesystem, inner = pafs.FileSystem.from_uri(path)
     with filesystem.open_input_stream(inner) as stream:
-        head = stream.read(limit)
+        head = b""
+        while b"\n" not in head and (more := stream.read(1 << 16)):
+            head += more
     return head.split(b"\n", 1)[0].decode("utf-8-sig")
 
 

@@ -34,6 +34,9 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -24,34 +24,6 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "trip_endpoints": ("stg_trips",),
     "station_sources": ("trip_endpoints",),
     "placeable_stations": ("station_sources",),
-    "succession_candidates": ("placeable_stations",),
-    "station_links": ("succession_candidates",),
-    "station_chains": ("placeable_stations", "station_links"),
-    "dim_station": ("station_chains", "station_sources", "station_links"),
-    "fct_trips": ("stg_trips", "dim_station"),
-    "valid_trips": ("fct_trips",),
-    "reconciliation": ("stg_trips", "fct_trips"),
-    "continuous_cohort": ("dim_station",),
-    "like_for_like_growth": ("valid_trips", "continuous_cohort"),
-    "growth_indices_long": ("like_for_like_growth",),
-    "daily_trip_counts": ("valid_trips", "dim_date"),
-    "matched_weather_cells": ("daily_trip_counts",),
-    "temperature_bins": ("daily_trip_counts",),
-    "weather_effect": ("matched_weather_cells", "temperature_bins"),
-    "commuter_flows": ("valid_trips", "dim_station"),
-    "station_outages": ("valid_trips", "dim_station"),
-    "rider_mix": ("valid_trips",),
-    "monthly_trips": ("valid_trips", "dim_date"),
-    "hourly_profile": ("valid_trips", "dim_date"),
-    "station_totals": ("valid_trips", "dim_station"),
-    "headline_kpis": ("like_for_like_growth", "station_totals", "monthly_trips"),
-    "station_history": ("dim_station",),
-    "audit_trip_grain": ("stg_trips", "fct_trips"),
-    "audit_unflagged_misses": ("fct_trips",),
-    "audit_version_overlap": ("dim_station",),
-    "audit_name_agreement": ("dim_station",),
-    "station_lineage": ("dim_station",),
-    "station_renames": ("dim_station",),
     "select_archives": (),
     "pending_archives": ("select_archives",),
     "check_archive_members": ("pending_archives",),
@@ -59,18 +31,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "stream_stage_current_rides": ("stage_current_trips",),
     "stream_daily_trip_counts": ("stg_trips",),
     "stream_station_sightings": ("station_sources",),
-    "upsert_fact_by_month": ("fct_trips",),
-    "station_version_trips": ("valid_trips", "dim_station"),
     "dockless_share_by_month": ("stg_trips",),
-    "station_daily_flows": ("valid_trips",),
-    "od_matrix": ("valid_trips",),
-    "area_flows": ("valid_trips",),
-    "monthly_quality_flags": ("fct_trips",),
     "duration_quality": ("stg_trips",),
-    "station_activity_span": ("valid_trips",),
-    "monthly_rider_mix": ("valid_trips",),
-    "unresolved_station_ids": ("stg_trips", "dim_station"),
-    "weather_effect_by_area": ("valid_trips", "dim_date"),
     "republished_rides": (),
     "merge_weather_fetches": (),
     "flatten_weather_payloads": (),
@@ -78,9 +40,6 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "land_trip_archives": ("route_by_header",),
     "header_layout_audit": (),
     "raw_cast_audit": (),
-    "rain_effect_regression": ("daily_trip_counts",),
-    "station_hourly_net_flow": ("valid_trips",),
-    "weather_effect_by_hour_band": ("valid_trips", "dim_date"),
 }
 
 

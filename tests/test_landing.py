@@ -3,7 +3,7 @@
 import os
 
 from dockline.operators import staging
-from dockline.sources import landing
+from dockline.sources import landing, sinks
 from dockline.sources.tables import CURRENT_HEADER, LEGACY_HEADER
 
 
@@ -46,3 +46,11 @@ def test_reordered_and_missing_columns_align_by_name(spark, tmp_path):
     out = tmp_path / "tables"
     landing.tables_from_landing(spark, f"file://{root}", f"file://{out}")
     assert spark.read.parquet(f"file://{out}/current_rides.parquet").count() == 3
+
+
+def test_published_text_survives_a_round_trip(spark, tmp_path):
+    names = ["The \"Hub\", east", " edge spaces ", "plain", "tab\tinside"]
+    path = str(tmp_path / "names.csv")
+    sinks.export_csv(spark.createDataFrame([(n, "end") for n in names], "name string, last string"), path)
+    got = landing.read_text_csv(spark, path)
+    assert [(r["name"], r["last"]) for r in got.collect()] == [(n, "end") for n in names]

@@ -6,7 +6,7 @@ import os
 
 from dockline.operators import fact, identity, staging
 from dockline.plans.warehouse import Warehouse
-from tests.rides import identity_fixture
+from tests.rides import moving_docks
 
 NESTED = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
@@ -19,7 +19,7 @@ def _plan(df) -> str:
 
 
 def test_candidate_join_is_an_equi_join(spark):
-    legacy, current = identity_fixture(spark)
+    legacy, current = moving_docks(spark)
     stg = staging.stg_trips(legacy, current)
     placeable = identity.placeable_stations(identity.station_sources(identity.trip_endpoints(stg)))
     plan = _plan(identity.succession_candidates(placeable))
@@ -28,7 +28,7 @@ def test_candidate_join_is_an_equi_join(spark):
 
 
 def test_republished_copies_are_limited_before_the_shuffle(spark):
-    _, current = identity_fixture(spark)
+    _, current = moving_docks(spark)
     plan = _plan(staging.stage_current_trips(current))
     assert "WindowGroupLimit" in plan
     first_limit = plan.index("WindowGroupLimit")
@@ -36,7 +36,7 @@ def test_republished_copies_are_limited_before_the_shuffle(spark):
 
 
 def test_fact_lookups_broadcast_the_stored_dimension(spark, tmp_path):
-    legacy, current = identity_fixture(spark)
+    legacy, current = moving_docks(spark)
     folder = str(tmp_path / "raw")
     legacy.write.parquet(f"{folder}/legacy_rides.parquet")
     current.write.parquet(f"{folder}/current_rides.parquet")
@@ -66,3 +66,18 @@ def test_builds_are_reused_and_never_overwritten(spark, data_dir, tmp_path):
     assert rebuilt.build_dir != first.build_dir
     assert os.path.isdir(first.build_dir) and os.path.isdir(rebuilt.build_dir)
     assert Warehouse(spark, raw, folder=folder).build_dir == rebuilt.build_dir
+
+
+def test_changed_input_is_built_anew_within_a_session(spark, tmp_path):
+    legacy, current = moving_docks(spark)
+    raw = str(tmp_path / "raw")
+    weather = "payload_id long, fetched_at timestamp, latitude double, longitude double, timezone string, daily struct<" \
+        "time: array<string>, temperature_2m_max: array<double>, temperature_2m_min: array<double>, " \
+        "precipitation_sum: array<double>, snowfall_sum: array<double>, wind_speed_10m_max: array<double>>"
+    spark.createDataFrame([], weather).write.parquet(f"{raw}/weather_payloads.parquet")
+    legacy.write.parquet(f"{raw}/legacy_rides.parquet")
+    current.write.parquet(f"{raw}/current_rides.parquet")
+    folder = str(tmp_path / "warehouse")
+    assert Warehouse(spark, raw, folder=folder).table("fct_trips").count() == 32
+    current.where("ride_id like 'h%'").write.mode("overwrite").parquet(f"{raw}/current_rides.parquet")
+    assert Warehouse(spark, raw, folder=folder).table("fct_trips").count() == 25

@@ -352,10 +352,11 @@ def upsert_fact_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _ride_streams(spark: SparkSession, raw_dir: str) -> "RideStreams":
     from dockline.plans.warehouse import CODE_VERSION
     from dockline.session import work_folder
-    from dockline.streaming.rides import RideStreams
+    from dockline.streaming.rides import RideStreams, state_key
 
     # one state folder per input and library version: a later call resumes from its checkpoint
-    streams = RideStreams(spark, raw_dir, f"{work_folder(spark, raw_dir)}/streams/{CODE_VERSION}")
+    state = f"{CODE_VERSION}-{state_key(spark, raw_dir)}"
+    streams = RideStreams(spark, raw_dir, f"{work_folder(spark, raw_dir)}/streams/{state}")
     streams.run()
     return streams
 

@@ -93,31 +93,21 @@ def apply_merge(spark: SparkSession, fact_path: str, new_fact: DataFrame, action
     without rows are removed from it.
     """
     changed = actions.where(F.col("action") != "same")
-    months = [
-        r[0]
-        for r in changed.select(F.explode(F.array("o_m", "n_m")).alias("m")).where(F.col("m").isNotNull()).distinct().collect()
-    ]
-    null_month_changed = changed.where(
-        (F.col("action") != "insert") & F.col("o_m").isNull() | (F.col("action") != "delete") & F.col("n_m").isNull()
-    ).limit(1).count() > 0
+    left = changed.where(F.col("action") != "insert").select(F.col("o_m").alias("m"))
+    entered = changed.where(F.col("action") != "delete").select(F.col("n_m").alias("m"))
+    months = {r.m for r in left.union(entered).distinct().collect()}  # None: trips without a start date
     summary = {r.action: r["count"] for r in actions.groupBy("action").count().collect()}
-    targets = new_fact.where(F.col(MONTH_PARTITION).isin(months) | (F.lit(null_month_changed) & F.col(MONTH_PARTITION).isNull()))
-    staged_write = targets.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged_write.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(fact_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    month = F.col(MONTH_PARTITION)
+    in_months = month.isin([m for m in months if m is not None])
+    targets = new_fact.where(F.coalesce(in_months, F.lit(None in months))).checkpoint(eager=True)
+    targets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(fact_path)
     # A dynamic overwrite cannot empty a month that lost every row; that month's folder
     # belongs to the table this run wrote, so it is removed directly.
-    emptied = set(months) - {r[0] for r in staged_write.select(MONTH_PARTITION).distinct().collect()}
-    if emptied:
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(fact_path if "://" in fact_path else f"file://{fact_path}")
-        for month in sorted(emptied):
-            filesystem.delete_dir(f"{root}/{MONTH_PARTITION}={month}")
+    emptied = months - {r[0] for r in targets.select(MONTH_PARTITION).distinct().collect()}
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    for gone in emptied:
+        folder = hadoop.Path(f"{fact_path}/{MONTH_PARTITION}={gone or '__HIVE_DEFAULT_PARTITION__'}")
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     summary["partitions_rewritten"] = len(months)
     return summary
 

@@ -14,6 +14,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,5 +253,7 @@ def landed_record(spark: SparkSession, landing_root: str, schema_like: DataFrame
     path = f"{landing_root.rstrip('/')}/_landed_files"
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing landed there yet
-        return spark.createDataFrame([], schema_like.schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema_like.schema)  # nothing landed there yet

@@ -22,12 +22,13 @@ batches are done. Legacy rows are never replaced, so their stream only adds
 
 from __future__ import annotations
 
-import os
+import hashlib
 import time
 
 import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dockline.operators import identity, staging
@@ -48,26 +49,39 @@ def stream_table(spark: SparkSession, raw_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_file(path):
+    if single_file(spark, path):
         # a file stream reads folders: stream the input folder, restricted to this table's file
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(raw_dir)
     return reader.parquet(path)
 
 
-def _is_file(path: str) -> bool:
-    from pyarrow import fs as pafs
+def single_file(spark: SparkSession, path: str) -> str | None:
+    """Identity (path, size, time of change) of a table stored as one file; None if it is a folder of files."""
+    found = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .where(F.col("path").endswith("/" + path.rsplit("/", 1)[1]))
+        .select("path", "length", "modificationTime").first()
+    )
+    return "|".join(map(str, found)) if found else None
+
 
-    if "://" not in path:
-        return os.path.isfile(path)
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    return filesystem.get_file_info(inner).type == pafs.FileType.File
+def state_key(spark: SparkSession, raw_dir: str) -> str:
+    """Name of the stream state that belongs to the ride tables of ``raw_dir``.
+
+    A file stream reads each path once. New files in a table's folder continue the same state;
+    a table that is one file can only be replaced, and a replaced file starts a new state.
+    """
+    files = [single_file(spark, f"{raw_dir.rstrip('/')}/{t}.parquet") or t for t in ("legacy_rides", "current_rides")]
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
 
 
 def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.option("basePath", path).parquet(path)
-    except Exception:  # nothing written there yet
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing written there yet
 
 
 class RideStreams:

@@ -44,3 +44,15 @@ def test_merge_actions_and_partition_rewrite(spark, tmp_path):
     got = sorted((r.trip_id or "", r.start_station_key) for r in merged.collect())
     assert got == [("", 1), ("a", 1), ("b", 2), ("d", 1)]
     assert merged.where(F.col("trip_id") == "c").count() == 0
+
+
+def test_merge_empties_the_month_of_trips_without_a_date(spark, tmp_path):
+    undated = ("a", "current", None, None, *row("a", (1, 5))[4:])
+    old = spark.createDataFrame([undated, row("b", (2, 1)), row("c", (3, 1))], SCHEMA)
+    new = incremental.with_month(spark.createDataFrame([row("a", (1, 5)), row("c", (3, 1))], SCHEMA))
+    path = f"file:{tmp_path}/fct"
+    incremental.with_month(old).write.partitionBy(incremental.MONTH_PARTITION).parquet(path)
+    actions = incremental.merge_actions(incremental.load_fact(spark, path), new).checkpoint()
+    incremental.apply_merge(spark, path, new, actions)
+    got = incremental.load_fact(spark, path).select("trip_id", "start_month").collect()
+    assert sorted(map(tuple, got)) == [("a", "202401"), ("c", "202403")]

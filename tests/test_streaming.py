@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from dockline import jobs
 from dockline.operators import identity, staging
 from dockline.streaming.rides import RideStreams
 from tests.rides import current_df, current_trip, legacy_df, legacy_trip
@@ -66,3 +67,15 @@ def test_stream_equals_batch_staging(spark, tmp_path):
     # a restart from the checkpoint processes nothing again
     RideStreams(spark, raw, str(tmp_path / "state"), files_per_batch=1).run()
     assert sorted(map(tuple, streams.daily_counts().collect()), key=str) == sorted(map(tuple, want_daily.collect()), key=str)
+
+
+def test_replaced_input_file_is_answered_anew(spark, tmp_path):
+    rides, _ = _rides(spark)
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    legacy_df(spark, [legacy_trip("31", "L1", A, "30", "L0", B, "2019-01-01 08:00:00", "2019-01-01 08:30:00", bike="1")]
+              ).toPandas().to_parquet(raw / "legacy_rides.parquet")
+    for kept in (rides, rides[:7]):
+        current_df(spark, kept).toPandas().to_parquet(raw / "current_rides.parquet")
+        want = staging.stage_current_trips(current_df(spark, kept)).count()
+        assert jobs.stream_stage_current_rides(spark, str(raw)).count() == want

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import approx, identity, staging, weather
-from dockline.plans import analyses, audits, dashboard, reports
-from dockline.plans.warehouse import Warehouse
-from dockline.sources import archives, read_raw
+from dockline.plans import analyses, audits, dashboard, incremental, planning, reports
+from dockline.plans.warehouse import Warehouse, new_run_id
+from dockline.session import work_folder
+from dockline.sources import archived_rides, archives, load_table, read_raw, save_table
 
 # ---- staging -------------------------------------------------------------------------------
 
@@ -437,6 +438,59 @@ def land_trip_archives_into(spark: SparkSession, raw_dir: str, archive_root: str
     return archives.land_archives(spark, plan, archive_root, landing_root)
 
 
+def stage_new_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged trips of every archive that is still to be landed, read from the archives themselves."""
+    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), read_raw(spark, raw_dir, "landed_files"))
+    folder = f"{work_folder(spark, raw_dir)}/archived/{new_run_id()}"
+    save_table(archived_rides.read_archived_rides(plan, read_raw(spark, raw_dir, "archive_objects")), folder)
+    records = load_table(spark, folder)
+    return staging.stg_trips(archived_rides.rides_of(records, "legacy"), archived_rides.rides_of(records, "current"))
+
+
+# ---- planning ------------------------------------------------------------------------------
+
+
+def station_daily_swing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight, per day."""
+    return planning.station_daily_swing(Warehouse(spark, raw_dir).fct_trips())
+
+
+def station_pair_reroutes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trips between two stations that were both renumbered since, with their current IDs."""
+    wh = Warehouse(spark, raw_dir)
+    return planning.station_pair_reroutes(wh.fct_trips(), wh.dim_station())
+
+
+def bike_relocations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bikes that were moved between stations without a ride."""
+    rides = staging.number_legacy(read_raw(spark, raw_dir, "legacy_rides"))
+    return planning.bike_relocations(rides, Warehouse(spark, raw_dir).fct_trips().where("system = 'legacy'"))
+
+
+def stable_station_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Station keys carried over from the build before the latest month's files."""
+    legacy, current = read_raw(spark, raw_dir, "legacy_rides"), read_raw(spark, raw_dir, "current_rides")
+    latest = F.lit(incremental.latest_file_month(legacy, current))
+    folder = f"{work_folder(spark, raw_dir)}/earlier/{new_run_id()}"
+    save_table(staging.stg_trips(*[rides.where(~incremental.file_month_of(rides).eqNullSafe(latest))
+                                   for rides in (legacy, current)]), f"{folder}/stg_trips")
+    old = incremental.rebuild_identity(load_table(spark, f"{folder}/stg_trips"), folder, spark)
+    return planning.stable_station_keys(old, Warehouse(spark, raw_dir).dim_station())
+
+
+def ridership_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each day's trips in the latest year, predicted from calendar, weather and earlier years."""
+    days = Warehouse(spark, raw_dir).dim_date().select("date_key", "iso_dow", "precip_mm")
+    return planning.ridership_forecast(daily_trip_counts(spark, raw_dir).join(days, "date_key"))
+
+
+def validate_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether the warehouse holds its end-to-end invariants, one row per check."""
+    return planning.validate_warehouse(
+        audit_trip_grain(spark, raw_dir), audit_version_overlap(spark, raw_dir), audit_unflagged_misses(spark, raw_dir),
+        audit_name_agreement(spark, raw_dir), like_for_like_growth(spark, raw_dir), weather_effect(spark, raw_dir))
+
+
 # ---- entry points ----------------------------------------------------------------------------
 
 REPORTS = (

@@ -79,8 +79,8 @@ def normalize_legacy(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
-    """Legacy-layout rows in the staged shape, one per input row (repeats stay).
+def number_legacy(legacy_rides: DataFrame) -> DataFrame:
+    """Legacy-layout rows as they are, with a synthetic ``trip_id``.
 
     ``trip_id`` is ``L-<file month>-<row number in file>``; rows are numbered by
     the text of starttime, bikeid and start_station_id, then the remaining
@@ -88,11 +88,15 @@ def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
     """
     rest = [c for c in legacy_rides.columns if c not in ("file_name", *LEGACY_NUMBER_ORDER)]
     order = [F.col(c).asc_nulls_last() for c in (*LEGACY_NUMBER_ORDER, *rest)]
-    numbered = number_within(legacy_rides, "file_name", order, "row_no").withColumn(
+    return number_within(legacy_rides, "file_name", order, "row_no").withColumn(
         "trip_id",
         F.concat(F.lit("L-"), file_month(F.col("file_name")), F.lit("-"), _padded(F.col("row_no"))),
-    )
-    return normalize_legacy(numbered).select(*STAGED_COLUMNS)
+    ).drop("row_no")
+
+
+def stage_legacy_trips(legacy_rides: DataFrame) -> DataFrame:
+    """Legacy-layout rows in the staged shape, one per input row (repeats stay)."""
+    return normalize_legacy(number_legacy(legacy_rides)).select(*STAGED_COLUMNS)
 
 
 def own_month_rank(current_rides: DataFrame) -> Column:

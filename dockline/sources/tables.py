@@ -3,7 +3,7 @@
 ``legacy_rides`` and ``current_rides`` hold one row per line of a landed monthly
 trip CSV, every field kept as text, plus the landed ``file_name``.
 ``weather_payloads`` holds the fetched daily weather responses, ``trip_archives``
-the listing of the public trip bucket and ``landed_files`` the trip files already
+the listing of the public trip bucket, ``archive_objects`` its objects' bytes and ``landed_files`` the trip files already
 in the landing folder.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("legacy_rides", "current_rides", "weather_payloads", "trip_archives", "landed_files")
+RAW_TABLES = ("legacy_rides", "current_rides", "weather_payloads", "trip_archives", "archive_objects", "landed_files")
 
 # Column order of the two trip layouts as published (field names of the CSV headers).
 LEGACY_HEADER = (

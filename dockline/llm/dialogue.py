@@ -7,11 +7,13 @@ assistant's words are marked for training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turns rendered into one text; longer dialogues give several texts, in order.
 TURNS = 64
+#: Turns of the text before that each further text repeats as context.
+BEFORE = 16
 
 
 def rotate_perspectives(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", speaker: str = "role",
@@ -20,8 +22,9 @@ def rotate_perspectives(turns: DataFrame, conv_id: str = "conv_id", turn: str =
 
     ``trained`` lists the [start, end) character ranges of ``rendered`` that the speaker said,
     each with its end mark. Turns of ``system`` stay instructions and have no view of their own.
-    A text holds the turn numbers part * 64 to part * 64 + 63; a speaker who says nothing there
-    has no text for it. Rows repeated in full count once; several rows with one turn number follow
+    A text holds the turn numbers part * 64 to part * 64 + 63, which ``n_turns`` counts. Before them
+    it repeats all earlier system turns and the last 16 turns of the text before, as context that is
+    not trained. Every speaker has all texts of the dialogue, also where they say nothing. Rows repeated in full count once; several rows with one turn number follow
     each other by speaker and text. A null speaker is called "unknown", a null text is empty, rows
     without a turn number are rendered apart from the others (part below 0), and rows without a
     conversation are left out. Dialogues with system turns only give no text.
@@ -32,12 +35,24 @@ def rotate_perspectives(turns: DataFrame, conv_id: str = "conv_id", turn: str =
             .distinct()
             .withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS), -1 - F.pmod(F.xxhash64("speaker", "text"), F.lit(1024)))))
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said"))
-    views = parts.withColumn("speaker", F.explode(F.array_distinct(F.filter(F.col("said.speaker"), lambda s: s != system))))
+    numbered = parts.where("part >= 0")
+    order = Window.partitionBy("conv_id").orderBy("part")
+    blocks = numbered.select("conv_id", "part").withColumn("last", F.lag("part").over(order)).where("last IS NOT NULL")
+    recent = numbered.select("conv_id", F.col("part").alias("last"), F.slice(
+        "said", F.greatest(F.lit(1), F.size("said") - BEFORE + 1), F.lit(BEFORE)).alias("recent"))
+    rules = (said.where((F.col("speaker") == system) & (F.col("turn") >= 0))
+             .select("conv_id", F.col("part").alias("since"), F.struct("turn", "speaker", "text").alias("rule"))
+             .join(blocks, "conv_id").where("since < part").groupBy("conv_id", "part").agg(F.collect_list("rule").alias("rules")))
+    context = (blocks.join(recent, ["conv_id", "last"]).join(rules, ["conv_id", "part"], "left")
+               .select("conv_id", "part", F.sort_array(F.array_union("recent", F.coalesce("rules", F.slice("recent", 1, 0)))).alias("context")))
+    speakers = said.where(F.col("speaker") != system).select("conv_id", "speaker").distinct()
+    views = (parts.join(context, ["conv_id", "part"], "left").join(speakers, "conv_id")
+             .withColumn("context", F.coalesce("context", F.slice("said", 1, 0))))
     me = F.col("speaker")
     head = lambda t: F.when(t.speaker == me, "<|assistant|>\n").when(t.speaker == system, "<|system|>\n").otherwise(
         F.concat(F.lit("<|user name="), t.speaker, F.lit("|>\n")))
-    pieces = F.transform("said", lambda t: F.struct(
-        head(t).alias("head"), F.concat(t.text, F.lit("<|end|>")).alias("body"), (t.speaker == me).alias("own")))
+    piece = lambda t, own: F.struct(head(t).alias("head"), F.concat(t.text, F.lit("<|end|>")).alias("body"), own.alias("own"))
+    pieces = F.concat(F.transform("context", lambda t: piece(t, F.lit(False))), F.transform("said", lambda t: piece(t, t.speaker == me)))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     end = lambda a, p: a.at + F.length(p.head) + F.length(p.body)
     spans = F.aggregate("pieces", start, lambda a, p: F.struct(

@@ -116,6 +116,16 @@ def test_each_speaker_gets_a_view(spark):
     assert [bo.rendered[s.start:s.end] for s in bo.trained] == ["Hello<|end|>"]
 
 
+def test_long_dialogues_keep_instructions_and_context(spark):
+    said = [(1, 0, "system", "Be kind."), (1, 1, "cy", "I only listen.")] + [(1, i, "ann" if i % 2 else "bo", f"turn {i}.") for i in range(2, 150)]
+    got = {(r.speaker, r.part): r for r in rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()}
+    assert set(got) == {(s, p) for s in ("ann", "bo", "cy") for p in range(3)}
+    last = got["ann", 2]
+    assert last.rendered.startswith("<|system|>\nBe kind.<|end|>\n<|user name=bo|>\nturn 112.<|end|>\n<|assistant|>\nturn 113.<|end|>")
+    assert [last.rendered[s.start:s.end] for s in last.trained] == [f"turn {i}.<|end|>" for i in range(129, 150, 2)]
+    assert last.n_turns == 22 and got["cy", 2].trained == []
+
+
 def test_top_k_equals_brute_force(spark):
     pick = np.random.default_rng(1)
     rows = [(i, v) for i, v in enumerate(pick.normal(size=(120, 8)).tolist())]

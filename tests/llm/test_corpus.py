@@ -84,6 +84,15 @@ def test_quality_model_sums_to_one_and_rejects_noise(spark):
     assert not got[98] and not got[99] and sum(got[i] for i in range(60)) >= 55
 
 
+def test_long_texts_are_not_excused_by_short_ones(spark):
+    pick = random.Random(6)
+    word = lambda: pick.choice(["river"] * 5 + ["stone"] * 4 + ["jumpy"])
+    good = [word() for _ in range(300)] + [" ".join(word() for _ in range(200)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*good, " ".join(["jumpy"] * 200)])], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.accepted for r in judge_quality(docs, spark.createDataFrame([(i, 1) for i in range(600)], "doc_id long, quality int")).collect()}
+    assert not got[600] and sum(got[i] for i in range(600)) >= 590
+
+
 def test_ordinal_grades_follow_the_words():
     pick = np.random.default_rng(0)
     docs, grades = [], []

@@ -99,7 +99,7 @@ def apply_merge(spark: SparkSession, fact_path: str, new_fact: DataFrame, action
     summary = {r.action: r["count"] for r in actions.groupBy("action").count().collect()}
     month = F.col(MONTH_PARTITION)
     in_months = month.isin([m for m in months if m is not None])
-    targets = new_fact.where(F.coalesce(in_months, F.lit(None in months))).checkpoint(eager=True)
+    targets = new_fact.where(F.coalesce(in_months, F.lit(False)) | (month.isNull() & F.lit(None in months))).checkpoint(eager=True)
     targets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(fact_path)
     # A dynamic overwrite cannot empty a month that lost every row; that month's folder
     # belongs to the table this run wrote, so it is removed directly.

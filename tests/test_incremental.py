@@ -56,3 +56,14 @@ def test_merge_empties_the_month_of_trips_without_a_date(spark, tmp_path):
     incremental.apply_merge(spark, path, new, actions)
     got = incremental.load_fact(spark, path).select("trip_id", "start_month").collect()
     assert sorted(map(tuple, got)) == [("a", "202401"), ("c", "202403")]
+
+
+def test_a_merge_of_undated_trips_keeps_the_unchanged_ones(spark, tmp_path):
+    from dockline.plans.incremental import apply_merge
+
+    path, schema = str(tmp_path / "fact"), "trip_id string, v int, start_month string"
+    spark.createDataFrame([("a", 1, None), ("b", 1, None), ("c", 1, "202401")], schema).write.partitionBy("start_month").parquet(path)
+    new = spark.createDataFrame([("a", 2, None), ("b", 1, None), ("c", 1, "202401")], schema)
+    actions = spark.createDataFrame([("a", "update", None, None), ("b", "same", None, None)], "trip_id string, action string, o_m string, n_m string")
+    apply_merge(spark, path, new, actions)
+    assert {(r.trip_id, r.v) for r in spark.read.parquet(path).collect()} == {("a", 2), ("b", 1), ("c", 1)}

@@ -30,13 +30,15 @@ def with_chosen_grams(docs: DataFrame, text: str, out: str) -> DataFrame:
     docs = docs.withColumn(step, F.transform(
         first(GRAM - 1), lambda a, i: F.xxhash64(a, *(F.get(col, i + j) for j in range(1, GRAM)))
         .bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.lit(_PLACE) - i.bitwiseAND(F.lit(_PLACE)))))
+    few = f"__few_{out}"
+    docs = docs.withColumn(few, F.when(F.size(col).between(1, WINDOW - 1), F.array(F.array_min(col))))
     size = 1
     while size < WINDOW:
         # The smallest of twice as many hashes; ``least`` skips what lies behind the end.
         more = min(size, WINDOW - size)
         docs = docs.withColumn(step, F.transform(first(more), lambda a, i: F.least(a, F.get(col, i + more))))
         size += more
-    return docs.withColumn(out, F.array_distinct(step)).drop(step)
+    return docs.withColumn(out, F.coalesce(few, F.array_distinct(step))).drop(step, few)
 
 
 def fingerprint(chosen: Column) -> Column:

@@ -114,6 +114,16 @@ def test_winnowing_guarantee(spark):
     assert all(found[0] & f for f in found[1:6]) and found[6] == found[7] == set() and len(found[8]) == 1
 
 
+def test_short_texts_choose_their_smallest_gram(spark):
+    rows = [(" ".join(f"w{k}x{i}" for i in range(n)),) for n in range(3, 10) for k in range(12)]
+    alone = lambda t: [" ".join(t.split()[i:i + 3]) for i in range(len(t.split()) - 2)]
+    texts = [r[0] for r in rows]
+    every = sorted({g for t in texts for g in alone(t)})
+    found = with_chosen_grams(spark.createDataFrame([(t,) for t in texts + every], "text string"), "text", "g").collect()
+    name = {r.text: r.g[0] >> 24 for r in found if len(r.text.split()) == 3}
+    assert all([g >> 24 for g in r.g] == [min(name[g] for g in alone(r.text))] for r in found)
+
+
 def test_each_speaker_gets_a_view(spark):
     turns = spark.createDataFrame([(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Hello"), (1, 2, "bo", "Hello"),
                                    (1, 3, "ann", None), (2, None, None, "x"), (None, 0, "ann", "y")],

@@ -18,6 +18,7 @@ from dockline.llm.packing import pack, token_pieces
 from dockline.llm.quality import judge_quality
 from dockline.llm.recompression import remove_repeats
 from dockline.llm.suffixes import remove_earlier_strings
+from dockline.llm.tokens import count_tokens
 from dockline.llm.topk import top_k, whole_vectors
 from dockline.llm.toxicity import grade_toxicity, train
 
@@ -31,6 +32,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """The vocabulary file for counting tokens, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document loses because 35 words in a row around them occur elsewhere too."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -81,3 +87,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = whole_vectors(table(spark, folder, "embeddings"))
     return top_k(vectors, vectors.where("id % 50 = 0"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and which ones exceed a context of 1,024."""
+    return count_tokens(table(spark, folder, "documents"), byte_tokenizer())

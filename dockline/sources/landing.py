@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.sources.records import parsed, text_lines, whole_records
 from dockline.sources.tables import CURRENT_HEADER, LEGACY_HEADER
 
 
@@ -23,11 +24,26 @@ def _column_name(field: str) -> str:
     return field.strip().replace(" ", "_")
 
 
+_DIALECT = {"escape": '"', "enforceSchema": "false"}
+
+
 def read_text_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Header CSV files as all-text columns plus the landed ``file_name``."""
-    df = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).option("escape", '"').csv(paths)
-    renamed = df.select(*[F.col(f"`{c}`").alias(_column_name(c)) for c in df.columns])
-    return renamed.withColumn("file_name", F.col("_metadata.file_name"))
+    """Header CSV files of one header as all-text columns plus the landed ``file_name``.
+
+    A quoted field may hold line breaks. Files that have such fields are put together from
+    their lines, in as many tasks as they have blocks; all others are read by Spark's own reader.
+    """
+    df = spark.read.option("header", True).option("inferSchema", False).options(**_DIALECT).csv(paths)
+    names = [_column_name(c) for c in df.columns]
+    lines = text_lines(spark, paths)
+    broken = [r.path for r in lines.where("if_out").select("path").distinct().collect()]  # names of files only
+    path = F.col("_metadata.file_path")
+    whole = df.where(~path.isin(broken)) if broken else df
+    renamed = whole.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names, strict=True)],
+                           F.col("_metadata.file_name").alias("file_name"))
+    if not broken:
+        return renamed
+    return renamed.unionByName(parsed(whole_records(lines.where(F.col("path").isin(broken))), names, {"escape": '"'}))
 
 
 def _csv_files(spark: SparkSession, folder: str) -> list[str]:

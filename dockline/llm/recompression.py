@@ -15,7 +15,7 @@ Windows are judged on the input, so the result does not depend on any order.
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import compress as compress_words
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,10 @@ _FAR = 1 << 40
 _BASE = 0x5851F42D4C957F2D
 
 
-def _words(texts: list[bytes | None]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Each text's words (split at ASCII white space), all their hashes, and each word's document."""
-    words = [(t or b"").split() for t in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    names = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
-    return words, names, np.repeat(np.arange(len(words)), sizes)
+def _names(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words (split at ASCII white space), and each word's document. No words are kept."""
+    named = [np.fromiter(map(xxhash.xxh3_64_intdigest, (t or b"").split()), np.uint64) for t in texts]
+    return np.concatenate(named), np.repeat(np.arange(len(named), dtype=np.int32), [len(n) for n in named])
 
 
 def compress(names: np.ndarray, doc: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +115,7 @@ def _open_windows(names, doc, window, replies, buckets) -> np.ndarray:
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", text: str = "text",
-                   chunk_bytes: int = 8 << 20) -> DataFrame:
+                   chunk_bytes: int = 3 << 20) -> DataFrame:
     """Add ``kept_text``, ``n_words`` and ``n_removed`` to each row of ``docs``.
 
     A word goes if it lies in a run of ``window`` words of its document that also
@@ -129,25 +127,25 @@ def remove_repeats(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", te
     n = ch.chunk_count(docs, text, chunk_bytes)
     parts = ch.with_chunk(docs, doc_id, text, n)
 
-    def load(table: pa.Table):
+    def load(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         table = ch.in_order(table, doc_id, text)
-        return table, *_words(table[text].cast(pa.binary()).to_pylist())
+        return table, *_names(table[text].cast(pa.binary()).to_pylist())
 
     def ask_symbols(table: pa.Table) -> pa.Table:
         chunk = table[ch.CHUNK][0].as_py()
-        _, _, names, doc = load(table)
+        _, names, doc = load(table)
         found, _, again = _repeats(_symbol_keys(names, doc, window)[0])
         return ch.ask(chunk, 1, found, again, n)
 
     def ask_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = table[ch.CHUNK][0].as_py()
-        _, _, names, doc = load(table)
+        _, names, doc = load(table)
         starts = _open_windows(names, doc, window, replies, n)
         found, _, again = _repeats(window_keys(names, window)[starts])
         return ch.ask(chunk, 2, found, again, n)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        table, words, names, doc = load(table)
+        table, names, doc = load(table)
         starts = _open_windows(names, doc, window, replies, n)
         found, at, _ = _repeats(window_keys(names, window)[starts])
         hit = starts[ch.shared_keys(replies, 2, found, n)[at]]
@@ -155,16 +153,18 @@ def remove_repeats(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", te
         edge[hit] += 1
         edge[hit + window] -= 1
         gone = np.cumsum(edge)[:-1] > 0
-        kept, removed, start = [], [], 0
-        for w in words:
+        del names, starts, found, at, hit, edge
+        kept, sizes, removed, start = [], [], [], 0
+        for t in table[text]:
+            w = (t.as_py() or "").encode().split()
             out = gone[start:start + len(w)]
             start += len(w)
+            sizes.append(len(w))
             removed.append(int(out.sum()))
-            kept.append(b" ".join([x for x, cut_it in zip(w, out.tolist(), strict=True) if not cut_it]
-                                  if removed[-1] else w))
+            kept.append(b" ".join(compress_words(w, ~out) if removed[-1] else w))
         return (table.drop_columns([ch.CHUNK])
                 .append_column("kept_text", pa.array(kept, pa.binary()).cast(pa.string()))
-                .append_column("n_words", pa.array([len(w) for w in words], pa.int64()))
+                .append_column("n_words", pa.array(sizes, pa.int64()))
                 .append_column("n_removed", pa.array(removed, pa.int64())))
 
     schema = T.StructType([*docs.schema.fields, T.StructField("kept_text", T.StringType()),

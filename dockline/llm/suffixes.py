@@ -160,7 +160,7 @@ def _judge(asked: pa.Table, length: int) -> pa.Table:
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
-                           chunk_bytes: int = 4 << 20) -> DataFrame:
+                           chunk_bytes: int = 3 << 19) -> DataFrame:
     """Add ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans`` to each row of ``docs``.
 
     A byte of the UTF-8 text goes if a string of ``length`` bytes over it also starts in a

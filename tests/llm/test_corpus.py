@@ -10,7 +10,7 @@ from dockline.llm.dialogue import rotate_perspectives
 from dockline.llm.mixing import mix_sources
 from dockline.llm.near import near_duplicates
 from dockline.llm.packing import pack, plan_slots, token_pieces
-from dockline.llm.quality import CLASSES, judge_quality, train
+from dockline.llm.quality import CLASSES, judge_quality, train, trusted_texts
 from dockline.llm.topk import top_k, whole_vectors
 from dockline.llm.toxicity import fit
 from dockline.llm.winnowing import with_chosen_grams
@@ -156,3 +156,10 @@ def test_top_k_equals_brute_force(spark):
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert got == {q: sorted(((i, int(whole[q] @ v)) for i, v in whole.items() if i != q), key=lambda x: (-x[1], x[0]))[:5]
                    for q in whole if q % 50 == 0}
+
+
+def test_only_trusted_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(i, f"t{i}") for i in [None, *range(-50, 500)]], "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in range(-50, 500, 7)] + [(9999,), (None,)], "doc_id long")
+    assert sorted(r.doc_id for r in trusted_texts(docs, good).collect()) == list(range(-50, 500, 7))
+    assert trusted_texts(docs, good.limit(0)).count() == 0

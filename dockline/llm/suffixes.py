@@ -203,19 +203,24 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, doc_id: str = "doc
         total, blocks = _blocks(texts, ids, length, replies, n)
         bits = {b: x for s, b, x in zip(*(replies[c].to_pylist() for c in ("step", "bucket", "bits")), strict=True)
                 if s == 2}
-        edge = np.zeros(total + 1, np.int32)
+        # Every run of string starts: its first start, its length, where its answers begin, and whether all of it goes.
+        flags, runs, at, own = [np.empty(0, np.uint8)], [], 0, ids.tolist()
         for b, held in blocks.items():
-            flags, at = np.unpackbits(np.frombuffer(bits[b], np.uint8)).astype(bool), 0
-            for block, (least, runs) in held.items():
+            flags.append(np.unpackbits(np.frombuffer(bits[b], np.uint8)))
+            place = at
+            for block, (least, places) in held.items():
                 count = len(block) - length + 1
-                earlier = np.flatnonzero(flags[at:at + count])
-                at += count
-                for d, lo in runs:
-                    # Where no smaller document holds the string, the stretch's own first document does.
-                    hit = lo + (earlier if ids[d] == least else np.arange(count))
-                    edge[hit] += 1
-                    edge[hit + length] -= 1
-        gone = np.cumsum(edge)[:-1] > 0
+                # Where no smaller document holds the string, the stretch's own first document does.
+                runs += [(lo, count, place, own[d] != least) for d, lo in places]
+                place += count
+            at += len(flags[-1])
+        lo, count, place, whole = np.array(runs, np.int64).reshape(-1, 4).T
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        hit = (np.repeat(lo, count) + step)[
+            np.repeat(whole > 0, count) | (np.concatenate(flags)[np.repeat(place, count) + step] > 0)]
+        starts = np.bincount(hit, minlength=total + 1)
+        starts[length:] -= starts[:-length].copy() if total >= length else 0
+        gone = np.cumsum(starts)[:total] > 0
         kept, removed, spans, start = [], [], [], 0
         for t in texts:
             out = gone[start:start + len(t)]

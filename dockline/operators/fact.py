@@ -57,6 +57,24 @@ def _live_at(source_id: Column, p: str, at: Column) -> Column:
     )
 
 
+def with_versions(stg: DataFrame, dim: DataFrame) -> DataFrame:
+    """Staged trips with the source ID of each end's version live at the start (``start_version``, ``end_version``), or null.
+
+    A version has one source ID, so this key stays right when the dimension is numbered anew.
+    """
+    joined = stg
+    for p, end in (("s", "start"), ("e", "end")):
+        live = _versions(dim, p).select(f"{p}_source_id", f"{p}_from", f"{p}_to")
+        joined = joined.join(live, _live_at(F.col(f"{end}_station_source_id"), p, F.col("started_at")), "left")
+    return joined.select(*stg.columns, F.col("s_source_id").alias("start_version"), F.col("e_source_id").alias("end_version"))
+
+
+def fact_of_versions(trips: DataFrame, dim: DataFrame) -> DataFrame:
+    """The fact from trips keyed by :func:`with_versions`; equals :func:`fct_trips` on the same dimension."""
+    return _fact_rows(trips.join(_versions(dim, "s"), F.col("start_version") == F.col("s_source_id"), "left")
+                      .join(_versions(dim, "e"), F.col("end_version") == F.col("e_source_id"), "left"))
+
+
 def fct_trips(stg: DataFrame, dim: DataFrame) -> DataFrame:
     """Every staged trip once, with both ends keyed and four quality flags.
 
@@ -66,11 +84,15 @@ def fct_trips(stg: DataFrame, dim: DataFrame) -> DataFrame:
     the planner's size check, so the hub dock's many trips cause no skew.
     """
     started = F.col("started_at")
-    joined = (
+    return _fact_rows(
         stg.join(_versions(dim, "s"), _live_at(F.col("start_station_source_id"), "s", started), "left")
         .join(_versions(dim, "e"), _live_at(F.col("end_station_source_id"), "e", started), "left")
     )
-    date_key = started.cast("date")
+
+
+def _fact_rows(joined: DataFrame) -> DataFrame:
+    """The fact's columns from trips joined with both ends' versions."""
+    date_key = F.col("started_at").cast("date")
     duration = F.col("duration_min")
     unresolved = (F.col("start_station_source_id").isNotNull() & F.col("s_station_sk").isNull()) | (
         F.col("end_station_source_id").isNotNull() & F.col("e_station_sk").isNull()

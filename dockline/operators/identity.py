@@ -23,8 +23,8 @@ LEGACY_JERSEY_CITY_WEST_OF_LNG = -74.025
 NON_PUBLIC_NAME_PARTS = ("depot", "warehouse")
 
 
-def trip_endpoints(stg: DataFrame) -> DataFrame:
-    """One sighting per trip end that carries a station ID (bad trips included)."""
+def trip_endpoints(stg: DataFrame, *also: str) -> DataFrame:
+    """One sighting per trip end that carries a station ID (bad trips included), with ``also`` columns of the trip."""
 
     def role(name: str, prefix: str, at: str) -> Column:
         return F.struct(
@@ -37,13 +37,14 @@ def trip_endpoints(stg: DataFrame) -> DataFrame:
         )
 
     ends = stg.select(
+        *also,
         "trip_id",
         "system",
         "coords_are_dock",
         F.inline(F.array(role("start", "start", "started_at"), role("end", "end", "ended_at"))),
     )
     return ends.where(F.col("source_id").isNotNull()).select(
-        "trip_id", "role", "system", "source_id", "station_name", "seen_at", "lat", "lng", "coords_are_dock"
+        *also, "trip_id", "role", "system", "source_id", "station_name", "seen_at", "lat", "lng", "coords_are_dock"
     )
 
 
@@ -64,54 +65,53 @@ def flag_public(name: Column) -> Column:
     return ~hit
 
 
-def sighting_summary(endpoints: DataFrame) -> DataFrame:
-    """Sightings per (ID, system, name): count, first and last time. A few rows per ID."""
-    return endpoints.groupBy("source_id", "system", "station_name").agg(
+def sighting_summary(endpoints: DataFrame, *by: str) -> DataFrame:
+    """Sightings per (ID, system, name) and ``by``: count, first and last time. A few rows per ID."""
+    return endpoints.groupBy(*by, "source_id", "system", "station_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
     )
 
 
-def position_counts(endpoints: DataFrame) -> DataFrame:
-    """Histogram of reported coordinates per (ID, axis, scope): scope 'dock' holds dock-reported
-    values only, 'all' every sighting's.
+def position_counts(endpoints: DataFrame, *by: str) -> DataFrame:
+    """How often each coordinate was reported per ID, axis, ``by`` and whether a dock reported it.
 
     Latitude and longitude are counted separately: a drifting GPS repeats each
     axis's few hundred values, while (lat, lng) pairs would multiply them.
     """
-    per_axis = (
-        endpoints.select(
-            "source_id",
-            F.coalesce(F.col("coords_are_dock"), F.lit(False)).alias("dock"),
-            F.inline(F.array(
-                F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("v")),
-                F.struct(F.lit("lng").alias("axis"), F.col("lng").alias("v")),
-            )),
-        )
-        .where(F.col("v").isNotNull())
-        .groupBy("source_id", "axis", "dock", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    scoped = per_axis.select(
-        "source_id", "axis", "v", "c",
-        F.explode(F.when(F.col("dock"), F.array(F.lit("dock"), F.lit("all"))).otherwise(F.array(F.lit("all")))).alias(
-            "scope"
-        ),
+    per_axis = endpoints.select(
+        *by,
+        "source_id",
+        F.coalesce(F.col("coords_are_dock"), F.lit(False)).alias("dock"),
+        F.inline(F.array(
+            F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("v")),
+            F.struct(F.lit("lng").alias("axis"), F.col("lng").alias("v")),
+        )),
     )
-    return scoped.groupBy("source_id", "axis", "scope", F.col("v").alias("__v")).agg(F.sum("c").alias("__c"))
+    return per_axis.where(F.col("v").isNotNull()).groupBy(*by, "source_id", "axis", "dock", "v").agg(
+        F.count(F.lit(1)).alias("c"))
 
 
-def station_sources(endpoints: DataFrame) -> DataFrame:
-    """Profile of every source ID ever sighted.
+def dock_positions(counts: DataFrame) -> DataFrame:
+    """(source_id, lat, lng): medians of what docks reported, or of every sighting where no dock did.
 
-    Latest non-null name (at the latest sighting, ties to the greatest name),
-    span, sighting count, dock position as the interpolated median of
-    dock-reported coordinates (all sightings when there are none), area and
-    public flag. Both inputs of the profile are pre-aggregated map-side, so a
-    hub dock with a large share of all trips is no larger than any other ID.
+    An ID and axis without dock reports has only other ones, so the best kind present is
+    taken and nothing is counted twice.
+    """
+    group = ["source_id", "axis"]
+    best = counts.withColumn("__best", F.max("dock").over(Window.partitionBy(*group))).where("dock = __best")
+    hist = best.groupBy(*group, F.col("v").alias("__v")).agg(F.sum("c").alias("__c"))
+    med = median_from_counts(hist, group, "m")
+    return med.groupBy("source_id").agg(
+        *(F.max(F.when(F.col("axis") == axis, F.col("m"))).alias(axis) for axis in ("lat", "lng")))
+
+
+def profile_stations(summary: DataFrame, counts: DataFrame) -> DataFrame:
+    """Station profiles from :func:`sighting_summary` and :func:`position_counts`, made at once or in parts.
+
+    Parts (of a month, say) are added up, so a new part needs no look at earlier trips.
     """
-    summary = sighting_summary(endpoints)
     profile = summary.groupBy("source_id").agg(
         F.min("system").alias("system"),
         F.min("first_seen").alias("first_seen"),
@@ -124,17 +124,7 @@ def station_sources(endpoints: DataFrame) -> DataFrame:
             )
         ).alias("latest"),
     )
-    med = median_from_counts(position_counts(endpoints), ["source_id", "axis", "scope"], "m")
-
-    def pick(axis: str, scope: str) -> Column:
-        return F.max(F.when((F.col("axis") == axis) & (F.col("scope") == scope), F.col("m")))
-
-    position = med.groupBy("source_id").agg(
-        F.coalesce(pick("lat", "dock"), pick("lat", "all")).alias("lat"),
-        F.coalesce(pick("lng", "dock"), pick("lng", "all")).alias("lng"),
-    )
-    out = profile.join(position, "source_id", "left")
-    return out.select(
+    return profile.join(dock_positions(counts), "source_id", "left").select(
         "source_id",
         "system",
         F.col("latest.station_name").alias("station_name"),
@@ -148,6 +138,18 @@ def station_sources(endpoints: DataFrame) -> DataFrame:
     )
 
 
+def station_sources(endpoints: DataFrame) -> DataFrame:
+    """Profile of every source ID ever sighted.
+
+    Latest non-null name (at the latest sighting, ties to the greatest name),
+    span, sighting count, dock position as the interpolated median of
+    dock-reported coordinates (all sightings when there are none), area and
+    public flag. Both inputs of the profile are pre-aggregated map-side, so a
+    hub dock with a large share of all trips is no larger than any other ID.
+    """
+    return profile_stations(sighting_summary(endpoints), position_counts(endpoints))
+
+
 def placeable_stations(sources: DataFrame, min_events: int = 10) -> DataFrame:
     """IDs sighted often enough and with a position, eligible for identity linking."""
     return sources.where((F.col("endpoint_events") >= min_events) & F.col("lat").isNotNull())

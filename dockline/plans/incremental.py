@@ -1,26 +1,37 @@
-"""Incremental build: merge a newly landed month into an existing warehouse.
-
-A new month's files add legacy rows (numbered within their own file, so no
-existing trip ID moves), add current rides, and may republish rides already
-staged - the preferred copy of those rides is re-chosen from all their copies.
-Station identity is recomputed from the merged staged trips, because one month
-can add a successor, renumber durable keys and move validity windows. The fact
-is stored partitioned by start month; the merge compares old and new rows by
-trip_id and rewrites only the months that hold an inserted, updated or deleted
-row (dynamic partition overwrite).
+"""A standing trip fact that takes in newly landed files without being rebuilt.
+
+Everything that grows with trips is stored by the month a trip starts in: the kept copy of every
+current ride, staged legacy trips, each month's share of the station profiles, and the trips keyed by
+the station version that was live at their start. New files change a few months. The rest
+is neither read nor written, because
+
+* a ride published again is found in a table of ride IDs, and only its own month is opened;
+* station profiles are sums, first and last times and counts of coordinates, so the months' parts add up;
+* trips carry a version's source ID, not its number. Numbering stations anew changes no stored trip, and
+  only trips in a stretch of time that passed to another version, or to none, are keyed again.
+
+Each update writes new folders and then a new list of which folder holds which month, so readers
+see all of an update or nothing, and no earlier file is changed.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dockline.functions import parse_timestamp
 from dockline.operators import fact as fact_ops
 from dockline.operators import identity, staging
-from dockline.operators.fact import FACT_COLUMNS
+from dockline.plans.warehouse import new_run_id
 from dockline.sources import load_table, save_table
 
-MONTH_PARTITION = "start_month"
+MONTH = "start_month"
+#: Tables stored by month, and the month of trips without a start time.
+TABLES = ("rides", "ride_ids", "legacy", "names", "positions", "keyed")
+UNDATED = "none"
 
 
 def file_month_of(df: DataFrame) -> Column:
@@ -35,24 +46,9 @@ def latest_file_month(legacy_rides: DataFrame, current_rides: DataFrame) -> str:
     return both.agg(F.max("m")).first()[0]
 
 
-def merge_staged(
-    staged: DataFrame, current_rides_before: DataFrame, new_legacy: DataFrame, new_current: DataFrame
-) -> DataFrame:
-    """Staged trips after adding one month's raw rows to an existing staged table.
-
-    Only rides that appear in the new month are re-ranked, from all their copies.
-    """
-    new_ids = new_current.select(F.col("ride_id").alias("__rid")).distinct()
-    touched_old = current_rides_before.join(new_ids, F.col("ride_id").eqNullSafe(F.col("__rid")), "left_semi")
-    rechosen = staging.stage_current_trips(touched_old.unionByName(new_current))
-    untouched = staged.join(new_ids, F.col("trip_id").eqNullSafe(F.col("__rid")) & (F.col("system") == "current"), "left_anti")
-    return untouched.unionByName(staging.stage_legacy_trips(new_legacy)).unionByName(rechosen)
-
-
-def rebuild_identity(stg: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    """Station sources, links, chains and the dimension from staged trips; returns the stored dimension."""
-    save_table(identity.station_sources(identity.trip_endpoints(stg)), f"{folder}/station_sources")
-    sources = load_table(spark, f"{folder}/station_sources")
+def store_dimension(sources: DataFrame, folder: str) -> DataFrame:
+    """Links, chains and the station dimension of stored profiles; returns the stored dimension."""
+    spark = sources.sparkSession
     placeable = identity.placeable_stations(sources)
     save_table(identity.station_links(identity.succession_candidates(placeable)), f"{folder}/station_links")
     links = load_table(spark, f"{folder}/station_links")
@@ -61,80 +57,158 @@ def rebuild_identity(stg: DataFrame, folder: str, spark: SparkSession) -> DataFr
     return load_table(spark, f"{folder}/dim_station")
 
 
-def with_month(fact: DataFrame) -> DataFrame:
-    return fact.withColumn(MONTH_PARTITION, F.date_format(F.col("date_key"), "yyyyMM"))
-
-
-def load_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The month-partitioned fact; the partition value is read back as text, not inferred as a number."""
-    return load_table(spark, path).withColumn(MONTH_PARTITION, F.col(MONTH_PARTITION).cast("string"))
-
-
-def merge_actions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per trip_id: 'insert', 'update', 'delete' or 'same', and the start months it touches."""
-    o = old.select(F.col("trip_id").alias("o_id"), F.struct(*FACT_COLUMNS).alias("o"), F.col(MONTH_PARTITION).alias("o_m"))
-    n = new.select(F.col("trip_id").alias("n_id"), F.struct(*FACT_COLUMNS).alias("n"), F.col(MONTH_PARTITION).alias("n_m"))
-    joined = o.join(n, F.col("o_id").eqNullSafe(F.col("n_id")), "full_outer")
-    in_old = F.col("o").isNotNull()
-    in_new = F.col("n").isNotNull()
-    action = (
-        F.when(in_old & ~in_new, "delete")
-        .when(~in_old & in_new, "insert")
-        .when(F.col("o").eqNullSafe(F.col("n")), "same")
-        .otherwise("update")
-    )
-    return joined.select(F.coalesce("n_id", "o_id").alias("trip_id"), action.alias("action"), "o_m", "n_m")
-
-
-def apply_merge(spark: SparkSession, fact_path: str, new_fact: DataFrame, actions: DataFrame) -> dict[str, int]:
-    """Rewrite only the start-month partitions of ``fact_path`` that hold a changed row.
-
-    ``fact_path`` must be a table written earlier in the same run: months left
-    without rows are removed from it.
-    """
-    changed = actions.where(F.col("action") != "same")
-    left = changed.where(F.col("action") != "insert").select(F.col("o_m").alias("m"))
-    entered = changed.where(F.col("action") != "delete").select(F.col("n_m").alias("m"))
-    months = {r.m for r in left.union(entered).distinct().collect()}  # None: trips without a start date
-    summary = {r.action: r["count"] for r in actions.groupBy("action").count().collect()}
-    month = F.col(MONTH_PARTITION)
-    in_months = month.isin([m for m in months if m is not None])
-    targets = new_fact.where(F.coalesce(in_months, F.lit(False)) | (month.isNull() & F.lit(None in months))).checkpoint(eager=True)
-    targets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(fact_path)
-    # A dynamic overwrite cannot empty a month that lost every row; that month's folder
-    # belongs to the table this run wrote, so it is removed directly.
-    emptied = months - {r[0] for r in targets.select(MONTH_PARTITION).distinct().collect()}
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    for gone in emptied:
-        folder = hadoop.Path(f"{fact_path}/{MONTH_PARTITION}={gone or '__HIVE_DEFAULT_PARTITION__'}")
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    summary["partitions_rewritten"] = len(months)
-    return summary
+def rebuild_identity(stg: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    """Station sources, links, chains and the dimension from staged trips; returns the stored dimension."""
+    save_table(identity.station_sources(identity.trip_endpoints(stg)), f"{folder}/station_sources")
+    return store_dimension(load_table(spark, f"{folder}/station_sources"), folder)
+
+
+def _month(started: Column) -> Column:
+    return F.coalesce(F.date_format(started, "yyyyMM"), F.lit(UNDATED))
+
+
+def _months(df: DataFrame) -> set[str]:
+    """The months present in ``df``; as many as the calendar has, whatever the number of trips."""
+    return {r[0] for r in df.select(MONTH).distinct().collect()}
+
+
+def changed_stretches(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(source_id, from_month, to_month): when a source ID has a live version in one dimension only."""
+    sides = [dim.select("source_id", F.struct("valid_from", "valid_to").alias(name)) for name, dim in (("o", old), ("n", new))]
+    both = sides[0].join(sides[1], "source_id", "full").where(~F.col("o").eqNullSafe(F.col("n")))
+    whole = F.coalesce("o", "n")
+    moved = lambda bound: F.struct(F.least(f"o.{bound}", f"n.{bound}").alias("a"), F.greatest(f"o.{bound}", f"n.{bound}").alias("b"))
+    stretches = F.when(F.col("o").isNull() | F.col("n").isNull(),
+                       F.array(F.struct(whole["valid_from"].alias("a"), whole["valid_to"].alias("b")))).otherwise(
+        F.array(moved("valid_from"), moved("valid_to")))
+    return both.select("source_id", F.explode(stretches).alias("s")).where("s.a < s.b").select(
+        "source_id", _month(F.col("s.a")).alias("from_month"), _month(F.col("s.b")).alias("to_month"))
+
+
+class StandingFact:
+    """The trip fact in ``folder``, as of its latest finished update."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.places: dict[str, dict[str, str]] = {name: {} for name in TABLES}
+        self.schemas: dict[str, T.StructType] = {}
+        self.dimension: str | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> StandingFact:
+        """The latest finished update stored in ``folder``."""
+        fact = cls(spark, folder)
+        log = load_table(spark, f"{fact.folder}/updates")
+        latest = log.where(F.col("run") == log.agg(F.max("run")).first()[0])
+        for row in latest.collect():  # one row for each table and month
+            fact.schemas[row.name] = T.StructType.fromJson(json.loads(row.schema))
+            fact.dimension = row.dimension
+            if row.month:
+                fact.places[row.name][row.month] = row.path
+        return fact
+
+    def load(self, name: str, months: set[str] | None = None) -> DataFrame:
+        """The rows of ``months`` (all by default); no other folder is opened."""
+        held = self.places[name]
+        paths = [path for month, path in sorted(held.items()) if months is None or month in months]
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+    def dim_station(self) -> DataFrame:
+        return load_table(self.spark, self.dimension)
+
+    def trips(self, months: set[str] | None = None) -> DataFrame:
+        """Staged trips of ``months``."""
+        current = staging.normalize_current(self.load("rides", months).drop(MONTH))
+        return current.unionByName(self.load("legacy", months).drop(MONTH))
+
+    def fct_trips(self) -> DataFrame:
+        """The whole fact, numbered by the present dimension."""
+        return fact_ops.fact_of_versions(self.load("keyed"), self.dim_station())
+
+    def _replace(self, name: str, rows: DataFrame, months: set[str], run: str) -> None:
+        """Store ``rows`` as all there is of ``months`` (a month may be left empty)."""
+        folder = f"{self.folder}/{run}/{name}"
+        self.schemas.setdefault(name, T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]))
+        rows.withColumn("month", F.col(MONTH)).repartition("month", F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(8))).write.partitionBy("month").parquet(folder)
+        written = {r[0] for r in load_table(self.spark, folder).select(F.col(MONTH)).distinct().collect()} if months else set()
+        for month in months:
+            self.places[name].pop(month, None)
+        self.places[name] |= {month: f"{folder}/month={month}" for month in written}
+
+    def add(self, legacy_rides: DataFrame, current_rides: DataFrame) -> dict[str, set[str]]:
+        """Take in the rows of newly landed files; returns which months were staged and which keyed again.
+
+        Each file may be added once. The result equals a full build over all rows added so far.
+        """
+        run = new_run_id()
+        scratch = f"{self.folder}/{run}"
+        first = self.dimension is None
+
+        # Which copy of a ride is kept: the best of the copy kept so far and the new ones.
+        fresh = current_rides.withColumn("is_new", F.lit(True))
+        if first:
+            candidates = fresh
+        else:
+            ids = current_rides.select(F.col("ride_id").alias("id")).distinct()
+            same = F.col("ride_id").eqNullSafe(F.col("id"))
+            again = _months(self.load("ride_ids").join(ids, same, "left_semi"))
+            earlier = self.load("rides", again).join(ids, same, "left_semi")
+            candidates = earlier.drop(MONTH).withColumn("is_new", F.lit(False)).unionByName(fresh)
+        save_table(staging.keep_preferred_copies(candidates).where("is_new").drop("is_new"), f"{scratch}/chosen")
+        chosen = load_table(self.spark, f"{scratch}/chosen")
+        chosen = chosen.withColumn(MONTH, _month(parse_timestamp(F.col("started_at"))))
+        months = _months(chosen)
+        rides = chosen
+        if not first:
+            winners = chosen.select(F.col("ride_id").alias("id"))
+            months |= _months(self.load("ride_ids", again).join(winners, same, "left_semi"))
+            kept = self.load("rides", months).join(winners, same, "left_anti")
+            rides = kept.unionByName(chosen)
+        self._replace("rides", rides, months, run)
+        self._replace("ride_ids", self.load("rides", months).select("ride_id", MONTH), months, run)
+
+        # Legacy trip IDs count within a file, so a new file moves none of the earlier ones.
+        save_table(staging.stage_legacy_trips(legacy_rides), f"{scratch}/new_legacy")
+        legacy = load_table(self.spark, f"{scratch}/new_legacy").withColumn(MONTH, _month(F.col("started_at")))
+        new_months = _months(legacy)
+        self._replace("legacy", legacy if first else self.load("legacy", new_months).unionByName(legacy), new_months, run)
+        months |= new_months
+
+        ends = identity.trip_endpoints(self.trips(months).withColumn(MONTH, _month(F.col("started_at"))), MONTH)
+        self._replace("names", identity.sighting_summary(ends, MONTH), months, run)
+        self._replace("positions", identity.position_counts(ends, MONTH), months, run)
+        save_table(identity.profile_stations(self.load("names"), self.load("positions")), f"{scratch}/station_sources")
+        old = None if first else self.dim_station()
+        new = store_dimension(load_table(self.spark, f"{scratch}/station_sources"), scratch)
+        self.dimension = f"{scratch}/dim_station"
+
+        keyed = set(months)
+        if old is not None:
+            moved = changed_stretches(old, new)
+            keyed |= _months(self.load("names").join(moved, "source_id").where(
+                (F.col(MONTH) != UNDATED) & F.col(MONTH).between(F.col("from_month"), F.col("to_month"))))
+        trips = fact_ops.with_versions(self.trips(keyed), new).withColumn(MONTH, _month(F.col("started_at")))
+        self._replace("keyed", trips, keyed, run)
+        self._finish(run)
+        return {"staged": months, "keyed": keyed}
+
+    def _finish(self, run: str) -> None:
+        rows = [(run, self.dimension, name, self.schemas[name].json(), month, path)
+                for name in TABLES for month, path in (self.places[name] or {None: None}).items()]
+        log = self.spark.createDataFrame(rows, "run string, dimension string, name string, schema string, month string, path string")
+        log.coalesce(1).write.mode("append").parquet(f"{self.folder}/updates")
 
 
 def upsert_fact_by_month(spark: SparkSession, legacy_rides: DataFrame, current_rides: DataFrame, folder: str) -> DataFrame:
-    """Build the warehouse without the latest file month, then merge that month in.
+    """A standing fact of all files but those of the latest file month, with that month added.
 
     Returns the merged fact table; it equals a full build over all rides.
     """
-    month = latest_file_month(legacy_rides, current_rides)
-    old_legacy = legacy_rides.where(file_month_of(legacy_rides) != month)
-    old_current = current_rides.where(file_month_of(current_rides) != month)
-    new_legacy = legacy_rides.where(file_month_of(legacy_rides) == month)
-    new_current = current_rides.where(file_month_of(current_rides) == month)
-
-    # the existing warehouse, as it stood before the month landed
-    save_table(staging.stg_trips(old_legacy, old_current), f"{folder}/before/stg_trips")
-    stg_before = load_table(spark, f"{folder}/before/stg_trips")
-    dim_before = rebuild_identity(stg_before, f"{folder}/before", spark)
-    fact_path = f"{folder}/fct_trips"
-    save_table(with_month(fact_ops.fct_trips(stg_before, dim_before)), fact_path, (MONTH_PARTITION,))
-
-    # the month arrives
-    save_table(merge_staged(stg_before, old_current, new_legacy, new_current), f"{folder}/after/stg_trips")
-    stg_after = load_table(spark, f"{folder}/after/stg_trips")
-    dim_after = rebuild_identity(stg_after, f"{folder}/after", spark)
-    new_fact = with_month(fact_ops.fct_trips(stg_after, dim_after))
-    actions = merge_actions(load_fact(spark, fact_path), new_fact)
-    apply_merge(spark, fact_path, new_fact, actions.checkpoint(eager=True))
-    return load_fact(spark, fact_path).select(*FACT_COLUMNS)
+    month = F.lit(latest_file_month(legacy_rides, current_rides))
+    latest = lambda rides: file_month_of(rides).eqNullSafe(month)
+    standing = StandingFact(spark, folder)
+    standing.add(legacy_rides.where(~latest(legacy_rides)), current_rides.where(~latest(current_rides)))
+    standing.add(legacy_rides.where(latest(legacy_rides)), current_rides.where(latest(current_rides)))
+    return standing.fct_trips()

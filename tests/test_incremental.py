@@ -1,69 +1,73 @@
-"""The month merge classifies rows by trip_id and rewrites only the months it touches."""
+"""A standing fact that takes in files month by month equals a full build and leaves other months alone.
+
+All rides are made up for the test.
+"""
 
 import datetime as dt
-import os
-
-from pyspark.sql import functions as F
-
-from dockline.operators.fact import FACT_COLUMNS
-from dockline.plans import incremental
-
-SCHEMA = (
-    "trip_id string, system string, date_key date, started_at timestamp_ntz, ended_at timestamp_ntz, "
-    "duration_min double, rider_type string, bike_type string, start_station_sk bigint, start_station_key bigint, "
-    "end_station_sk bigint, end_station_key bigint, start_area string, end_area string, is_round_trip boolean, "
-    "dock_distance_km double, is_dockless boolean, is_unresolved_station boolean, is_bad_duration boolean, "
-    "is_out_of_window boolean"
-)
-
-
-def row(trip_id, day, key=1):
-    start = dt.datetime(2024, day[0], day[1], 8, 0)
-    return (trip_id, "current", start.date(), start, start, 10.0, "member", "classic", key, key, key, key,
-            "Jersey City", "Jersey City", True, 0.0, False, False, False, False)
-
-
-def test_merge_actions_and_partition_rewrite(spark, tmp_path):
-    old = spark.createDataFrame([row("a", (1, 5)), row("b", (1, 6)), row("c", (2, 1)), row(None, (3, 3))], SCHEMA)
-    new = spark.createDataFrame([row("a", (1, 5)), row("b", (1, 6), key=2), row("d", (4, 2)), row(None, (3, 3))], SCHEMA)
-    actions = {r.trip_id: r.action for r in incremental.merge_actions(
-        incremental.with_month(old), incremental.with_month(new)).collect()}
-    assert actions == {"a": "same", "b": "update", "c": "delete", "d": "insert", None: "same"}
-
-    path = str(tmp_path / "fct")
-    incremental.with_month(old).write.partitionBy(incremental.MONTH_PARTITION).parquet(path)
-    untouched = os.path.join(path, "start_month=202403")
-    before = sorted(os.listdir(untouched))
-    fact_new = incremental.with_month(new)
-    summary = incremental.apply_merge(
-        spark, path, fact_new, incremental.merge_actions(incremental.load_fact(spark, path), fact_new).checkpoint()
-    )
-    assert summary["partitions_rewritten"] == 3
-    assert sorted(os.listdir(untouched)) == before
-    merged = incremental.load_fact(spark, path).select(*FACT_COLUMNS)
-    got = sorted((r.trip_id or "", r.start_station_key) for r in merged.collect())
-    assert got == [("", 1), ("a", 1), ("b", 2), ("d", 1)]
-    assert merged.where(F.col("trip_id") == "c").count() == 0
-
-
-def test_merge_empties_the_month_of_trips_without_a_date(spark, tmp_path):
-    undated = ("a", "current", None, None, *row("a", (1, 5))[4:])
-    old = spark.createDataFrame([undated, row("b", (2, 1)), row("c", (3, 1))], SCHEMA)
-    new = incremental.with_month(spark.createDataFrame([row("a", (1, 5)), row("c", (3, 1))], SCHEMA))
-    path = f"file:{tmp_path}/fct"
-    incremental.with_month(old).write.partitionBy(incremental.MONTH_PARTITION).parquet(path)
-    actions = incremental.merge_actions(incremental.load_fact(spark, path), new).checkpoint()
-    incremental.apply_merge(spark, path, new, actions)
-    got = incremental.load_fact(spark, path).select("trip_id", "start_month").collect()
-    assert sorted(map(tuple, got)) == [("a", "202401"), ("c", "202403")]
-
-
-def test_a_merge_of_undated_trips_keeps_the_unchanged_ones(spark, tmp_path):
-    from dockline.plans.incremental import apply_merge
-
-    path, schema = str(tmp_path / "fact"), "trip_id string, v int, start_month string"
-    spark.createDataFrame([("a", 1, None), ("b", 1, None), ("c", 1, "202401")], schema).write.partitionBy("start_month").parquet(path)
-    new = spark.createDataFrame([("a", 2, None), ("b", 1, None), ("c", 1, "202401")], schema)
-    actions = spark.createDataFrame([("a", "update", None, None), ("b", "same", None, None)], "trip_id string, action string, o_m string, n_m string")
-    apply_merge(spark, path, new, actions)
-    assert {(r.trip_id, r.v) for r in spark.read.parquet(path).collect()} == {("a", 2), ("b", 1), ("c", 1)}
+
+import pytest
+
+from dockline.operators import fact, identity, staging
+from dockline.plans.incremental import StandingFact, changed_stretches
+from tests.rides import HARBOR, current_df, current_trip, legacy_df, moving_docks
+
+
+def full_build(legacy, current):
+    stg = staging.stg_trips(legacy, current)
+    sources = identity.station_sources(identity.trip_endpoints(stg))
+    placeable = identity.placeable_stations(sources)
+    links = identity.station_links(identity.succession_candidates(placeable))
+    return fact.fct_trips(stg, identity.dim_station(identity.station_chains(placeable, links), sources, links))
+
+
+def same_rows(a, b):
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
+
+
+@pytest.fixture(scope="module")
+def files(spark):
+    """The ride tables split by file, in order of their months, with rides that have no start, no ID or a late copy."""
+    legacy, current = moving_docks(spark)
+    odd = [current_trip("lost", "JC210", "Harbor", HARBOR, None, None, None, None, None),
+           current_trip(None, "JC210", "Harbor", HARBOR, "JC210", "Harbor", HARBOR, "2021-02-03 08:00:00", "2021-02-03 08:20:00"),
+           current_trip(None, "JC210", "Harbor", HARBOR, "JC210", "Harbor", HARBOR, "2021-03-03 08:00:00", "2021-03-03 08:20:00", file="JC-202103.csv"),
+           current_trip("early", "JC210", "Harbor", HARBOR, "JC210", "Harbor", HARBOR, "2021-03-01 00:05:00", "2021-03-01 00:15:00"),
+           current_trip("early", "JC210", "Harbor", HARBOR, "JC210", "Harbor", HARBOR, "2021-03-01 00:05:00", "2021-03-01 00:15:00", file="JC-202103.csv")]
+    current = current.unionByName(current_df(spark, odd)).cache()
+    none_l, none_c = legacy_df(spark, []), current_df(spark, [])
+    return [(legacy.where(f"file_name = '{f}'") if f < "JC-202102" else none_l, current.where(f"file_name = '{f}'") if f > "JC-202101.csv" else none_c)
+            for f in ("JC-202010.csv", "JC-201901.csv", "JC-202102.csv", "JC-202103.csv")]
+
+
+def test_files_added_one_by_one_equal_a_full_build(spark, files, tmp_path):
+    standing = StandingFact(spark, f"file:{tmp_path}/fact")
+    legacy, current = files[0]
+    standing.add(*files[0])
+    for more_legacy, more_current in files[1:]:
+        standing.add(more_legacy, more_current)
+        legacy, current = legacy.unionByName(more_legacy), current.unionByName(more_current)
+        same_rows(standing.fct_trips(), full_build(legacy, current))
+    same_rows(StandingFact.open(spark, f"file:{tmp_path}/fact").fct_trips(), standing.fct_trips())
+
+
+def test_unaffected_months_are_neither_read_nor_written(spark, files, tmp_path):
+    standing = StandingFact(spark, f"file:{tmp_path}/fact")
+    for one in files[:3]:
+        standing.add(*one)
+    places = {name: dict(held) for name, held in standing.places.items()}
+    for name in ("rides", "legacy", "keyed"):
+        standing.places[name]["202010"] = f"file:{tmp_path}/nowhere"  # reading it would fail
+    done = standing.add(*files[3])
+    assert "202010" not in done["staged"] | done["keyed"] and "202103" in done["staged"]
+    for name in ("names", "positions", "ride_ids"):
+        assert standing.places[name].get("202010") == places[name].get("202010")
+
+
+def test_only_stretches_that_pass_to_another_version_change(spark):
+    day = lambda y, m: dt.datetime(y, m, 1)
+    schema = "source_id string, station_key int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    old = spark.createDataFrame([("same", 1, day(1900, 1), day(9999, 12)), ("ends", 2, day(1900, 1), day(9999, 12)), ("gone", 3, day(2020, 5), day(2020, 9))], schema)
+    new = spark.createDataFrame([("same", 7, day(1900, 1), day(9999, 12)), ("ends", 8, day(1900, 1), day(2021, 2)), ("new", 9, day(2021, 2), day(9999, 12))], schema)
+    assert {tuple(r) for r in changed_stretches(old, new).collect()} == {
+        ("ends", "202102", "999912"), ("gone", "202005", "202009"), ("new", "202102", "999912")}

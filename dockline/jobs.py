@@ -181,7 +181,7 @@ def growth_indices_long(spark: SparkSession, raw_dir: str) -> DataFrame:
 def daily_trip_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Valid trips per calendar day with the day's weather."""
     wh = Warehouse(spark, raw_dir)
-    return reports.daily_trip_counts(wh.fct_trips(), wh.dim_date())
+    return reports.daily_trip_counts(wh.trip_counts(), wh.dim_date())
 
 
 def matched_weather_cells(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def commuter_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
 def station_outages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gaps of 14 or more days without departures at New Jersey stations."""
     wh = Warehouse(spark, raw_dir)
-    return reports.station_outages(wh.fct_trips(), wh.dim_station())
+    return reports.station_outages(wh.trip_counts(), wh.dim_station())
 
 
 def rider_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -236,19 +236,19 @@ def rider_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def monthly_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly valid trips, Jersey City trips, casual share and trip-weighted weather."""
     wh = Warehouse(spark, raw_dir)
-    return dashboard.monthly_trips(wh.fct_trips(), wh.dim_date())
+    return dashboard.monthly_trips(wh.trip_counts(), wh.dim_date())
 
 
 def hourly_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Trips by year, day type and start hour, with trips per observed day."""
     wh = Warehouse(spark, raw_dir)
-    return dashboard.hourly_profile(wh.fct_trips(), wh.dim_date())
+    return dashboard.hourly_profile(wh.trip_counts(), wh.dim_date())
 
 
 def station_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest version of every placed station with all-time and 2024 departures."""
     wh = Warehouse(spark, raw_dir)
-    return dashboard.station_totals(wh.fct_trips(), wh.dim_station())
+    return dashboard.station_totals(wh.trip_counts(), wh.dim_station())
 
 
 def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def monthly_rider_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def station_activity_span(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each station's first and last active day, active days and longest gap."""
-    return analyses.station_activity_span(Warehouse(spark, raw_dir).fct_trips())
+    return analyses.station_activity_span(Warehouse(spark, raw_dir).trip_counts())
 
 
 def duration_quality(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -132,3 +132,14 @@ def is_valid_trip() -> Column:
 
 def valid_trips(fact: DataFrame) -> DataFrame:
     return fact.where(is_valid_trip())
+
+
+def trip_counts(fact: DataFrame) -> DataFrame:
+    """Valid departures per day, start hour, station and area, and how many of them are casual riders'.
+
+    Counts add up, so any report on days, hours or stations reads this small table
+    and not the trips. Its size follows stations and days, not trips.
+    """
+    return valid_trips(fact).groupBy(
+        "date_key", F.hour("started_at").alias("hour"), F.col("start_station_key").alias("station_key"), F.col("start_area").alias("area")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("rider_type") == "casual").alias("casual"))

@@ -131,9 +131,9 @@ def monthly_rider_mix(fact: DataFrame) -> DataFrame:
     )
 
 
-def station_activity_span(fact: DataFrame) -> DataFrame:
+def station_activity_span(counts: DataFrame) -> DataFrame:
     """First and last active day, active days and the longest idle stretch per station."""
-    days = active_days(fact, areas=None)
+    days = active_days(counts, areas=None)
     span = days.groupBy("station_key").agg(
         F.min("date_key").alias("first_active"),
         F.max("date_key").alias("last_active"),

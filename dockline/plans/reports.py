@@ -146,9 +146,9 @@ def like_for_like_growth(fact: DataFrame, dim: DataFrame) -> DataFrame:
 # ---- weather effect --------------------------------------------------------------------------
 
 
-def daily_trip_counts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_trip_counts(counts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Valid trips per calendar day with the day's weather; days without trips drop."""
-    per_day = valid_trips(fact).groupBy("date_key").agg(F.count(F.lit(1)).alias("trips"))
+    per_day = counts.groupBy("date_key").agg(F.sum("trips").alias("trips"))
     return per_day.join(dim_date, "date_key", "inner").select(
         "date_key", "year", "month", "is_weekend", "precip_class", "temp_max_c", F.col("trips").cast("long")
     )
@@ -299,12 +299,10 @@ def commuter_flows(fact: DataFrame, dim: DataFrame, k: int = 6) -> DataFrame:
 # ---- station outages -------------------------------------------------------------------------
 
 
-def active_days(fact: DataFrame, areas: tuple[str, ...] | None = NEW_JERSEY_AREAS) -> DataFrame:
+def active_days(counts: DataFrame, areas: tuple[str, ...] | None = NEW_JERSEY_AREAS) -> DataFrame:
     """Distinct (station_key, date_key) with a valid departure, optionally from ``areas`` only."""
-    trips = valid_trips(fact)
-    if areas:
-        trips = trips.where(F.col("start_area").isin(*areas))
-    return trips.select(F.col("start_station_key").alias("station_key"), "date_key").distinct()
+    held = counts.where(F.col("area").isin(*areas)) if areas else counts
+    return held.select("station_key", "date_key").distinct()
 
 
 def activity_gaps(days: DataFrame, min_days: int = 14) -> DataFrame:
@@ -320,9 +318,9 @@ def activity_gaps(days: DataFrame, min_days: int = 14) -> DataFrame:
     )
 
 
-def station_outages(fact: DataFrame, dim: DataFrame, min_days: int = 14) -> DataFrame:
+def station_outages(counts: DataFrame, dim: DataFrame, min_days: int = 14) -> DataFrame:
     """Gaps of ``min_days`` or more without departures at New Jersey stations."""
-    gaps = activity_gaps(active_days(fact), min_days)
+    gaps = activity_gaps(active_days(counts), min_days)
     named = gaps.join(latest_public_stations(dim).select("station_key", "station_name"), "station_key", "inner")
     return named.select("station_key", "station_name", "dark_from", "dark_to", "days_dark").orderBy(
         F.col("days_dark").desc(), "station_key", "dark_from"

@@ -28,8 +28,8 @@ from dockline.sources import load_table, read_raw, save_table
 
 # Stored models in build order.
 MODELS = ("stg_trips", "stg_weather", "station_sources", "dim_station", "dim_date", "fct_trips")
-# Intermediate results of the identity step kept beside the models.
-IDENTITY_PARTS = ("station_links", "station_chains")
+# Kept beside the models: intermediate results of the identity step, and the counts that reports share.
+PARTS = ("station_links", "station_chains", "trip_counts")
 TRIP_INPUTS = ("legacy_rides", "current_rides", "weather_payloads")
 BUILD_LOG_SCHEMA = "build_id string, fingerprint string, finished_at timestamp"
 
@@ -160,6 +160,7 @@ class Warehouse:
         dim = load_table(spark, p("dim_station"))
         # files sorted by start date keep row-group statistics tight, so date-bounded reports skip row groups
         save_table(fact_ops.fct_trips(stg, dim).sortWithinPartitions("date_key"), p("fct_trips"))
+        save_table(fact_ops.trip_counts(load_table(spark, p("fct_trips"))), p("trip_counts"))
         counts = {name: self.table(name).count() for name in MODELS} if count else {}
         finished = spark.createDataFrame(
             [(build_id, fp, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUILD_LOG_SCHEMA
@@ -170,8 +171,8 @@ class Warehouse:
 
     # ---- access ------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        """A stored model or identity part of the current build, building first if needed."""
-        if name not in MODELS + IDENTITY_PARTS:
+        """A stored model or part of the current build, building first if needed."""
+        if name not in MODELS + PARTS:
             raise ValueError(f"unknown warehouse table {name!r}")
         table = load_table(self.spark, self.path(name))
         if name == "stg_trips":
@@ -197,6 +198,9 @@ class Warehouse:
     def fct_trips(self) -> DataFrame:
         return self.table("fct_trips")
 
+    def trip_counts(self) -> DataFrame:
+        return self.table("trip_counts")
+
     def station_links(self) -> DataFrame:
         return self.table("station_links")
 

@@ -14,7 +14,7 @@ from dockline.operators import approx, identity, staging, weather
 from dockline.plans import analyses, audits, dashboard, incremental, planning, reports
 from dockline.plans.warehouse import Warehouse, new_run_id
 from dockline.session import work_folder
-from dockline.sources import archived_rides, archives, load_table, read_raw, save_table
+from dockline.sources import archived_rides, archives, export_csv, load_table, read_raw, records, save_table
 
 # ---- staging -------------------------------------------------------------------------------
 
@@ -56,6 +56,10 @@ def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).dim_date()
 
 
+def _landing_folder(spark: SparkSession, raw_dir: str) -> str:
+    return f"{work_folder(spark, raw_dir)}/landing/{new_run_id()}"
+
+
 # ---- weather ingest ------------------------------------------------------------------------
 
 
@@ -65,13 +69,17 @@ def flatten_weather_payloads(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def land_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The latest fetch's daily rows, as landed."""
-    return weather.land_weather(read_raw(spark, raw_dir, "weather_payloads"))
+    """The latest fetch's daily rows, landed as ``weather.csv`` in a new landing folder."""
+    rows = weather.land_weather(read_raw(spark, raw_dir, "weather_payloads"))
+    export_csv(rows.orderBy("time"), f"{_landing_folder(spark, raw_dir)}/weather.csv")
+    return rows
 
 
 def merge_weather_fetches(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Daily weather upserted across all fetches, newest fetch winning per day."""
-    return weather.merge_weather_fetches(read_raw(spark, raw_dir, "weather_payloads"))
+    """The stored daily weather after merging all fetches into it by date, the newest one winning."""
+    folder = f"{work_folder(spark, raw_dir)}/weather/{new_run_id()}"
+    save_table(weather.merge_weather_fetches(read_raw(spark, raw_dir, "weather_payloads")), folder)
+    return load_table(spark, folder).drop("fetched_at")
 
 
 # ---- station identity ----------------------------------------------------------------------
@@ -335,10 +343,6 @@ def approx_rider_mix_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def upsert_fact_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fact built without the latest file month, with that month merged in."""
-    from dockline.plans import incremental
-    from dockline.plans.warehouse import new_run_id
-    from dockline.session import work_folder
-
     return incremental.upsert_fact_by_month(
         spark,
         read_raw(spark, raw_dir, "legacy_rides"),
@@ -418,16 +422,12 @@ def landing_month_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def land_trip_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The validated landing of every pending month (fails on a bad archive or header).
-
-    Returns what is landed; :func:`land_trip_archives_into` also copies the bytes.
-    """
-    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), read_raw(spark, raw_dir, "landed_files"))
-    return plan.drop("member")
+    """Land every pending month in a new landing folder (fails on a bad archive or header, before landing any)."""
+    return land_trip_archives_into(spark, raw_dir, _landing_folder(spark, raw_dir))
 
 
-def land_trip_archives_into(spark: SparkSession, raw_dir: str, archive_root: str, landing_root: str) -> DataFrame:
-    """Land pending months from zip objects under ``archive_root`` into ``landing_root``.
+def land_trip_archives_into(spark: SparkSession, raw_dir: str, landing_root: str, archive_root: str | None = None) -> DataFrame:
+    """Land pending months in ``landing_root``, from ``archive_objects`` or from zip files under ``archive_root``.
 
     Months recorded as landed - in the listing's landed_files or by an earlier
     run into the same landing folder - are skipped, so a rerun resumes.
@@ -435,16 +435,50 @@ def land_trip_archives_into(spark: SparkSession, raw_dir: str, archive_root: str
     landed = read_raw(spark, raw_dir, "landed_files")
     landed = landed.unionByName(archives.landed_record(spark, landing_root, landed))
     plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), landed)
-    return archives.land_archives(spark, plan, archive_root, landing_root)
+    return archives.land_archives(spark, plan, archive_root or read_raw(spark, raw_dir, "archive_objects"), landing_root)
+
+
+def ingest_years(spark: SparkSession, raw_dir: str, years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
+    """Land the trip files of ``years`` and their span of daily weather in a new folder; how many records each file has."""
+    folder = _landing_folder(spark, raw_dir)
+    nothing = read_raw(spark, raw_dir, "landed_files").limit(0)
+    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), nothing, years)
+    landed = archives.land_archives(spark, plan, read_raw(spark, raw_dir, "archive_objects"), folder)
+    days = weather.land_weather(read_raw(spark, raw_dir, "weather_payloads")).where(
+        F.col("time").between(f"{min(years)}-01-01", f"{max(years)}-12-31"))
+    export_csv(days.orderBy("time"), f"{folder}/weather.csv")
+    files = landed.select(F.concat(F.lit("trips/"), "layout", F.lit("/"), "file_name").alias("file_name"), F.col("key").alias("source_key"))
+    files = files.union(spark.createDataFrame([("weather.csv", None)], files.schema))
+    counts = records.record_counts(spark, [f"{folder}/weather.csv", f"{folder}/trips/*/*.csv"] if plan.head(1) else f"{folder}/weather.csv")
+    return files.join(counts, F.col("path").endswith(F.concat(F.lit("/"), F.col("file_name"))), "left").select(
+        "file_name", "source_key", F.coalesce("records", F.lit(0)).alias("records"))
+
+
+def _new_rides(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The legacy and current ride rows of every archive that is still to be landed."""
+    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), read_raw(spark, raw_dir, "landed_files"))
+    folder = f"{work_folder(spark, raw_dir)}/archived/{new_run_id()}"
+    save_table(archived_rides.read_archived_rides(plan, read_raw(spark, raw_dir, "archive_objects")), folder)
+    rides = load_table(spark, folder)
+    return archived_rides.rides_of(rides, "legacy"), archived_rides.rides_of(rides, "current")
 
 
 def stage_new_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Staged trips of every archive that is still to be landed, read from the archives themselves."""
-    plan = archives.landing_plan(read_raw(spark, raw_dir, "trip_archives"), read_raw(spark, raw_dir, "landed_files"))
-    folder = f"{work_folder(spark, raw_dir)}/archived/{new_run_id()}"
-    save_table(archived_rides.read_archived_rides(plan, read_raw(spark, raw_dir, "archive_objects")), folder)
-    records = load_table(spark, folder)
-    return staging.stg_trips(archived_rides.rides_of(records, "legacy"), archived_rides.rides_of(records, "current"))
+    return staging.stg_trips(*_new_rides(spark, raw_dir))
+
+
+def monthly_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load newly published archives into a standing fact of the landed files; each month's valid trips before and after."""
+    landed = read_raw(spark, raw_dir, "landed_files").select("file_name").distinct()
+    old = [read_raw(spark, raw_dir, name).join(landed, "file_name", "left_semi") for name in ("legacy_rides", "current_rides")]
+    new = _new_rides(spark, raw_dir)
+    land_trip_archives(spark, raw_dir)
+    fact = incremental.StandingFact(spark, f"{work_folder(spark, raw_dir)}/standing/{new_run_id()}")
+    fact.add(*old)
+    before = incremental.valid_by_month(fact.fct_trips())
+    fact.add(*new)
+    return incremental.compare_months(before, incremental.valid_by_month(fact.fct_trips()))
 
 
 # ---- planning ------------------------------------------------------------------------------
@@ -509,8 +543,6 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Returns one row per table and report with its row count.
     """
-    from dockline.sources import export_csv
-
     wh = Warehouse(spark, raw_dir)
     counts = wh.build(count=True)
     rows = [(name, "table", int(n)) for name, n in counts.items()]
@@ -537,10 +569,6 @@ def export_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Never rebuilds a model that is already stored for these inputs.
     """
-    from dockline.sources import export_csv
-
-    from dockline.plans.warehouse import new_run_id
-
     wh = Warehouse(spark, raw_dir)
     out = f"{wh.build_dir}/dashboard/{new_run_id()}"
     rows = []

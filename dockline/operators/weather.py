@@ -61,17 +61,19 @@ def stg_weather(landed_weather: DataFrame) -> DataFrame:
     )
 
 
-def merge_weather_fetches(payloads: DataFrame) -> DataFrame:
-    """Daily weather upserted across fetches: each day comes whole from the newest fetch holding it."""
-    flat = flatten_weather_payloads(payloads).withColumn("weather_date", F.col("time").cast("date"))
-    best = flat.groupBy("weather_date").agg(
-        F.max(
-            F.struct("fetched_at", "payload_id", *[F.col(m).alias(s) for m, s in DAILY_MEASURES])
-        ).alias("b")
-    )
-    return best.select(
-        "weather_date", *[F.col(f"b.{s}").alias(s) for _, s in DAILY_MEASURES], F.col("b.payload_id").alias("payload_id")
-    )
+def merge_weather_fetches(payloads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Daily weather after upserting fetches: each day comes whole from the newest fetch holding it.
+
+    ``stored`` is an earlier result. Fetches may be merged at once or one by one, in any order;
+    ``fetched_at`` tells later merges how new a day's values are.
+    """
+    measures = [s for _, s in DAILY_MEASURES]
+    days = flatten_weather_payloads(payloads).select(
+        F.col("time").cast("date").alias("weather_date"), *[F.col(m).alias(s) for m, s in DAILY_MEASURES], "payload_id", "fetched_at")
+    if stored is not None:
+        days = stored.unionByName(days)
+    best = days.groupBy("weather_date").agg(F.max(F.struct("fetched_at", "payload_id", *measures)).alias("b"))
+    return best.select("weather_date", *[f"b.{s}" for s in measures], "b.payload_id", "b.fetched_at")
 
 
 def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockline.functions import parse_timestamp
+from dockline.functions import month_start, parse_timestamp
 from dockline.operators import fact as fact_ops
 from dockline.operators import identity, staging
 from dockline.plans.warehouse import new_run_id
@@ -201,6 +201,18 @@ class StandingFact:
         log.coalesce(1).write.mode("append").parquet(f"{self.folder}/updates")
 
 
+def valid_by_month(fact: DataFrame) -> DataFrame:
+    """(month_start, trips): valid trips per month of their start."""
+    return fact_ops.valid_trips(fact).groupBy(month_start(F.col("date_key")).alias("month_start")).agg(F.count("*").alias("trips"))
+
+
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(month_start, trips_before, trips_after) for every month in either count."""
+    sides = [side.withColumnRenamed("trips", name) for name, side in (("trips_before", before), ("trips_after", after))]
+    return sides[0].join(sides[1], "month_start", "full").select(
+        "month_start", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("trips_before", "trips_after"))).orderBy("month_start")
+
+
 def upsert_fact_by_month(spark: SparkSession, legacy_rides: DataFrame, current_rides: DataFrame, folder: str) -> DataFrame:
     """A standing fact of all files but those of the latest file month, with that month added.
 

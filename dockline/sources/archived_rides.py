@@ -50,7 +50,9 @@ def read_archived_rides(plan: DataFrame, objects: DataFrame) -> DataFrame:
     ``objects`` (key, content) holds the archives. Each is read by one task, which passes its rows
     on in batches. A record with more or fewer fields than its header fails the job.
     """
-    archives = objects.join(plan, "key").select("content", "member", "layout", "file_name")
+    # A planned archive that the table lacks fails the job instead of leaving out its rides.
+    content = F.coalesce("content", F.raise_error(F.concat(F.lit("no content for "), F.col("key"))))
+    archives = plan.join(objects, "key", "left").select(content.alias("content"), "member", "layout", "file_name")
     return archives.repartitionByRange(max(1, plan.count()), "file_name").mapInArrow(
         _read, "layout string, file_name string, fields array<string>")
 

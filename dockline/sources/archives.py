@@ -9,11 +9,13 @@ implies. The layout always comes from the header, never from the date.
 
 from __future__ import annotations
 
-import io
+import hashlib
+import uuid
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,74 +175,64 @@ def landing_plan(archives: DataFrame, landed: DataFrame, years=DEFAULT_YEARS, pr
     )
 
 
-def _copy_members(archive_root: str, landing_root: str):
-    """Executor-side copier: each row's CSV member streamed from its zip to the landing folder.
+def _contents(stream) -> bytes:
+    digest = hashlib.sha256()
+    while chunk := stream.read(1 << 20):
+        digest.update(chunk)
+    return digest.digest()
 
-    The bytes go to a temporary name unique to this attempt and are then moved
-    into place. A file already at the destination (from an interrupted earlier
-    run) is accepted when it holds exactly the member's bytes and is otherwise
-    an error; it is never replaced.
-    """
-
-    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import hashlib
-        import uuid
 
-        from pyarrow import fs as pafs
+def _land_member(archive: zipfile.ZipFile, member: str, store: pafs.FileSystem, final: str) -> int:
+    """Copy one member unchanged to ``final`` and return its size; only pieces of it are in memory.
 
-        src_fs, src_base = pafs.FileSystem.from_uri(archive_root)
-        dst_fs, dst_base = pafs.FileSystem.from_uri(landing_root)
-        for batch in batches:
-            sizes = []
-            for key, layout, file_name, member in zip(batch["key"], batch["layout"], batch["file_name"], batch["member"]):
-                with src_fs.open_input_file(f"{src_base}/{key}") as raw:
-                    payload = raw.read()
-                dst_dir = f"{dst_base}/trips/{layout}"
-                final = f"{dst_dir}/{file_name}"
-                with zipfile.ZipFile(io.BytesIO(payload)) as zf:
-                    info = zf.getinfo(member)
-                    if dst_fs.get_file_info(final).type != pafs.FileType.NotFound:
-                        digest = hashlib.sha256()
-                        with zf.open(member) as src:
-                            while chunk := src.read(1 << 20):
-                                digest.update(chunk)
-                        landed = hashlib.sha256()
-                        with dst_fs.open_input_stream(final) as existing:
-                            while chunk := existing.read(1 << 20):
-                                landed.update(chunk)
-                        if digest.digest() != landed.digest():
-                            raise FileExistsError(f"{final} exists with other contents than {key}:{member}")
-                        sizes.append(info.file_size)
-                        continue
-                    dst_fs.create_dir(dst_dir, recursive=True)
-                    tmp = f"{dst_dir}/.{file_name}.{uuid.uuid4().hex}.part"
-                    n = 0
-                    with zf.open(member) as src, dst_fs.open_output_stream(tmp) as out:
-                        while chunk := src.read(1 << 20):
-                            out.write(chunk)
-                            n += len(chunk)
-                dst_fs.move(tmp, final)
-                sizes.append(n)
-            yield batch.assign(size_bytes=sizes)
-
-    return copy
-
-
-def land_archives(
-    spark: SparkSession, plan: DataFrame, archive_root: str, landing_root: str
-) -> DataFrame:
+    The bytes go to a temporary name unique to this attempt and are then moved into place. A file
+    already at the destination (from an interrupted earlier run) is accepted when it holds
+    exactly the member's bytes and is otherwise an error; it is never replaced.
+    """
+    size = archive.getinfo(member).file_size
+    if store.get_file_info(final).type != pafs.FileType.NotFound:
+        with archive.open(member) as wanted, store.open_input_stream(final) as existing:
+            if _contents(wanted) != _contents(existing):
+                raise FileExistsError(f"{final} exists with other contents than {member}")
+        return size
+    folder, name = final.rsplit("/", 1)
+    store.create_dir(folder, recursive=True)
+    part = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
+    with archive.open(member) as source, store.open_output_stream(part) as out:
+        while chunk := source.read(1 << 20):
+            out.write(chunk)
+    store.move(part, final)
+    return size
+
+
+def land_archives(spark: SparkSession, plan: DataFrame, archives: str | DataFrame, landing_root: str) -> DataFrame:
     """Copy each planned CSV member into ``<landing_root>/trips/<layout>/`` and record it.
 
-    One task per archive copies the bytes unchanged (through a temporary name,
-    so a stopped job leaves no half file under the final name). The landed
-    files are then appended to ``<landing_root>/_landed_files`` so a rerun's
-    plan skips them.
+    ``archives`` is the folder that holds the zip objects by key, or a table of them (key, content).
+    One task per archive copies the bytes unchanged. In a folder, only the archive's directory and the
+    wanted member are read, piece by piece. The landed files are then appended to
+    ``<landing_root>/_landed_files`` so a rerun's plan skips them.
     """
-    n_months = max(plan.count(), 1)
-    copied = plan.repartition(n_months, "month").mapInPandas(
-        _copy_members(archive_root, landing_root),
-        "month string, key string, layout string, file_name string, member string, size_bytes long",
+    folder = archives if isinstance(archives, str) else None
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = pafs.FileSystem.from_uri(landing_root)
+        source, base = pafs.FileSystem.from_uri(folder) if folder else (None, None)
+        for batch in batches:
+            sizes = []
+            for row in range(len(batch)):
+                key, layout, file_name, member = (batch.column(c)[row].as_py() for c in ("key", "layout", "file_name", "member"))
+                held = source.open_input_file(f"{base}/{key}") if folder else pa.BufferReader(batch.column("content")[row].as_buffer())
+                with held, zipfile.ZipFile(held) as archive:
+                    sizes.append(_land_member(archive, member, store, f"{root}/trips/{layout}/{file_name}"))
+            yield batch.select(["month", "key", "layout", "file_name"]).append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+    rows = plan if folder else plan.join(archives.select("key", "content"), "key")
+    copied = rows.repartitionByRange(max(plan.count(), 1), "month").mapInArrow(
+        copy, "month string, key string, layout string, file_name string, size_bytes long"
     ).checkpoint(eager=True)
+    if not folder and copied.count() != plan.count():
+        raise LandingError("the table of archives lacks some that are to be landed")
     record = copied.select(
         "layout", "file_name", F.localtimestamp().alias("landed_at"), "size_bytes"
     )

@@ -70,3 +70,9 @@ def parsed(records: DataFrame, names: list[str], options: dict[str, str]) -> Dat
     return (records.where("record_no > 1").where(F.trim(text) != "")
             .select(F.from_csv(text, schema, options).alias("fields"), F.element_at(F.split("path", "/"), -1).alias("file_name"))
             .select("fields.*", "file_name"))
+
+
+def record_counts(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """(path, records): the records below each CSV file's header; empty lines do not count."""
+    found = whole_records(text_lines(spark, paths)).where("record_no > 1").where(F.regexp_replace("record", r"\r$", "") != "")
+    return found.groupBy("path").agg(F.count("*").alias("records"))

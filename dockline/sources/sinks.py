@@ -1,7 +1,9 @@
-"""Built tables are Parquet folders replaced in full; reports are single CSV part files."""
+"""Built tables are Parquet folders; reports are single CSV files."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,8 +28,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
     Only for reports of bounded size: coalescing to one partition concatenates
     the sorted partitions in order, so the file keeps the report's ordering.
-    Null is written as an empty field.
+    Null is written as an empty field. Fails if ``path`` exists.
     """
+    spark = df.sparkSession
+    folder = f"{path}.{uuid.uuid4().hex}"
     (
         df.coalesce(1)
         .write.mode("errorifexists")
@@ -37,10 +41,14 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(folder)
     )
-
-
-def ordered_head(df: DataFrame, order: list, n: int = 15) -> DataFrame:
-    """The first ``n`` rows of a report in the given order, as a preview."""
-    return df.orderBy(*order).limit(n)
+    # Spark writes a folder; its one file becomes the report.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    store = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target):
+        raise FileExistsError(path)
+    part = next(f.getPath() for f in store.listStatus(source) if f.getPath().getName().startswith("part-"))
+    store.rename(part, target)
+    store.delete(source, True)

@@ -107,11 +107,8 @@ def dock_positions(counts: DataFrame) -> DataFrame:
         *(F.max(F.when(F.col("axis") == axis, F.col("m"))).alias(axis) for axis in ("lat", "lng")))
 
 
-def profile_stations(summary: DataFrame, counts: DataFrame) -> DataFrame:
-    """Station profiles from :func:`sighting_summary` and :func:`position_counts`, made at once or in parts.
-
-    Parts (of a month, say) are added up, so a new part needs no look at earlier trips.
-    """
+def merge_summaries(summary: DataFrame) -> DataFrame:
+    """Per ID: smallest system, latest name, span and number of sightings, from :func:`sighting_summary` rows."""
     profile = summary.groupBy("source_id").agg(
         F.min("system").alias("system"),
         F.min("first_seen").alias("first_seen"),
@@ -124,17 +121,25 @@ def profile_stations(summary: DataFrame, counts: DataFrame) -> DataFrame:
             )
         ).alias("latest"),
     )
-    return profile.join(dock_positions(counts), "source_id", "left").select(
+    return profile.select(
         "source_id",
         "system",
         F.col("latest.station_name").alias("station_name"),
         "first_seen",
         "last_seen",
         F.col("endpoint_events").cast("long").alias("endpoint_events"),
-        "lat",
-        "lng",
+    )
+
+
+def profile_stations(summary: DataFrame, counts: DataFrame) -> DataFrame:
+    """Station profiles from :func:`sighting_summary` and :func:`position_counts`, made at once or in parts.
+
+    Parts (of a month, say) are added up, so a new part needs no look at earlier trips.
+    """
+    return merge_summaries(summary).join(dock_positions(counts), "source_id", "left").select(
+        "*",
         classify_area(F.col("source_id"), F.col("system"), F.col("lng")).alias("area"),
-        flag_public(F.col("latest.station_name")).alias("is_public"),
+        flag_public(F.col("station_name")).alias("is_public"),
     )
 
 

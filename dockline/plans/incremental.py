@@ -17,7 +17,9 @@ see all of an update or nothing, and no earlier file is changed.
 from __future__ import annotations
 
 import json
+from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,7 @@ from dockline.plans.warehouse import new_run_id
 from dockline.sources import load_table, save_table
 
 MONTH = "start_month"
-#: Tables stored by month, and the month of trips without a start time.
-TABLES = ("rides", "ride_ids", "legacy", "names", "positions", "keyed")
+#: The month of trips without a start time.
 UNDATED = "none"
 
 
@@ -85,27 +86,36 @@ def changed_stretches(old: DataFrame, new: DataFrame) -> DataFrame:
         "source_id", _month(F.col("s.a")).alias("from_month"), _month(F.col("s.b")).alias("to_month"))
 
 
-class StandingFact:
-    """The trip fact in ``folder``, as of its latest finished update."""
+class StandingRides:
+    """Staged trips and what adds up from them, in ``folder``, as of the latest finished update."""
+
+    #: Tables stored by month.
+    tables = ("rides", "ride_ids", "legacy", "names", "positions", "days")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.places: dict[str, dict[str, str]] = {name: {} for name in TABLES}
+        self.places: dict[str, dict[str, str]] = {name: {} for name in self.tables}
         self.schemas: dict[str, T.StructType] = {}
         self.dimension: str | None = None
+        self.taken: set[str] = set()
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> StandingFact:
-        """The latest finished update stored in ``folder``."""
-        fact = cls(spark, folder)
-        log = load_table(spark, f"{fact.folder}/updates")
-        latest = log.where(F.col("run") == log.agg(F.max("run")).first()[0])
-        for row in latest.collect():  # one row for each table and month
-            fact.schemas[row.name] = T.StructType.fromJson(json.loads(row.schema))
-            fact.dimension = row.dimension
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The latest finished update stored in ``folder``, or an empty start."""
+        rides = cls(spark, folder)
+        try:
+            log = load_table(spark, f"{rides.folder}/updates")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return rides  # nothing has been taken in yet
+        rides.taken = {r[0] for r in log.select("source").distinct().collect()}
+        for row in log.where(F.col("run") == log.agg(F.max("run")).first()[0]).collect():  # a row for each table and month
+            rides.schemas[row.name] = T.StructType.fromJson(json.loads(row.schema))
+            rides.dimension = row.dimension
             if row.month:
-                fact.places[row.name][row.month] = row.path
-        return fact
+                rides.places[row.name][row.month] = row.path
+        return rides
 
     def load(self, name: str, months: set[str] | None = None) -> DataFrame:
         """The rows of ``months`` (all by default); no other folder is opened."""
@@ -115,39 +125,36 @@ class StandingFact:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
-    def dim_station(self) -> DataFrame:
-        return load_table(self.spark, self.dimension)
+    def current(self, months: set[str] | None = None) -> DataFrame:
+        """Staged current rides of ``months``, one per ride ID."""
+        return staging.normalize_current(self.load("rides", months).drop(MONTH))
 
     def trips(self, months: set[str] | None = None) -> DataFrame:
-        """Staged trips of ``months``."""
-        current = staging.normalize_current(self.load("rides", months).drop(MONTH))
-        return current.unionByName(self.load("legacy", months).drop(MONTH))
-
-    def fct_trips(self) -> DataFrame:
-        """The whole fact, numbered by the present dimension."""
-        return fact_ops.fact_of_versions(self.load("keyed"), self.dim_station())
+        """Staged trips of ``months``, both layouts."""
+        return self.current(months).unionByName(self.load("legacy", months).drop(MONTH))
 
     def _replace(self, name: str, rows: DataFrame, months: set[str], run: str) -> None:
         """Store ``rows`` as all there is of ``months`` (a month may be left empty)."""
         folder = f"{self.folder}/{run}/{name}"
         self.schemas.setdefault(name, T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]))
-        rows.withColumn("month", F.col(MONTH)).repartition("month", F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(8))).write.partitionBy("month").parquet(folder)
-        written = {r[0] for r in load_table(self.spark, folder).select(F.col(MONTH)).distinct().collect()} if months else set()
+        if not months:
+            return
+        part = F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(8))  # a month is written by up to eight tasks
+        rows.withColumn("month", F.col(MONTH)).repartition("month", part).write.partitionBy("month").parquet(folder)
+        written = _months(self.spark.read.schema(self.schemas[name]).parquet(folder))
         for month in months:
             self.places[name].pop(month, None)
         self.places[name] |= {month: f"{folder}/month={month}" for month in written}
 
-    def add(self, legacy_rides: DataFrame, current_rides: DataFrame) -> dict[str, set[str]]:
-        """Take in the rows of newly landed files; returns which months were staged and which keyed again.
+    def take_in(self, staged_legacy: DataFrame, current_rides: DataFrame, run: str) -> set[str]:
+        """Add staged legacy trips and raw current rides; returns the months that changed.
 
-        Each file may be added once. The result equals a full build over all rows added so far.
+        Current rides may come in any portions: of all copies of a ride seen so far the preferred one is kept.
         """
-        run = new_run_id()
+        first = "rides" not in self.schemas
         scratch = f"{self.folder}/{run}"
-        first = self.dimension is None
-
-        # Which copy of a ride is kept: the best of the copy kept so far and the new ones.
         fresh = current_rides.withColumn("is_new", F.lit(True))
+        again: set[str] = set()
         if first:
             candidates = fresh
         else:
@@ -157,33 +164,64 @@ class StandingFact:
             earlier = self.load("rides", again).join(ids, same, "left_semi")
             candidates = earlier.drop(MONTH).withColumn("is_new", F.lit(False)).unionByName(fresh)
         save_table(staging.keep_preferred_copies(candidates).where("is_new").drop("is_new"), f"{scratch}/chosen")
-        chosen = load_table(self.spark, f"{scratch}/chosen")
-        chosen = chosen.withColumn(MONTH, _month(parse_timestamp(F.col("started_at"))))
-        months = _months(chosen)
-        rides = chosen
+        rides = load_table(self.spark, f"{scratch}/chosen").withColumn(MONTH, _month(parse_timestamp(F.col("started_at"))))
+        months = _months(rides)
         if not first:
-            winners = chosen.select(F.col("ride_id").alias("id"))
+            winners = rides.select(F.col("ride_id").alias("id"))
             months |= _months(self.load("ride_ids", again).join(winners, same, "left_semi"))
-            kept = self.load("rides", months).join(winners, same, "left_anti")
-            rides = kept.unionByName(chosen)
+            rides = self.load("rides", months).join(winners, same, "left_anti").unionByName(rides)
         self._replace("rides", rides, months, run)
         self._replace("ride_ids", self.load("rides", months).select("ride_id", MONTH), months, run)
 
-        # Legacy trip IDs count within a file, so a new file moves none of the earlier ones.
-        save_table(staging.stage_legacy_trips(legacy_rides), f"{scratch}/new_legacy")
+        save_table(staged_legacy, f"{scratch}/new_legacy")
         legacy = load_table(self.spark, f"{scratch}/new_legacy").withColumn(MONTH, _month(F.col("started_at")))
         new_months = _months(legacy)
         self._replace("legacy", legacy if first else self.load("legacy", new_months).unionByName(legacy), new_months, run)
         months |= new_months
 
-        ends = identity.trip_endpoints(self.trips(months).withColumn(MONTH, _month(F.col("started_at"))), MONTH)
+        trips = self.trips(months).withColumn(MONTH, _month(F.col("started_at")))
+        ends = identity.trip_endpoints(trips, MONTH)
         self._replace("names", identity.sighting_summary(ends, MONTH), months, run)
         self._replace("positions", identity.position_counts(ends, MONTH), months, run)
+        self._replace("days", trips.groupBy(MONTH, F.col("started_at").cast("date").alias("start_date"), "system").agg(
+            F.count("*").alias("trips")), months, run)
+        return months
+
+    def finish(self, run: str, source: str | None = None) -> None:
+        """Make the update of ``run`` the current one; ``source`` names what was taken in, see ``taken``."""
+        rows = [(run, source, self.dimension, name, self.schemas[name].json(), month, path)
+                for name in self.tables for month, path in (self.places[name] or {None: None}).items()]
+        log = self.spark.createDataFrame(
+            rows, "run string, source string, dimension string, name string, schema string, month string, path string")
+        log.coalesce(1).write.mode("append").parquet(f"{self.folder}/updates")
+        self.taken.add(source)
+
+
+class StandingFact(StandingRides):
+    """The trip fact in ``folder``, as of its latest finished update."""
+
+    tables = (*StandingRides.tables, "keyed")
+
+    def dim_station(self) -> DataFrame:
+        return load_table(self.spark, self.dimension)
+
+    def fct_trips(self) -> DataFrame:
+        """The whole fact, numbered by the present dimension."""
+        return fact_ops.fact_of_versions(self.load("keyed"), self.dim_station())
+
+    def add(self, legacy_rides: DataFrame, current_rides: DataFrame) -> dict[str, set[str]]:
+        """Take in the rows of newly landed files; returns which months were staged and which keyed again.
+
+        Each file may be added once, and whole, as legacy trip IDs count within a file. The result
+        equals a full build over all rows added so far.
+        """
+        run = new_run_id()
+        scratch = f"{self.folder}/{run}"
+        months = self.take_in(staging.stage_legacy_trips(legacy_rides), current_rides, run)
         save_table(identity.profile_stations(self.load("names"), self.load("positions")), f"{scratch}/station_sources")
-        old = None if first else self.dim_station()
+        old = self.dim_station() if self.dimension else None
         new = store_dimension(load_table(self.spark, f"{scratch}/station_sources"), scratch)
         self.dimension = f"{scratch}/dim_station"
-
         keyed = set(months)
         if old is not None:
             moved = changed_stretches(old, new)
@@ -191,15 +229,9 @@ class StandingFact:
                 (F.col(MONTH) != UNDATED) & F.col(MONTH).between(F.col("from_month"), F.col("to_month"))))
         trips = fact_ops.with_versions(self.trips(keyed), new).withColumn(MONTH, _month(F.col("started_at")))
         self._replace("keyed", trips, keyed, run)
-        self._finish(run)
+        self.finish(run)
         return {"staged": months, "keyed": keyed}
 
-    def _finish(self, run: str) -> None:
-        rows = [(run, self.dimension, name, self.schemas[name].json(), month, path)
-                for name in TABLES for month, path in (self.places[name] or {None: None}).items()]
-        log = self.spark.createDataFrame(rows, "run string, dimension string, name string, schema string, month string, path string")
-        log.coalesce(1).write.mode("append").parquet(f"{self.folder}/updates")
-
 
 def valid_by_month(fact: DataFrame) -> DataFrame:
     """(month_start, trips): valid trips per month of their start."""

@@ -1,46 +1,25 @@
-"""Staged rides, daily trip counts and station sighting profiles kept current from streamed ride files.
+"""Staged rides, daily trip counts and station profiles kept current from streamed ride files.
 
-The current layout republishes rides, so the kept copy of a ride can change
-when a later file arrives. A stateful operator keeps each ride's preferred
-copy in the state store and, per micro-batch, emits only the rides whose kept
-copy changed: the new row with sign +1 and the row it replaces with sign -1.
-A ``foreachBatch`` sink then writes, per micro-batch:
+The current layout republishes rides, so the kept copy of a ride can change when a later file
+arrives. Each micro-batch is taken into a standing set of staged trips, which compares new copies with
+the ones kept so far and opens only the months they belong to. Counts and profiles are stored by month
+and add up, so a replaced copy's share goes with its month's old part and no sighting is looked at again.
 
-* the changed kept rows to the staged change log (the staged table is the
-  newest row per ride), and
-* signed deltas - +1 for the new kept copy, -1 for the copy it replaces - of the
-  daily counts and of the station sightings, so a replaced copy's contribution
-  is withdrawn exactly, and upserts of the station profiles those deltas touch.
-
-Every attempt at a batch writes into a folder of its own and, when complete,
-appends a commit marker. Readers take, per batch, the attempt of the newest
-marker, so a batch that runs again after a failure or restart counts once and
-nothing written earlier is ever deleted. The streaming checkpoint records which
-batches are done. Legacy rows are never replaced, so their stream only adds
-+1 deltas.
+A batch is finished by one entry in the list of updates that names it. A batch that runs again
+after a failure finds its name there, or starts over from the update before it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
-
-import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dockline.operators import identity, staging
+from dockline.plans.incremental import StandingRides
 from dockline.plans.warehouse import new_run_id
 
-STAGED_LOG = "staged_current_log"
-DAILY_LOG = "daily_count_deltas"
-SIGHTING_LOG = "sighting_deltas"
-PROFILE_LOG = "profile_log"
-COMMITS = "_commits"
-COMMIT_SCHEMA = "stream string, batch long, attempt string, written_ns long"
-
 
 def stream_table(spark: SparkSession, raw_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw table as a file stream: a folder of Parquet files, or a single file in ``raw_dir``."""
@@ -75,232 +54,42 @@ def state_key(spark: SparkSession, raw_dir: str) -> str:
     return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
 
 
-def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)  # nothing written there yet
-
-
 class RideStreams:
-    """Streaming upkeep of staged current rides and their derived counts under ``folder``."""
+    """Streaming upkeep of staged rides and their derived counts under ``folder``."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int | None = None):
-        self.spark = spark
-        self.raw_dir = raw_dir
-        self.folder = folder.rstrip("/")
+        self.spark, self.raw_dir, self.folder = spark, raw_dir, folder.rstrip("/")
         self.files_per_batch = files_per_batch
-        raw = spark.read.parquet(f"{raw_dir.rstrip('/')}/current_rides.parquet")
-        self._current_columns = raw.columns
-        self._current_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    # ---- commit bookkeeping ------------------------------------------------------------------
-    def _attempts(self, pending: tuple[str, int, str] | None = None) -> DataFrame:
-        """(source, batch, attempt) of every committed batch, plus an uncommitted one being written."""
-        commits = _read_parquet_or_empty(self.spark, self.path(COMMITS), COMMIT_SCHEMA)
-        if pending is not None:
-            commits = commits.unionByName(
-                self.spark.createDataFrame([(pending[0], pending[1], pending[2], time.time_ns())], COMMIT_SCHEMA)
-            )
-        newest = commits.groupBy("stream", "batch").agg(F.max_by("attempt", "written_ns").alias("attempt"))
-        return newest.select(F.col("stream").alias("source"), F.col("batch").cast("long").alias("batch"), "attempt")
-
-    def _log(self, name: str, schema: str, pending=None) -> DataFrame:
-        log = _read_parquet_or_empty(
-            self.spark, self.path(name), schema + ", source string, batch long, attempt string"
-        ).withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
-        ok = self._attempts(pending)
-        return log.join(ok, ["source", "batch", "attempt"], "left_semi")
-
-    def _write(self, df: DataFrame, name: str, source: str, batch_id: int, attempt: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/source={source}/batch={batch_id}/attempt={attempt}")
+        self.rides = StandingRides.open(spark, f"{self.folder}/rides")
+        self.nothing = {name: spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet").limit(0) for name in ("legacy_rides", "current_rides")}
 
-    def _commit(self, source: str, batch_id: int, attempt: str) -> None:
-        marker = self.spark.createDataFrame([(source, batch_id, attempt, time.time_ns())], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
-
-    # ---- the staged current table ------------------------------------------------------------
-    def kept_rows(self) -> DataFrame:
-        """The kept raw row of every ride: its newest entry in the change log."""
-        log = self._log(STAGED_LOG, self._current_schema)
-        newest = log.groupBy("ride_id").agg(F.max_by(F.struct(*self._current_columns), "batch").alias("r"))
-        return newest.select("r.*")
-
-    def staged_current(self) -> DataFrame:
-        return staging.normalize_current(self.kept_rows())
-
-    # ---- per-batch sinks -----------------------------------------------------------------
-    def _deltas(self, rows: DataFrame, normalize, sign: int) -> tuple[DataFrame, DataFrame]:
-        staged = normalize(rows)
-        daily = staged.groupBy(F.col("started_at").cast("date").alias("start_date"), "system").agg(
-            (F.count(F.lit(1)) * sign).alias("delta")
-        )
-        ends = identity.trip_endpoints(staged.withColumn("trip_id", F.lit(None).cast("string")))
-        sightings = ends.groupBy("source_id", "system", "station_name", "seen_at").agg(
-            (F.count(F.lit(1)) * sign).alias("delta")
-        )
-        return daily, sightings
-
-    def _merge_current(self, signed: DataFrame, batch_id: int) -> None:
-        attempt = new_run_id()
-        # the batch's rows are used several times; a reliable checkpoint pins them once
-        signed = signed.checkpoint(eager=True)
-        kept = signed.where(F.col("sign") == 1).select(*self._current_columns)
-        replaced = signed.where(F.col("sign") == -1).select(*self._current_columns)
-        new_daily, new_sight = self._deltas(kept, staging.normalize_current, 1)
-        old_daily, old_sight = self._deltas(replaced, staging.normalize_current, -1)
-        self._write(kept, STAGED_LOG, "current", batch_id, attempt)
-        self._write(new_daily.unionByName(old_daily), DAILY_LOG, "current", batch_id, attempt)
-        self._write(new_sight.unionByName(old_sight), SIGHTING_LOG, "current", batch_id, attempt)
-        touched = new_sight.select("source_id").unionByName(old_sight.select("source_id"))
-        self._upsert_profiles(touched, "current", batch_id, attempt)
-        self._commit("current", batch_id, attempt)
-
-    def _merge_legacy(self, rows: DataFrame, batch_id: int) -> None:
-        attempt = new_run_id()
-        daily, sight = self._deltas(rows, staging.normalize_legacy, 1)
-        self._write(daily, DAILY_LOG, "legacy", batch_id, attempt)
-        self._write(sight, SIGHTING_LOG, "legacy", batch_id, attempt)
-        self._upsert_profiles(sight.select("source_id"), "legacy", batch_id, attempt)
-        self._commit("legacy", batch_id, attempt)
-
-    def _upsert_profiles(self, touched: DataFrame, source: str, batch_id: int, attempt: str) -> None:
-        """Recompute the profiles of the station IDs a batch touched and write them as upserts."""
-        ids = touched.distinct()
-        net = self.sighting_net(pending=(source, batch_id, attempt)).join(ids, "source_id", "left_semi")
-        profiles = profiles_from_sightings(net)
-        gone = ids.join(profiles.select("source_id"), "source_id", "left_anti")
-        rows = profiles.withColumn("deleted", F.lit(False)).unionByName(
-            gone.select("source_id").withColumn("deleted", F.lit(True)), allowMissingColumns=True
-        ).withColumn("written_ns", F.lit(time.time_ns()))
-        self._write(rows, PROFILE_LOG, source, batch_id, attempt)
+    def _take_in(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        source = f"{name} {batch_id}"
+        if source in self.rides.taken:
+            return
+        legacy, current = (rows if name == table else self.nothing[table] for table in ("legacy_rides", "current_rides"))
+        run = new_run_id()
+        # Legacy trip IDs count within a whole file, which a batch may not hold; no result here needs them.
+        staged = staging.normalize_legacy(legacy.withColumn("trip_id", F.lit(None).cast("string")))
+        self.rides.take_in(staged, current, run)
+        self.rides.finish(run, source)
 
-    # ---- running -------------------------------------------------------------------------
     def run(self) -> None:
         """Process everything available in both ride tables, then stop (restartable)."""
-        spark = self.spark
-        legacy = stream_table(spark, self.raw_dir, "legacy_rides", self.files_per_batch)
-        q1 = (
-            legacy.writeStream.foreachBatch(self._merge_legacy)
-            .option("checkpointLocation", self.path("_checkpoints/legacy"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        q1.awaitTermination()
-        current = stream_table(spark, self.raw_dir, "current_rides", self.files_per_batch)
-        signed = kept_copy_changes(current)
-        q2 = (
-            signed.writeStream.outputMode("update")
-            .foreachBatch(self._merge_current)
-            .option("checkpointLocation", self.path("_checkpoints/current"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        q2.awaitTermination()
+        for name in ("legacy_rides", "current_rides"):
+            (stream_table(self.spark, self.raw_dir, name, self.files_per_batch).writeStream
+             .foreachBatch(lambda rows, batch_id, name=name: self._take_in(name, rows, batch_id))
+             .option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
+             .trigger(availableNow=True).start().awaitTermination())
 
-    # ---- results -------------------------------------------------------------------------
-    def daily_counts(self) -> DataFrame:
-        log = self._log(DAILY_LOG, "start_date date, system string, delta long")
-        return (
-            log.groupBy("start_date", "system")
-            .agg(F.sum("delta").cast("long").alias("trips"))
-            .where(F.col("trips") > 0)
-        )
+    def staged_current(self) -> DataFrame:
+        """The preferred copy of every current ride."""
+        return self.rides.current()
 
-    def sighting_net(self, pending=None) -> DataFrame:
-        log = self._log(
-            SIGHTING_LOG,
-            "source_id string, system string, station_name string, seen_at timestamp_ntz, delta long",
-            pending=pending,
-        )
-        return (
-            log.groupBy("source_id", "system", "station_name", "seen_at")
-            .agg(F.sum("delta").alias("n"))
-            .where(F.col("n") > 0)
-        )
+    def daily_counts(self) -> DataFrame:
+        """Staged trips per start date and layout."""
+        return self.rides.load("days").select("start_date", "system", "trips")
 
     def profiles(self) -> DataFrame:
-        """The profile table: the newest upsert per station ID, deletions dropped."""
-        log = self._log(
-            PROFILE_LOG,
-            "source_id string, system string, station_name string, first_seen timestamp_ntz, "
-            "last_seen timestamp_ntz, endpoint_events long, deleted boolean, written_ns long",
-        )
-        cols = ["system", "station_name", "first_seen", "last_seen", "endpoint_events", "deleted"]
-        newest = log.groupBy("source_id").agg(F.max_by(F.struct(*cols), "written_ns").alias("p"))
-        return newest.where(~F.col("p.deleted")).select("source_id", *[F.col(f"p.{c}").alias(c) for c in cols[:-1]])
-
-
-def kept_copy_changes(current: DataFrame) -> DataFrame:
-    """Per micro-batch, the rides whose kept copy changed: +1 for the new kept row, -1 for the old.
-
-    Each ride's kept raw row lives in the streaming state store, so finding the
-    copy a better one replaces needs no lookup in earlier output. The
-    preference order is the staging order: copy in its own start month (true,
-    false, unknown), then the smaller file name, then the text of the remaining
-    columns, nulls last. A copy that changes nothing (such as a verbatim repeat)
-    emits nothing.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    columns = current.columns
-    rest = [c for c in columns if c not in ("ride_id", "file_name")]
-    fields = [*columns, "__rank"]
-    state_schema = ", ".join(f"`{c}` string" for c in columns) + ", `__rank` int"
-    out_schema = "sign int, " + ", ".join(f"`{c}` string" for c in columns)
-
-    def text(v):
-        return None if v is None or (isinstance(v, float) and v != v) else v
-
-    def preference(row: dict) -> tuple:
-        key = [int(row["__rank"]), text(row["file_name"]) is None, text(row["file_name"]) or ""]
-        for c in rest:
-            v = text(row[c])
-            key += [v is None, v or ""]
-        return tuple(key)
-
-    def keep_best(key, batches, state):
-        previous = dict(zip(fields, state.get)) if state.exists else None
-        best = previous
-        best_key = preference(previous) if previous is not None else None
-        for batch in batches:
-            for row in batch.to_dict("records"):
-                candidate = preference(row)
-                if best_key is None or candidate < best_key:
-                    best, best_key = row, candidate
-        if previous is not None and best_key == preference(previous):
-            return
-        state.update(tuple(text(best[f]) if f != "__rank" else int(best[f]) for f in fields))
-        out = [{"sign": 1, **{c: text(best[c]) for c in columns}}]
-        if previous is not None:
-            out.append({"sign": -1, **{c: previous[c] for c in columns}})
-        yield pd.DataFrame(out, columns=["sign", *columns])
-
-    ranked = current.withColumn("__rank", staging.own_month_rank(current).cast("int"))
-    return ranked.groupBy("ride_id").applyInPandasWithState(
-        keep_best, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def profiles_from_sightings(net: DataFrame) -> DataFrame:
-    """Span, sighting count and latest name per station ID from net sighting counts."""
-    profile = net.groupBy("source_id").agg(
-        F.min("system").alias("system"),
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
-        F.sum("n").cast("long").alias("endpoint_events"),
-    )
-    named = (
-        net.where(F.col("station_name").isNotNull() & F.col("seen_at").isNotNull())
-        .groupBy("source_id")
-        .agg(F.max(F.struct("seen_at", "station_name")).alias("l"))
-        .select("source_id", F.col("l.station_name").alias("station_name"))
-    )
-    return profile.join(named, "source_id", "left").select(
-        "source_id", "system", "station_name", "first_seen", "last_seen", "endpoint_events"
-    )
+        """Span, sightings and latest name of every station ID."""
+        return identity.merge_summaries(self.rides.load("names"))

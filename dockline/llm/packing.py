@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dockline.llm.ranks import with_rank
-from dockline.llm.storage import saved
+from dockline.llm.storage import saved, without
 
 #: Words whose ids a worker remembers; beyond that it starts again.
 _REMEMBERED = 1_000_000
@@ -119,9 +119,10 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (doc_id, piece, length, ...).
 
     Pieces fill each sequence from 0 without gaps, and none is cut or dropped. Pieces longer
-    than ``size`` are an error. An empty table packs into no sequence.
+    than ``size`` are an error. An empty table packs into no sequence. Other columns pass through, but for
+    those named like a result or with two underscores in front.
     """
-    pieces = saved(pieces)
+    pieces = saved(without(pieces, "sequence_id", "offset", *(c for c in pieces.columns if c.startswith("__"))))
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
     if counts and max(counts) > size:
         raise ValueError(f"a piece of {max(counts)} tokens does not fit into {size}")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dockline.llm import chunks as ch
+from dockline.llm.storage import without
 
 ROUNDS = 4
 _FAR = 1 << 40
@@ -122,8 +123,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", te
     starts at any other place of the corpus, the same document included. Kept words
     are joined by one space. Null and empty texts have no words and an empty
     ``kept_text``; texts shorter than a window keep all words; repeated rows are
-    copies of each other, so their long texts go entirely. Other columns pass through.
+    copies of each other, so their long texts go entirely. Other columns pass through, but for
+    those named like a result or ``__chunk``.
     """
+    docs = without(docs, "kept_text", "n_words", "n_removed", ch.CHUNK)
     n = ch.chunk_count(docs, text, chunk_bytes)
     parts = ch.with_chunk(docs, doc_id, text, n)
 

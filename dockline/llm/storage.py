@@ -5,10 +5,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockline.session import shared_folder
 
 
+def without(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` without columns of these names in any case, which the caller needs for its own."""
+    taken = {name.lower() for name in names}
+    return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new shared table and read it back.
 

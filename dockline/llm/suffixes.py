@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dockline.llm import chunks as ch
+from dockline.llm.storage import without
 
 GRAM = 20
 SHALLOW = 16
@@ -167,8 +168,9 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, doc_id: str = "doc
     document with a smaller ``doc_id``. Null texts are empty; texts shorter than ``length``
     stay whole; a null ``doc_id`` counts as larger than all others; rows with equal ids never
     cut each other. ``n_spans`` counts the removed runs. Kept bytes are binary, as a cut can
-    fall inside a character. Other columns pass through.
+    fall inside a character. Other columns pass through, but for those named like a result or ``__chunk``.
     """
+    docs = without(docs, "kept_bytes", "n_bytes", "n_removed", "n_spans", ch.CHUNK)
     n = ch.chunk_count(docs, text, chunk_bytes)
     parts = ch.with_chunk(docs, doc_id, text, n)
 

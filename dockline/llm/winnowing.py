@@ -22,7 +22,8 @@ def with_chosen_grams(docs: DataFrame, text: str, out: str) -> DataFrame:
     fewer grams than a window has its smallest chosen. Null and empty texts have none. Positions
     count modulo 2^24 words.
     """
-    step = f"__{out}"  # each step is a column of its own, so that Spark evaluates it once per row
+    free = max(map(len, docs.columns)) * "_"  # no column has a name as long as these two
+    step = f"{free}_{out}"  # each step is a column of its own, so that Spark evaluates it once per row
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     col = F.col(step)
     first = lambda s: F.slice(col, F.lit(1), F.greatest(F.size(col) - s, F.least(F.size(col), F.lit(1))))
@@ -30,7 +31,7 @@ def with_chosen_grams(docs: DataFrame, text: str, out: str) -> DataFrame:
     docs = docs.withColumn(step, F.transform(
         first(GRAM - 1), lambda a, i: F.xxhash64(a, *(F.get(col, i + j) for j in range(1, GRAM)))
         .bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.lit(_PLACE) - i.bitwiseAND(F.lit(_PLACE)))))
-    few = f"__few_{out}"
+    few = f"{free}_few_{out}"
     docs = docs.withColumn(few, F.when(F.size(col).between(1, WINDOW - 1), F.array(F.array_min(col))))
     size = 1
     while size < WINDOW:

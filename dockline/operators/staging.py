@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions import parse_double, parse_timestamp, whole_second_minutes
-from dockline.operators.numbering import number_within
+from dockline.operators.numbering import number_by_stretch
 
 STAGED_COLUMNS = (
     "trip_id",
@@ -88,7 +88,8 @@ def number_legacy(legacy_rides: DataFrame) -> DataFrame:
     """
     rest = [c for c in legacy_rides.columns if c not in ("file_name", *LEGACY_NUMBER_ORDER)]
     order = [F.col(c).asc_nulls_last() for c in (*LEGACY_NUMBER_ORDER, *rest)]
-    return number_within(legacy_rides, "file_name", order, "row_no").withColumn(
+    hour = F.left(F.col(LEGACY_NUMBER_ORDER[0]), F.lit(13))  # of the start time's text
+    return number_by_stretch(legacy_rides, "file_name", hour, order, "row_no").withColumn(
         "trip_id",
         F.concat(F.lit("L-"), file_month(F.col("file_name")), F.lit("-"), _padded(F.col("row_no"))),
     ).drop("row_no")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import approx, identity, staging, weather
-from dockline.plans import analyses, audits, dashboard, incremental, planning, reports
+from dockline.plans import analyses, audits, dashboard, incremental, planning, reports, sensitivity
 from dockline.plans.warehouse import Warehouse, new_run_id
 from dockline.session import work_folder
 from dockline.sources import archived_rides, archives, export_csv, load_table, read_raw, records, save_table
@@ -489,6 +489,23 @@ def station_daily_swing(spark: SparkSession, raw_dir: str) -> DataFrame:
     return planning.station_daily_swing(Warehouse(spark, raw_dir).fct_trips())
 
 
+def peak_bikes_out(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The most bikes out at one moment of each day."""
+    return planning.peak_bikes_out(Warehouse(spark, raw_dir).fct_trips())
+
+
+def headline_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """95 % intervals for the rain effect and the like-for-like growth."""
+    wh = Warehouse(spark, raw_dir)
+    return sensitivity.headline_intervals(matched_weather_cells(spark, raw_dir), reports.continuous_cohort(wh.dim_station()), wh.trip_counts())
+
+
+def identity_limits_sweep(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Like-for-like growth under nine pairs of limits on linking station IDs."""
+    wh = Warehouse(spark, raw_dir)
+    return sensitivity.identity_limits_sweep(wh.stg_trips(), wh.station_sources(), f"{work_folder(spark, raw_dir)}/sweep/{new_run_id()}")
+
+
 def station_pair_reroutes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Trips between two stations that were both renumbered since, with their current IDs."""
     wh = Warehouse(spark, raw_dir)

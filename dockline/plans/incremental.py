@@ -47,11 +47,11 @@ def latest_file_month(legacy_rides: DataFrame, current_rides: DataFrame) -> str:
     return both.agg(F.max("m")).first()[0]
 
 
-def store_dimension(sources: DataFrame, folder: str) -> DataFrame:
-    """Links, chains and the station dimension of stored profiles; returns the stored dimension."""
+def store_dimension(sources: DataFrame, folder: str, **limits: float) -> DataFrame:
+    """Links (within the ``limits`` of candidates), chains and the station dimension of stored profiles; returns the last."""
     spark = sources.sparkSession
     placeable = identity.placeable_stations(sources)
-    save_table(identity.station_links(identity.succession_candidates(placeable)), f"{folder}/station_links")
+    save_table(identity.station_links(identity.succession_candidates(placeable, **limits)), f"{folder}/station_links")
     links = load_table(spark, f"{folder}/station_links")
     save_table(identity.station_chains(placeable, links), f"{folder}/station_chains")
     save_table(identity.dim_station(load_table(spark, f"{folder}/station_chains"), sources, links), f"{folder}/dim_station")

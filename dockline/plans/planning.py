@@ -29,6 +29,24 @@ def station_daily_swing(fact: DataFrame) -> DataFrame:
         F.sum("change").cast("long").alias("net"))
 
 
+def peak_bikes_out(fact: DataFrame) -> DataFrame:
+    """(day, peak_bikes, peak_at): the most bikes out at one moment of each day, and the first such moment.
+
+    A ride that passes midnight is out from midnight on the next day. Changes at one moment are
+    added up first, so a bike returned as another is taken is not counted with it, and a window holds
+    at most one row per moment of a day.
+    """
+    rides = fact.where("NOT is_bad_duration AND started_at < ended_at").select("started_at", "ended_at")
+    last_moment = F.col("ended_at") - F.expr("INTERVAL 0.000001 SECOND")
+    days = rides.withColumn("day", F.explode(F.sequence(F.to_date("started_at"), F.to_date(last_moment))))
+    midnight = F.col("day").cast("timestamp_ntz")
+    changes = days.select("day", F.greatest("started_at", midnight).alias("at"), F.lit(1).alias("change")).union(
+        days.where(F.to_date("ended_at") == F.col("day")).select("day", "ended_at", F.lit(-1)))
+    moments = changes.groupBy("day", "at").agg(F.sum("change").alias("change"))
+    out = moments.withColumn("out", F.sum("change").over(Window.partitionBy("day").orderBy("at")))
+    return out.groupBy("day").agg(F.max("out").alias("peak_bikes"), F.min_by("at", F.struct(-F.col("out"), F.col("at"))).alias("peak_at"))
+
+
 def station_pair_reroutes(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Valid trips whose two stations both got new IDs since, with the old and the current IDs."""
     latest = dim.where("is_latest_version").select("station_key", F.col("source_id").alias("current"))

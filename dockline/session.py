@@ -2,8 +2,8 @@
 
 Built tables and lineage-cutting checkpoints go to the shared folder the cluster
 names in ``spark.checkpoint.dir``. When a session has none (a bare local
-session), Spark's own table location ``spark.sql.warehouse.dir`` is used instead,
-so nothing is ever written to a machine-local temporary folder.
+session), Spark's own table location ``spark.sql.warehouse.dir`` is used instead. On a
+cluster that is often a disk of one machine, so there the setting is required.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
         folder = base.rstrip("/") + "/_dockline_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def _blank_to_null(text: Column) -> Column:
-    trimmed = F.trim(text, F.lit(" \t\n\r\f\v"))
-    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
-
-
 def _strict(text: Column, type_name: str) -> Column:
+    """``text`` as ``type_name``. Casts skip white space around a value, so only what they refuse is looked at again."""
+    blank = text.isNull() | (F.trim(text, F.lit(" \t\n\r\f\v")) == "")
     # fails the job on a non-blank value that does not parse, whatever the session's ANSI setting
-    value = _blank_to_null(text)
-    parsed = value.try_cast(type_name)
-    failure = F.raise_error(F.concat(F.lit(f"not a valid {type_name}: '"), value, F.lit("'"))).cast(type_name)
-    return F.when(value.isNull(), F.lit(None).cast(type_name)).otherwise(F.coalesce(parsed, failure))
+    failure = F.raise_error(F.concat(F.lit(f"not a valid {type_name}: '"), text, F.lit("'"))).cast(type_name)
+    return F.coalesce(text.try_cast(type_name), F.when(blank, F.lit(None).cast(type_name)).otherwise(failure))
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dockline.llm.ranks import with_rank
-from dockline.llm.storage import saved, without
+from dockline.llm.storage import in_portions, saved, without
 
 #: Words whose ids a worker remembers; beyond that it starts again.
 _REMEMBERED = 1_000_000
@@ -66,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in batches:
+        for batch in in_portions(batches):
             rows: list[tuple] = []
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             for key, ids in zip(batch.column(0).to_pylist(), token_bytes(texts, tokenizer), strict=True):

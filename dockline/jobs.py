@@ -597,9 +597,4 @@ def export_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "file_name string, row_count long")
 
 
-def flagship(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The headline analysis: like-for-like growth, right only if station identity is right."""
-    return like_for_like_growth(spark, raw_dir)
-
-
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

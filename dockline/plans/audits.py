@@ -90,16 +90,6 @@ def station_lineage(dim: DataFrame) -> DataFrame:
     )
 
 
-def find_station(lineage: DataFrame, source_id: str | None = None, name: str | None = None) -> DataFrame:
-    """The lineage row of the station holding ``source_id`` or whose latest name is ``name``."""
-    cond = F.lit(False)
-    if source_id is not None:
-        cond = cond | F.array_contains("source_ids", source_id)
-    if name is not None:
-        cond = cond | (F.col("latest_name") == name)
-    return lineage.where(cond)
-
-
 def station_renames(dim: DataFrame) -> DataFrame:
     """Each change of name between consecutive versions of one station."""
     pairs = _consecutive_versions(dim).where(~F.col("prev_name").eqNullSafe(F.col("station_name")))

@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse, in DuckDB's dialect.
+"""Reference SQL for the ingest jobs, in DuckDB's dialect.
 
 Each ``<name>.sql`` file states one model or report as a single SELECT over
 the raw tables or over earlier models by name. :func:`reference_sql` inlines a
@@ -15,25 +15,12 @@ _HERE = Path(__file__).resolve().parent
 
 # What each statement reads besides the raw tables, in no particular order.
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
-    "stage_legacy_trips": (),
-    "stage_current_trips": (),
-    "stg_trips": ("stage_legacy_trips", "stage_current_trips"),
     "land_weather": (),
     "stg_weather": ("land_weather",),
-    "dim_date": ("stg_weather",),
-    "trip_endpoints": ("stg_trips",),
-    "station_sources": ("trip_endpoints",),
-    "placeable_stations": ("station_sources",),
     "select_archives": (),
     "pending_archives": ("select_archives",),
     "check_archive_members": ("pending_archives",),
     "landing_month_coverage": ("select_archives",),
-    "stream_stage_current_rides": ("stage_current_trips",),
-    "stream_daily_trip_counts": ("stg_trips",),
-    "stream_station_sightings": ("station_sources",),
-    "dockless_share_by_month": ("stg_trips",),
-    "duration_quality": ("stg_trips",),
-    "republished_rides": (),
     "merge_weather_fetches": (),
     "flatten_weather_payloads": (),
     "route_by_header": ("pending_archives",),

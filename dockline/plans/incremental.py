@@ -28,6 +28,7 @@ from dockline.functions import month_start, parse_timestamp
 from dockline.operators import fact as fact_ops
 from dockline.operators import identity, staging
 from dockline.plans.warehouse import new_run_id
+from dockline.session import shared_folder
 from dockline.sources import load_table, save_table
 
 MONTH = "start_month"
@@ -93,6 +94,7 @@ class StandingRides:
     tables = ("rides", "ride_ids", "legacy", "names", "positions", "days")
 
     def __init__(self, spark: SparkSession, folder: str):
+        shared_folder(spark)  # names the folder for checkpoints if nothing did
         self.spark, self.folder = spark, folder.rstrip("/")
         self.places: dict[str, dict[str, str]] = {name: {} for name in self.tables}
         self.schemas: dict[str, T.StructType] = {}

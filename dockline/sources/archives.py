@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.session import shared_folder
 from dockline.sources.tables import CURRENT_HEADER, LEGACY_HEADER
 
 DEFAULT_YEARS = tuple(range(2019, 2025))
@@ -213,6 +214,7 @@ def land_archives(spark: SparkSession, plan: DataFrame, archives: str | DataFram
     wanted member are read, piece by piece. The landed files are then appended to
     ``<landing_root>/_landed_files`` so a rerun's plan skips them.
     """
+    shared_folder(spark)  # names the folder for checkpoints if nothing did
     folder = archives if isinstance(archives, str) else None
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

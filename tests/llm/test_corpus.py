@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dockline.llm.dialogue import rotate_perspectives
@@ -159,6 +160,36 @@ def test_top_k_equals_brute_force(spark):
                    for q in whole if q % 50 == 0}
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows that a finished query plan wrote to shuffles."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_top_k_shuffles_vectors_and_not_pairs(spark):
+    pick = np.random.default_rng(2)
+    vectors = whole_vectors(spark.createDataFrame(
+        list(enumerate(pick.normal(size=(5000, 8)).tolist())), "vec_id long, embedding array<double>"))
+    found = top_k(vectors, vectors.where("id % 50 = 0"))
+    assert len(found.collect()) == 500
+    assert 5000 <= _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 10000
+
+
+@pytest.mark.parametrize("wide, lists", [(1, 2), (5, 4), (6, 3)])
+def test_top_k_finds_negative_scores_from_any_number_of_lists(spark, wide, lists):
+    pick = np.random.default_rng(wide)
+    whole = pick.integers(1, 99, (60, wide))
+    whole[::50] *= -1
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(whole.tolist())], "id long, v array<long>")
+    got = [(r.query_id, r.vec_id, r.score) for r in top_k(vectors, vectors.where("id = 50"), 3, lists).orderBy("rank").collect()]
+    assert got == sorted(((50, i, int(whole[50] @ v)) for i, v in enumerate(whole) if i != 50), key=lambda x: (-x[2], x[1]))[:3]
+
+
 def test_only_trusted_texts_are_learned_from(spark):
     docs = spark.createDataFrame([(i, f"t{i}") for i in [None, *range(-50, 500)]], "doc_id long, text string")
     good = spark.createDataFrame([(i,) for i in range(-50, 500, 7)] + [(9999,), (None,)], "doc_id long")

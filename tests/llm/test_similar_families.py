@@ -2,6 +2,7 @@
 
 import pytest
 
+from dockline.llm import near
 from dockline.llm.near import near_duplicates
 
 BASE = [f"b{i}" for i in range(200)]
@@ -15,3 +16,12 @@ def test_a_pair_is_linked_though_less_similar_texts_come_first_in_its_buckets(sp
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.id: r.component_id for r in near_duplicates(rows, 80, 2).collect()}
     assert got[801] == got[800] == 800 and all(got[i] == i for i in range(800))
+
+
+@pytest.mark.parametrize("part", [16, 1024])
+def test_all_that_look_alike_are_found_however_many_share_a_head(spark, monkeypatch, part):
+    """300 texts are so alike that in every order most of them have the same first places."""
+    monkeypatch.setattr(near, "PART", part)
+    docs = spark.createDataFrame([(i, " ".join([*BASE, f"t{i}"])) for i in range(300)], "id long, text string")
+    none = spark.createDataFrame([], "node long, component long")
+    assert near._look_alikes(docs, docs.select("id"), none, 80, 2).count() == 300 * 299 // 2

@@ -1,5 +1,7 @@
 """Near-duplicates within large families of less similar texts. All texts are made up for the test."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockline.llm import near
@@ -25,3 +27,16 @@ def test_all_that_look_alike_are_found_however_many_share_a_head(spark, monkeypa
     docs = spark.createDataFrame([(i, " ".join([*BASE, f"t{i}"])) for i in range(300)], "id long, text string")
     none = spark.createDataFrame([], "node long, component long")
     assert near._look_alikes(docs, docs.select("id"), none, 80, 2).count() == 300 * 299 // 2
+
+
+def test_the_first_and_last_of_a_large_cell_are_compared():
+    """Of 400 sketches in one cell, only those at its ends are alike."""
+    pick = np.random.default_rng(5)
+    sketches = [pick.bytes(near.PLACES // 4) for _ in range(399)]
+    zeros, n = [0] * 400, pa.int64()
+    batches = pa.table([
+        pa.array(range(400), n), pa.array(range(400), n), pa.array(zeros, n), pa.array(zeros, n), pa.array([1] * 400, n),
+        pa.array([*sketches, sketches[0]], pa.binary()), pa.array([bytes(near.ORDERS * near.HEAD)] * 400, pa.binary())],
+        ["id", "group", "cell", "order", "side", "sketch", "heads"]).to_batches(max_chunksize=150)
+    found = [(r["a"], r["b"]) for b in near._in_cells(iter(batches), near.PLACES * 0.8) for r in b.to_pylist()]
+    assert found in ([(0, 399)], [(399, 0)])

@@ -11,7 +11,7 @@ from dockline.llm.dialogue import rotate_perspectives
 from dockline.llm.mixing import mix_sources
 from dockline.llm.near import near_duplicates
 from dockline.llm.packing import pack, plan_slots, token_pieces
-from dockline.llm.quality import CLASSES, judge_quality, train, trusted_texts
+from dockline.llm.quality import judge_quality, perplexity, train, trusted_texts
 from dockline.llm.topk import top_k, whole_vectors
 from dockline.llm.toxicity import fit
 from dockline.llm.winnowing import with_chosen_grams
@@ -78,13 +78,31 @@ def test_quality_model_sums_to_one_and_rejects_noise(spark):
     good = [" ".join(pick.choice(["river", "stone", "green", "light", "water"]) for _ in range(40)) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good)] + [(98, "%$ x@ ~~ " * 20, "en"), (99, None, None)],
                                  "doc_id long, text string, lang string")
-    p = np.exp(train(docs.where("doc_id < 60"))).reshape(-1, CLASSES).sum(1)
-    assert np.allclose(p, 1, atol=1e-3)
+    model = train(docs.where("doc_id < 60"))
+    # A text's perplexity to the power of minus its length is its probability; with one more byte, whichever, these add up to its own.
+    for start in (b"", b"r", b"river s", b"%", b"river%", b"water\n"):
+        texts = [(i, start + bytes([i])) for i in range(256)] + [(256, start)] * bool(start)
+        made = spark.createDataFrame(texts, "doc_id long, text binary")
+        p = {r.doc_id: r.perplexity ** -(len(start) + (r.doc_id < 256)) for r in perplexity(made, model).collect()}
+        assert np.isclose(sum(p[i] for i in range(256)), p.get(256, 1), rtol=1e-4, atol=0)
     labels = spark.createDataFrame([(i, 1) for i in range(50)], "doc_id long, quality int")
     got = {r.doc_id: r.accepted for r in judge_quality(docs, labels).collect()}
     assert not got[98] and not got[99] and sum(got[i] for i in range(60)) >= 55
 
 
+def test_quality_tells_words_apart_in_any_script(spark):
+    pick = random.Random(3)
+    words = ["река", "камень", "зелёный", "свет", "вода"]
+    good = [" ".join(pick.choice(words) for _ in range(60)) for _ in range(60)]
+    # Made-up noise: the same letters in any order, so only whole characters and what follows them tell it from words.
+    noise = ["".join(pick.sample(t, len(t))) for t in good[:5]]
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(good + noise)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(50)], "doc_id long, quality int")
+    found = {r.doc_id: r for r in judge_quality(docs, labels).collect()}
+    assert sum(found[i].accepted for i in range(60)) >= 55 and not any(found[i].accepted for i in range(60, 65))
+    assert min(found[i].perplexity for i in range(60, 65)) > 5 * max(found[i].perplexity for i in range(60))
+
+
 def test_long_texts_are_not_excused_by_short_ones(spark):
     pick = random.Random(6)
     word = lambda: pick.choice(["river"] * 5 + ["stone"] * 4 + ["jumpy"])

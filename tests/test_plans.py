@@ -35,6 +35,12 @@ def test_republished_copies_are_limited_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2 and first_limit < plan.rindex("Exchange")
 
 
+def test_rides_published_once_are_neither_shuffled_nor_sorted(spark):
+    _, current = moving_docks(spark)
+    plan = _plan(staging.stage_current_trips(current))
+    assert "LeftAnti" in plan and plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
 def test_fact_lookups_broadcast_the_stored_dimension(spark, tmp_path):
     legacy, current = moving_docks(spark)
     folder = str(tmp_path / "raw")

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from dockline.operators import staging
+from dockline.operators import fact, staging
 from tests.rides import current_df, current_trip, legacy_df, legacy_trip
 
 A = (40.72, -74.04)
@@ -97,3 +97,31 @@ def test_malformed_values_fail_even_without_ansi_mode(spark):
         assert row.started_at == dt.datetime(2019, 1, 2, 8, 0) and row.ended_at is None
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_rides_stay_where_they_are_read_whatever_the_limit_for_broadcasts(spark, capsys):
+    at = A
+    # Made-up rides, one of them published twice.
+    rides = current_df(spark, [current_trip(i, "JC1", "S", at, "JC2", "T", at, "2021-03-31 23:50:00", "2021-04-01 00:05:00", file=f"JC-20210{m}.csv")
+                               for i, m in (("a", 3), ("b", 3), ("b", 4), ("c", 4))])
+    versions = spark.createDataFrame([], "source_id string, station_sk long, station_key long, area string, lat double, lng double,"
+                                     " valid_from timestamp_ntz, valid_to timestamp_ntz")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trips = fact.fct_trips(staging.stage_current_trips(rides), versions)
+        trips.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(r.trip_id for r in trips.collect()) == ["a", "b", "c"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_many_republished_rides_are_staged_alike(spark, monkeypatch):
+    at = A
+    # Made-up rides, all published twice.
+    rides = current_df(spark, [current_trip(i, "JC1", "S", at, "JC2", "T", at, "2021-03-31 23:50:00", "2021-04-01 00:05:00", file=f"JC-20210{m}.csv")
+                               for i in "abc" for m in (3, 4)])
+    monkeypatch.setattr(staging, "FEW", 2)
+    assert sorted(tuple(r) for r in staging.keep_preferred_copies(rides).select("ride_id", "file_name").collect()) == [
+        (i, "JC-202103.csv") for i in "abc"]

@@ -11,12 +11,14 @@ is neither read nor written, because
   only trips in a stretch of time that passed to another version, or to none, are keyed again.
 
 Each update writes new folders and then a new list of which folder holds which month, so readers
-see all of an update or nothing, and no earlier file is changed.
+see all of an update or nothing, and no earlier file is changed. A folder may hold many months. Landed
+files are monthly, so rows written in the order they are read let a scan skip the other months.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 from typing import Self
 
 from pyspark.errors import AnalysisException
@@ -30,6 +32,7 @@ from dockline.operators import identity, staging
 from dockline.plans.warehouse import new_run_id
 from dockline.session import shared_folder
 from dockline.sources import load_table, save_table
+from dockline.sources.sinks import load_keys
 
 MONTH = "start_month"
 #: The month of trips without a start time.
@@ -91,7 +94,7 @@ class StandingRides:
     """Staged trips and what adds up from them, in ``folder``, as of the latest finished update."""
 
     #: Tables stored by month.
-    tables = ("rides", "ride_ids", "legacy", "names", "positions", "days")
+    tables = ("rides", "ride_ids", "legacy", "names", "days")
 
     def __init__(self, spark: SparkSession, folder: str):
         shared_folder(spark)  # names the folder for checkpoints if nothing did
@@ -120,12 +123,15 @@ class StandingRides:
         return rides
 
     def load(self, name: str, months: set[str] | None = None) -> DataFrame:
-        """The rows of ``months`` (all by default); no other folder is opened."""
-        held = self.places[name]
-        paths = [path for month, path in sorted(held.items()) if months is None or month in months]
-        if not paths:
+        """The rows of ``months`` (all by default); folders without them are not opened."""
+        folders: dict[str, list[str]] = {}
+        for month, path in sorted(self.places[name].items()):
+            if months is None or month in months:
+                folders.setdefault(path, []).append(month)
+        if not folders:
             return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+        reader = self.spark.read.schema(self.schemas[name])
+        return reduce(DataFrame.union, [reader.parquet(path).where(F.col(MONTH).isin(held)) for path, held in folders.items()])
 
     def current(self, months: set[str] | None = None) -> DataFrame:
         """Staged current rides of ``months``, one per ride ID."""
@@ -135,59 +141,66 @@ class StandingRides:
         """Staged trips of ``months``, both layouts."""
         return self.current(months).unionByName(self.load("legacy", months).drop(MONTH))
 
-    def _replace(self, name: str, rows: DataFrame, months: set[str], run: str) -> None:
-        """Store ``rows`` as all there is of ``months`` (a month may be left empty)."""
-        folder = f"{self.folder}/{run}/{name}"
+    def _place(self, name: str, folder: str, months: set[str]) -> None:
+        """Let the rows stored in ``folder`` be all there is of ``months`` (a month may be left empty)."""
+        rows = load_table(self.spark, folder)
         self.schemas.setdefault(name, T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]))
-        if not months:
-            return
-        part = F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(8))  # a month is written by up to eight tasks
-        rows.withColumn("month", F.col(MONTH)).repartition("month", part).write.partitionBy("month").parquet(folder)
-        written = _months(self.spark.read.schema(self.schemas[name]).parquet(folder))
         for month in months:
             self.places[name].pop(month, None)
-        self.places[name] |= {month: f"{folder}/month={month}" for month in written}
+        self.places[name] |= dict.fromkeys(_months(rows), folder)
+
+    def _replace(self, name: str, rows: DataFrame, months: set[str], run: str) -> None:
+        """Store ``rows`` as all there is of ``months``."""
+        save_table(rows, f"{self.folder}/{run}/{name}")
+        self._place(name, f"{self.folder}/{run}/{name}", months)
 
     def take_in(self, staged_legacy: DataFrame, current_rides: DataFrame, run: str) -> set[str]:
         """Add staged legacy trips and raw current rides; returns the months that changed.
 
         Current rides may come in any portions: of all copies of a ride seen so far the preferred one is kept.
         """
-        first = "rides" not in self.schemas
         scratch = f"{self.folder}/{run}"
-        fresh = current_rides.withColumn("is_new", F.lit(True))
-        again: set[str] = set()
-        if first:
-            candidates = fresh
-        else:
+        candidates = current_rides.withColumn("is_new", F.lit(True))
+        same = F.col("ride_id").eqNullSafe(F.col("id"))
+        held = bool(self.places["rides"])
+        if held:
             ids = current_rides.select(F.col("ride_id").alias("id")).distinct()
-            same = F.col("ride_id").eqNullSafe(F.col("id"))
-            again = _months(self.load("ride_ids").join(ids, same, "left_semi"))
-            earlier = self.load("rides", again).join(ids, same, "left_semi")
-            candidates = earlier.drop(MONTH).withColumn("is_new", F.lit(False)).unionByName(fresh)
-        save_table(staging.keep_preferred_copies(candidates).where("is_new").drop("is_new"), f"{scratch}/chosen")
-        rides = load_table(self.spark, f"{scratch}/chosen").withColumn(MONTH, _month(parse_timestamp(F.col("started_at"))))
+            # Rides that came before: their IDs and months.
+            save_table(self.load("ride_ids").join(ids, same, "left_semi").withColumnRenamed("ride_id", "id"), f"{scratch}/again")
+            again = load_keys(self.spark, f"{scratch}/again")
+            earlier = self.load("rides", _months(again)).join(again.select("id"), same, "left_semi")
+            candidates = earlier.drop(MONTH).withColumn("is_new", F.lit(False)).unionByName(candidates)
+        chosen = staging.keep_preferred_copies(candidates).where("is_new").drop("is_new")
+        save_table(chosen.withColumn(MONTH, _month(parse_timestamp(F.col("started_at")))), f"{scratch}/chosen")
+        rides = load_table(self.spark, f"{scratch}/chosen")
         months = _months(rides)
-        if not first:
-            winners = rides.select(F.col("ride_id").alias("id"))
-            months |= _months(self.load("ride_ids", again).join(winners, same, "left_semi"))
-            rides = self.load("rides", months).join(winners, same, "left_anti").unionByName(rides)
-        self._replace("rides", rides, months, run)
+        if held:
+            save_table(rides.select("ride_id").join(again, same).select("id", MONTH), f"{scratch}/replaced")
+            replaced = load_keys(self.spark, f"{scratch}/replaced")
+            months |= _months(replaced)
+        if months & self.places["rides"].keys():
+            kept = self.load("rides", months).join(replaced.select("id"), same, "left_anti")
+            self._replace("rides", kept.unionByName(rides), months, run)
+        else:
+            self._place("rides", f"{scratch}/chosen", months)
         self._replace("ride_ids", self.load("rides", months).select("ride_id", MONTH), months, run)
 
-        save_table(staged_legacy, f"{scratch}/new_legacy")
-        legacy = load_table(self.spark, f"{scratch}/new_legacy").withColumn(MONTH, _month(F.col("started_at")))
+        save_table(staged_legacy.withColumn(MONTH, _month(F.col("started_at"))), f"{scratch}/new_legacy")
+        legacy = load_table(self.spark, f"{scratch}/new_legacy")
         new_months = _months(legacy)
-        self._replace("legacy", legacy if first else self.load("legacy", new_months).unionByName(legacy), new_months, run)
+        if new_months & self.places["legacy"].keys():
+            self._replace("legacy", self.load("legacy", new_months).unionByName(legacy), new_months, run)
+        else:
+            self._place("legacy", f"{scratch}/new_legacy", new_months)
         months |= new_months
+        self._sum_up(self.trips(months).withColumn(MONTH, _month(F.col("started_at"))), months, run)
+        return months
 
-        trips = self.trips(months).withColumn(MONTH, _month(F.col("started_at")))
-        ends = identity.trip_endpoints(trips, MONTH)
-        self._replace("names", identity.sighting_summary(ends, MONTH), months, run)
-        self._replace("positions", identity.position_counts(ends, MONTH), months, run)
+    def _sum_up(self, trips: DataFrame, months: set[str], run: str) -> None:
+        """Store what adds up from the ``trips`` of ``months``."""
+        self._replace("names", identity.sighting_summary(identity.trip_endpoints(trips, MONTH), MONTH), months, run)
         self._replace("days", trips.groupBy(MONTH, F.col("started_at").cast("date").alias("start_date"), "system").agg(
             F.count("*").alias("trips")), months, run)
-        return months
 
     def finish(self, run: str, source: str | None = None) -> None:
         """Make the update of ``run`` the current one; ``source`` names what was taken in, see ``taken``."""
@@ -202,7 +215,11 @@ class StandingRides:
 class StandingFact(StandingRides):
     """The trip fact in ``folder``, as of its latest finished update."""
 
-    tables = (*StandingRides.tables, "keyed")
+    tables = (*StandingRides.tables, "positions", "keyed")
+
+    def _sum_up(self, trips: DataFrame, months: set[str], run: str) -> None:
+        super()._sum_up(trips, months, run)
+        self._replace("positions", identity.position_counts(identity.trip_endpoints(trips, MONTH), MONTH), months, run)
 
     def dim_station(self) -> DataFrame:
         return load_table(self.spark, self.dimension)

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from dockline.operators import fact, identity, staging
-from dockline.plans.incremental import StandingFact, changed_stretches
+from dockline.plans.incremental import StandingFact, StandingRides, changed_stretches
 from tests.rides import HARBOR, current_df, current_trip, legacy_df, moving_docks
 
 
@@ -64,6 +64,15 @@ def test_unaffected_months_are_neither_read_nor_written(spark, files, tmp_path):
         assert standing.places[name].get("202010") == places[name].get("202010")
 
 
+def test_months_taken_in_together_are_written_once_and_not_dealt_out(spark, files, tmp_path):
+    standing = StandingRides(spark, f"file:{tmp_path}/rides")
+    current = files[2][1].unionByName(files[3][1])
+    months = standing.take_in(staging.stage_legacy_trips(files[2][0]), current, "first")
+    assert {"202102", "202103"} <= months == standing.places["rides"].keys()
+    assert len(set(standing.places["rides"].values())) == 1
+    same_rows(standing.current({"202103"}), staging.stage_current_trips(current).where("date_format(started_at, 'yyyyMM') = '202103'"))
+
+
 def test_only_stretches_that_pass_to_another_version_change(spark):
     day = lambda y, m: dt.datetime(y, m, 1)
     schema = "source_id string, station_key int, valid_from timestamp_ntz, valid_to timestamp_ntz"

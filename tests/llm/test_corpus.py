@@ -1,6 +1,7 @@
 """Operators on documents, dialogues and vectors. All texts and turns are made up for the test."""
 
 import os
+import pickle
 import random
 
 import numpy as np
@@ -11,7 +12,7 @@ from dockline.llm.dialogue import rotate_perspectives
 from dockline.llm.mixing import mix_sources
 from dockline.llm.near import near_duplicates
 from dockline.llm.packing import pack, plan_slots, token_pieces
-from dockline.llm.quality import CLASSES, judge_quality, train, trusted_texts
+from dockline.llm.quality import CLASSES, filled, judge_quality, learn, train, trusted_texts
 from dockline.llm.topk import top_k, whole_vectors
 from dockline.llm.toxicity import fit
 from dockline.llm.winnowing import with_chosen_grams
@@ -85,6 +86,13 @@ def test_quality_model_sums_to_one_and_rejects_noise(spark):
     assert not got[98] and not got[99] and sum(got[i] for i in range(60)) >= 55
 
 
+def test_only_grams_that_occur_are_sent_to_the_tasks(spark):
+    docs = spark.createDataFrame([(1, "river stone"), (2, "green light")], "doc_id long, text string")
+    levels = learn(docs)
+    assert len(pickle.dumps(levels)) < 10_000 < filled(levels).nbytes
+    assert np.array_equal(filled(levels), train(docs))
+
+
 def test_long_texts_are_not_excused_by_short_ones(spark):
     pick = random.Random(6)
     word = lambda: pick.choice(["river"] * 5 + ["stone"] * 4 + ["jumpy"])
